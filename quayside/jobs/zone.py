@@ -381,3 +381,14 @@ def upsert_outcome_counts(spark: SparkSession, zone_dir: str) -> DataFrame:
         "entering", "rejected",
         (F.col("survivors") + F.col("entering")).alias("result_rows"),
     )
+
+
+# ---------------------------------------------------------------- configured loads
+
+
+def validate_load_specs(spark: SparkSession, zone_dir: str) -> DataFrame:
+    """The first failed check of every configured load (NULL error when valid)."""
+    from quayside.plans.catalog import validate_specs
+
+    z = Zone(spark, zone_dir)
+    return validate_specs(z.specs, z.schemas)

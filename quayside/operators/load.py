@@ -95,13 +95,14 @@ def _defaults(spark: SparkSession, name: str) -> dict[str, str]:
 def write_table_version(spark: SparkSession, name: str, df: DataFrame, *, full_layout: bool) -> str:
     """Write ``df`` as the table's next version with the table's layout; return its path.
 
-    With ``full_layout`` rows are range-arranged by the sort key; otherwise
-    existing row order is kept.
+    With ``full_layout`` rows are arranged by the layout (spread by bucket, or
+    range-partitioned on the sort key); otherwise the rows keep their current
+    partitioning and order, which for an upsert means no extra shuffle.
     """
     bucketing = tables.bucket_spec(spark, name)
     sortkey, sort_type = _table_layout(spark, name)
     namespace = name.split(".")[0].strip("`")
-    if bucketing is not None:
+    if bucketing is not None and full_layout:
         n, cols, _ = bucketing
         df = spread_for_buckets(df, cols, n)
     elif full_layout:
@@ -219,3 +220,23 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 def count_rows(df: DataFrame) -> int:
     return df.select(F.lit(1)).count()
+
+
+def run_by_date(spark: SparkSession, spec: LoadSpec, rows: DataFrame, date_column: str,
+                start: str, end: str, drop: tuple[str, ...] = (), *, typed: bool = True) -> list[str]:
+    """Rerun a daily load for every date from ``start`` to ``end`` in date order.
+
+    Each date's batch is the rows whose ``date_column`` equals it; a date
+    without rows changes nothing and is skipped.  Each run publishes one
+    table state, so a failed run leaves the previous date's state.  Returns
+    the dates that were loaded.  (The list of dates is read to the driver;
+    it has at most one entry per day of the range.)
+    """
+    in_range = rows.where(F.col(date_column).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    dates = [r[0] for r in in_range.select(date_column).distinct().orderBy(date_column).collect()]
+    done = []
+    for d in dates:
+        batch = in_range.where(F.col(date_column) == F.lit(d)).drop(*drop)
+        load(spark, spec, batch, typed=typed)
+        done.append(str(d))
+    return done
