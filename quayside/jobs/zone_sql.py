@@ -148,3 +148,97 @@ SELECT (SELECT count(*) FROM warehouse_rows) AS target_rows,
        (SELECT count(*) FROM rejected) AS rejected,
        (SELECT count(*) FROM survivors) + (SELECT count(*) FROM entering) AS result_rows
 """
+
+
+# JSON-lines verdicts for the account exports, written with DuckDB's own JSON
+# reader: one row per line of the selected objects with its outcome, reason,
+# first bad column and typed values.
+_ACCOUNT_COLUMNS = [
+    ("id", "BIGINT"), ("updated_at", "TIMESTAMP"), ("status", "VARCHAR"), ("plan", "VARCHAR"),
+    ("country", "VARCHAR"), ("parent_id", "BIGINT"), ("site_id", "INTEGER"), ("credit", "DECIMAL(12,2)"),
+    ("label", "VARCHAR"), ("tier", "SMALLINT"),
+]
+_ISO = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?([+-]\d{2}:\d{2}|Z)?)?$"
+
+
+def _time_sql(u: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({u}, '{_ISO}') THEN TRY_CAST(regexp_extract({u}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1)"
+        f" || ' ' || coalesce(nullif(regexp_extract({u}, '[ T](\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?)', 1), ''),"
+        f" '00:00:00') AS TIMESTAMP)"
+        f" WHEN regexp_matches({u}, '^\\d{{2}}/\\d{{2}}/\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}$')"
+        f" THEN TRY_STRPTIME({u}, '%m/%d/%Y %H:%M:%S')"
+        f" WHEN regexp_matches({u}, '^\\d{{8}} \\d{{6}}$') THEN TRY_STRPTIME({u}, '%Y%m%d %H%M%S') END"
+    )
+
+
+def _typed_sql(name: str, sql_type: str) -> str:
+    raw = f"r_{name}"
+    if sql_type == "TIMESTAMP":
+        return _time_sql(raw)
+    if sql_type == "VARCHAR":
+        return raw
+    return f"TRY_CAST({raw} AS {sql_type})"
+
+
+def _json_verdicts_sql() -> str:
+    raws = ", ".join(f"CASE WHEN is_obj THEN line ->> '{n}' END AS r_{n}" for n, _ in _ACCOUNT_COLUMNS)
+    typed = ", ".join(f"{_typed_sql(n, t)} AS {n}" for n, t in _ACCOUNT_COLUMNS)
+    first_bad = " ".join(f"WHEN r_{n} IS NOT NULL AND {n} IS NULL THEN '{n}'" for n, _ in _ACCOUNT_COLUMNS)
+    return f"""
+WITH obj AS (
+  SELECT file_key FROM landed_files
+  WHERE bucket = 'lake-landing-01' AND starts_with(file_key, 'exports/accounts/')
+    AND (ends_with(file_key, '.json') OR ends_with(file_key, '.json.gz'))),
+l AS (SELECT file_key, line_no, line,
+             regexp_matches(line, '^[\\s\\x{{FEFF}}\\x0B]*$') AS blank,
+             CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS is_obj
+      FROM landed_lines WHERE file_key IN (SELECT file_key FROM obj)),
+r AS (SELECT *, {raws} FROM l),
+t AS (SELECT *, {typed} FROM r),
+v AS (SELECT *, CASE {first_bad} END AS bad_col FROM t)
+SELECT file_key, line_no, line,
+       CASE WHEN blank THEN 'blank' WHEN NOT is_obj OR bad_col IS NOT NULL THEN 'bad' ELSE 'good' END AS outcome,
+       CASE WHEN blank THEN NULL WHEN NOT is_obj THEN 'not_json' WHEN bad_col IS NOT NULL THEN 'bad_value' END AS reason,
+       CASE WHEN blank OR NOT is_obj THEN NULL ELSE bad_col END AS "column",
+       {", ".join(n for n, _ in _ACCOUNT_COLUMNS)}
+FROM v
+"""
+
+
+JSON_LINE_VERDICTS_SQL = _json_verdicts_sql()
+_NAMES = ", ".join(n for n, _ in _ACCOUNT_COLUMNS)
+GOOD_JSON_ROWS_SQL = f"SELECT file_key, line_no, {_NAMES} FROM ({JSON_LINE_VERDICTS_SQL}) WHERE outcome = 'good'"
+BAD_JSON_LINES_SQL = (f'SELECT file_key, line_no, line, reason, "column" FROM ({JSON_LINE_VERDICTS_SQL}) '
+                      f"WHERE outcome = 'bad'")
+JSON_OBJECT_RECONCILIATION_SQL = f"""
+WITH v AS ({JSON_LINE_VERDICTS_SQL})
+SELECT f.file_key, count(v.line_no) AS n_lines,
+       count(*) FILTER (WHERE v.outcome = 'blank') AS n_blank,
+       count(*) FILTER (WHERE v.outcome = 'good') AS n_good,
+       count(*) FILTER (WHERE v.outcome = 'bad') AS n_bad
+FROM (SELECT DISTINCT file_key FROM landed_files
+      WHERE bucket = 'lake-landing-01' AND starts_with(file_key, 'exports/accounts/')
+        AND (ends_with(file_key, '.json') OR ends_with(file_key, '.json.gz'))) f
+LEFT JOIN v ON v.file_key = f.file_key
+GROUP BY f.file_key
+"""
+
+UPDATED_AT_READINGS_SQL = f"""
+WITH obj AS (
+  SELECT file_key FROM landed_files
+  WHERE bucket = 'lake-landing-01' AND starts_with(file_key, 'exports/accounts/')
+    AND (ends_with(file_key, '.json') OR ends_with(file_key, '.json.gz'))),
+l AS (SELECT file_key, line_no, line ->> 'updated_at' AS raw
+      FROM landed_lines
+      WHERE file_key IN (SELECT file_key FROM obj) AND json_valid(line) AND json_type(line) = 'OBJECT'
+        AND json_type(line, 'updated_at') = 'VARCHAR')
+SELECT file_key, line_no, raw, {_time_sql('raw')} AS ts,
+       CASE WHEN {_time_sql('raw')} IS NULL THEN NULL
+            WHEN regexp_matches(raw, '[+-]\\d{{2}}:\\d{{2}}$')
+            THEN {_time_sql('raw')} - to_seconds(
+                   (CASE WHEN substr(raw, -6, 1) = '-' THEN -1 ELSE 1 END)
+                   * (CAST(substr(raw, -5, 2) AS INTEGER) * 3600 + CAST(substr(raw, -2, 2) AS INTEGER) * 60))
+            ELSE {_time_sql('raw')} END AS ts_utc
+FROM l
+"""
