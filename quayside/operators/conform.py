@@ -55,13 +55,15 @@ def value_type(decl: ColumnDecl) -> str:
 
 
 def batch_to_declared(df: DataFrame, schema: DeclaredSchema, *, truncate: bool,
-                      timeformat_auto: bool = True, strict: bool = True) -> DataFrame:
+                      timeformat_auto: bool = True, strict: bool = True,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Select the declared columns of a batch by name and give them the declared types.
 
     Names match without regard to case; undeclared columns are not read;
     declared columns the batch lacks are NULL (or their default).  With
     ``strict`` a value that does not convert fails the job.  Over-wide strings
-    are cut when ``truncate`` is set and fail the job otherwise.
+    are cut when ``truncate`` is set and fail the job otherwise.  Columns named
+    in ``keep`` are passed through first, unchanged.
     """
     by_lower = {f.name.lower(): f for f in df.schema.fields}
     out = []
@@ -82,7 +84,7 @@ def batch_to_declared(df: DataFrame, schema: DeclaredSchema, *, truncate: bool,
         value = cut_width(value, decl) if truncate else fail_on_overwidth(value, decl)
         value = enforce_not_null(value, decl)
         out.append(value.cast(value_type(decl)).alias(decl.name))
-    return df.select(*out)
+    return df.select(*[F.col(quote_name(k)) for k in keep], *out)
 
 
 def _same_type(dtype: T.DataType, decl: ColumnDecl) -> bool:
