@@ -37,7 +37,6 @@ from quayside.sources.schema_files import DeclaredSchema, quote_name
 
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                "columnNameOfCorruptRecord": "_corrupt_record"}
-JSON_SPACE = "[ \\t\\r\\n]"
 
 
 def objects_with_prefix(files: DataFrame, prefix: str, bucket: str | None = None,
@@ -69,7 +68,7 @@ def is_blank_line(line: Column) -> Column:
 
 def is_single_object(line: Column, parsed: Column) -> Column:
     """True when the line is exactly one JSON object with optional white space."""
-    trimmed = F.regexp_replace(line, f"^{JSON_SPACE}+|{JSON_SPACE}+$", "")
+    trimmed = F.btrim(line, F.lit(" \t\r\n"))
     one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
     return (
         F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}")) & one_value
@@ -90,33 +89,39 @@ def parse_json_lines(lines: DataFrame, schema: DeclaredSchema, *, truncate: bool
     Output: ``file_key, line_no, line, outcome`` (``blank``, ``good`` or
     ``bad``), ``reason`` (``not_json`` / ``bad_value``), ``column`` (first bad
     column) and the declared columns typed (NULL on bad lines).
+
+    The work is split into three projections -- parse, convert, classify --
+    so each line is parsed once and each value converted once, however many
+    checks refer to it.
     """
     fields = [T.StructField(c.name, T.StringType()) for c in schema.columns]
     struct = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
-    parsed = F.from_json(F.col("line"), struct, STRICT_JSON)
-    with_json = lines.withColumn("_json", parsed)
+    parsed = lines.select("file_key", "line_no", "line",
+                          F.from_json(F.col("line"), struct, STRICT_JSON).alias("_json"))
     j = F.col("_json")
-    raws = []
-    for c in schema.columns:
-        raw = j[c.name]
-        val = typed_value(raw, c, timeformat_auto)
-        raws.append((c.name, raw, val))
-    blank = is_blank_line(F.col("line"))
-    single = is_single_object(F.col("line"), j)
+    raw_names = [f"_raw{i}" for i in range(len(schema.columns))]
+    val_names = [f"_val{i}" for i in range(len(schema.columns))]
+    converted = parsed.select(
+        "file_key", "line_no", "line",
+        is_blank_line(F.col("line")).alias("_blank"),
+        is_single_object(F.col("line"), j).alias("_single"),
+        *[j[c.name].alias(r) for c, r in zip(schema.columns, raw_names)],
+        *[typed_value(j[c.name], c, timeformat_auto).alias(v) for c, v in zip(schema.columns, val_names)],
+    )
+    raws = [(c.name, F.col(r), F.col(v)) for c, r, v in zip(schema.columns, raw_names, val_names)]
+    blank, single = F.col("_blank"), F.col("_single")
     bad_col = first_bad_column(raws)
     outcome = F.when(blank, "blank").when(~single | bad_col.isNotNull(), "bad").otherwise("good")
     reason = F.when(blank, None).when(~single, "not_json").when(bad_col.isNotNull(), "bad_value")
-    good = outcome == "good"
+    classified = converted.select(
+        "file_key", "line_no", "line", *val_names,
+        outcome.alias("outcome"), reason.alias("reason"), F.when(single & ~blank, bad_col).alias("column"))
+    good = F.col("outcome") == "good"
     typed_cols = []
-    for c, (name, raw, val) in zip(schema.columns, raws):
-        v = cut_width(val, c) if truncate else val
-        typed_cols.append(F.when(good, v).alias(c.name))
-    return with_json.select(
-        "file_key", "line_no", "line",
-        outcome.alias("outcome"), reason.alias("reason"),
-        F.when(single & ~blank, bad_col).alias("column"),
-        *typed_cols,
-    )
+    for c, v in zip(schema.columns, val_names):
+        value = cut_width(F.col(v), c) if truncate else F.col(v)
+        typed_cols.append(F.when(good, value).alias(c.name))
+    return classified.select("file_key", "line_no", "line", "outcome", "reason", "column", *typed_cols)
 
 
 def parse_delimited_lines(lines: DataFrame, schema: DeclaredSchema, *, sep: str = "|",
@@ -130,17 +135,24 @@ def parse_delimited_lines(lines: DataFrame, schema: DeclaredSchema, *, sep: str
     """
     body = lines.where(F.col("line_no") > header_lines)
     parts = F.split(F.col("line"), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
-    with_parts = body.withColumn("_fields", parts)
     n = len(schema.columns)
-    raws = []
-    for i, c in enumerate(schema.columns):
-        field = F.element_at(F.col("_fields"), i + 1)
-        raw = F.when(F.size("_fields") == n, F.when(field != "", field))
-        raws.append((c.name, raw, typed_value(raw, c, timeformat_auto)))
+    with_parts = body.select("file_key", "line_no", parts.alias("_fields"))
     count_ok = F.size("_fields") == n
-    malformed = F.when(~count_ok, F.lit("field_count")).otherwise(first_bad_column(raws))
-    cols = [(cut_width(v, c) if truncate else v).alias(c.name) for c, (_, _, v) in zip(schema.columns, raws)]
-    return with_parts.select("file_key", "line_no", *cols, malformed.alias("malformed"))
+    raw_names = [f"_raw{i}" for i in range(n)]
+    val_names = [f"_val{i}" for i in range(n)]
+    raw_cols = []
+    for i in range(n):
+        field = F.element_at(F.col("_fields"), i + 1)
+        raw_cols.append(F.when(count_ok, F.when(field != "", field)).alias(raw_names[i]))
+    split = with_parts.select("file_key", "line_no", count_ok.alias("_count_ok"), *raw_cols)
+    converted = split.select(
+        "file_key", "line_no", "_count_ok", *raw_names,
+        *[typed_value(F.col(r), c, timeformat_auto).alias(v)
+          for c, r, v in zip(schema.columns, raw_names, val_names)])
+    raws = [(c.name, F.col(r), F.col(v)) for c, r, v in zip(schema.columns, raw_names, val_names)]
+    malformed = F.when(~F.col("_count_ok"), F.lit("field_count")).otherwise(first_bad_column(raws))
+    cols = [(cut_width(F.col(v), c) if truncate else F.col(v)).alias(c.name) for c, v in zip(schema.columns, val_names)]
+    return converted.select("file_key", "line_no", *cols, malformed.alias("malformed"))
 
 
 def fail_on_malformed(rows: DataFrame, flag: str = "malformed") -> DataFrame:
