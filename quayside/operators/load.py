@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from quayside.operators import tables
 from quayside.operators.conform import batch_to_declared, fill_target
 from quayside.operators.layout import order_for_storage, sort_within, spread_for_buckets
-from quayside.operators.merge import UpsertFrames, key_table_fits, plan_upsert
+from quayside.operators.merge import UpsertFrames, key_table_fits, plan_upsert, plan_upsert_sequence
 from quayside.plans.spec import LoadSpec
 from quayside.session import delete_own_path, run_token, work_dir
 from quayside.sources.schema_files import quote_name
@@ -222,17 +222,44 @@ def count_rows(df: DataFrame) -> int:
     return df.select(F.lit(1)).count()
 
 
+def upsert_sequence(spark: SparkSession, spec: LoadSpec, batches: DataFrame, order: str) -> None:
+    """Apply many ordered batches to the table as one upsert run: one write, one publish.
+
+    The result equals upserting each batch (told apart by ``order``) in
+    order, but the table is rewritten once instead of once per batch.
+    """
+    name = spec.qualified
+    tables.create_table(spark, spec)
+    tables.evolve_schema(spark, name, spec.schema)
+    rows = batch_to_declared(batches, spec.schema, truncate=spec.options.truncate_columns,
+                             timeformat_auto=spec.options.timeformat_auto, keep=(order,))
+    keys, version = spec.primary_key, spec.incremental_key
+    with stage_batch(spark, rows, spec.namespace) as staged:
+        fits = key_table_fits(spark, staged, keys, version)
+        target = spark.table(name)
+        result = plan_upsert_sequence(target, staged, keys, version, order, broadcast_keys=fits)
+        shaped = fill_target(result, target.schema, _defaults(spark, name))
+        path = write_table_version(spark, name, shaped, full_layout=False)
+        tables.publish_location(spark, name, path)
+
+
 def run_by_date(spark: SparkSession, spec: LoadSpec, rows: DataFrame, date_column: str,
-                start: str, end: str, drop: tuple[str, ...] = (), *, typed: bool = True) -> list[str]:
+                start: str, end: str, drop: tuple[str, ...] = (), *, typed: bool = True,
+                publish_each_run: bool = True) -> list[str]:
     """Rerun a daily load for every date from ``start`` to ``end`` in date order.
 
     Each date's batch is the rows whose ``date_column`` equals it; a date
-    without rows changes nothing and is skipped.  Each run publishes one
-    table state, so a failed run leaves the previous date's state.  Returns
-    the dates that were loaded.  (The list of dates is read to the driver;
-    it has at most one entry per day of the range.)
+    without rows changes nothing and is skipped.  By default each run
+    publishes one table state, so a failed run leaves the previous date's
+    state.  With ``publish_each_run=False`` an upsert backfill is computed in
+    one pass (``upsert_sequence``) and published once.  Returns the dates
+    that were loaded.  (The list of dates is read to the driver; it has at
+    most one entry per day of the range.)
     """
     in_range = rows.where(F.col(date_column).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    if not publish_each_run and spec.load_type == "upsert":
+        upsert_sequence(spark, spec, in_range.drop(*[c for c in drop if c != date_column]), date_column)
+        return [str(r[0]) for r in in_range.select(date_column).distinct().orderBy(date_column).collect()]
     dates = [r[0] for r in in_range.select(date_column).distinct().orderBy(date_column).collect()]
     done = []
     for d in dates:

@@ -103,3 +103,23 @@ def test_plans_have_no_nested_loops_or_python(spark):
         assert "NestedLoop" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         if broadcast:
             assert "BroadcastHashJoin" in plan
+
+
+batches_st = st.lists(rows, min_size=1, max_size=4)
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows, batches_st)
+def test_sequence_in_one_pass_matches_sequential_upserts(spark, target, batches):
+    from quayside.operators.merge import plan_upsert_sequence
+
+    state = list(target)
+    for batch in batches:
+        kept, fresh = two_deletes(state, batch)
+        state = kept + fresh
+    t = spark.createDataFrame(target, SCHEMA)
+    flat = [(i, *r) for i, batch in enumerate(batches) for r in batch]
+    b = spark.createDataFrame(flat, "run int, " + SCHEMA)
+    for broadcast in (True, False):
+        got = plan_upsert_sequence(t, b, ["pk"], "ik", "run", broadcast_keys=broadcast)
+        assert bag(got) == Counter(state)
