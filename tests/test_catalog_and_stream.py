@@ -67,3 +67,25 @@ def test_latest_per_key_keeps_null_rows(spark):
     got = sorted((r["k"] or 0, r["v"]) for r in latest_per_key(df, ["k"], "ts").collect())
     assert got == [(0, "n"), (1, "b"), (2, "x")]
     assert latest_per_key(df, ["k"], "ts").where(F.col("k") == 1).count() == 1
+
+
+def test_stream_applies_files_in_arrival_order_within_a_batch(spark, fresh_dir):
+    import datetime as dt
+    import os
+
+    landing, checkpoint = f"{fresh_dir}/landing2", f"{fresh_dir}/checkpoint2"
+    schema = spark.createDataFrame([], "id bigint, ts timestamp_ntz, v string").schema
+    spec = LoadSpec("t_stream", "ordered", DeclaredSchema.from_struct(schema), "upsert", primary_key=["id"],
+                    incremental_key="ts", options=LoadOptions(stat_update=False), warehouse_dir=f"{fresh_dir}/wh2")
+    t = dt.datetime(2024, 1, 1)
+    # Later file (by arrival) holds an equal version: ties go to the later batch.
+    files = [("b", [(1, t, "first")], 1_000), ("a", [(1, t, "second"), (2, t, "x")], 2_000)]
+    for name, rows, mtime in files:
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/{name}")
+        for f in os.listdir(f"{landing}/{name}"):
+            os.utime(f"{landing}/{name}/{f}", (mtime, mtime))
+    n = load_new_files(spark, spec, landing, checkpoint, fmt="parquet", schema=schema, files_per_batch=None,
+                       reader_options={"recursiveFileLookup": "true"}, in_file_order=True)
+    assert n == 1
+    got = sorted((r["id"], r["v"]) for r in loader.read_table(spark, spec.qualified).collect())
+    assert got == [(1, "second"), (2, "x")]
