@@ -76,6 +76,17 @@ def is_single_object(line: Column, parsed: Column) -> Column:
     )
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, behind a boundary that filters above cannot be pushed through.
+
+    Spark pushes a filter below a projection by substituting the projected
+    expressions into it, which would re-run every parse and conversion inside
+    the filter.  A one-row generator (``inline`` of a one-element array) is
+    not crossed by that rewrite, so the expressions below are computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[quote_name(c) for c in df.columns]))))
+
+
 def first_bad_column(raws: list[tuple[str, Column, Column]]) -> Column:
     """Name of the first column whose non-NULL raw value did not convert."""
     return F.coalesce(*[F.when(raw.isNotNull() & val.isNull(), F.lit(name)) for name, raw, val in raws],
@@ -90,9 +101,10 @@ def parse_json_lines(lines: DataFrame, schema: DeclaredSchema, *, truncate: bool
     ``bad``), ``reason`` (``not_json`` / ``bad_value``), ``column`` (first bad
     column) and the declared columns typed (NULL on bad lines).
 
-    The work is split into three projections -- parse, convert, classify --
-    so each line is parsed once and each value converted once, however many
-    checks refer to it.
+    The work is split into three steps -- parse, convert, classify -- with a
+    boundary after the conversion (``evaluated_once``), so each line is parsed
+    once and each value converted once, however many checks and filters refer
+    to it.
     """
     fields = [T.StructField(c.name, T.StringType()) for c in schema.columns]
     struct = T.StructType(fields + [T.StructField("_corrupt_record", T.StringType())])
@@ -101,13 +113,13 @@ def parse_json_lines(lines: DataFrame, schema: DeclaredSchema, *, truncate: bool
     j = F.col("_json")
     raw_names = [f"_raw{i}" for i in range(len(schema.columns))]
     val_names = [f"_val{i}" for i in range(len(schema.columns))]
-    converted = parsed.select(
+    converted = evaluated_once(parsed.select(
         "file_key", "line_no", "line",
         is_blank_line(F.col("line")).alias("_blank"),
         is_single_object(F.col("line"), j).alias("_single"),
         *[j[c.name].alias(r) for c, r in zip(schema.columns, raw_names)],
         *[typed_value(j[c.name], c, timeformat_auto).alias(v) for c, v in zip(schema.columns, val_names)],
-    )
+    ))
     raws = [(c.name, F.col(r), F.col(v)) for c, r, v in zip(schema.columns, raw_names, val_names)]
     blank, single = F.col("_blank"), F.col("_single")
     bad_col = first_bad_column(raws)
@@ -145,10 +157,10 @@ def parse_delimited_lines(lines: DataFrame, schema: DeclaredSchema, *, sep: str
         field = F.element_at(F.col("_fields"), i + 1)
         raw_cols.append(F.when(count_ok, F.when(field != "", field)).alias(raw_names[i]))
     split = with_parts.select("file_key", "line_no", count_ok.alias("_count_ok"), *raw_cols)
-    converted = split.select(
+    converted = evaluated_once(split.select(
         "file_key", "line_no", "_count_ok", *raw_names,
         *[typed_value(F.col(r), c, timeformat_auto).alias(v)
-          for c, r, v in zip(schema.columns, raw_names, val_names)])
+          for c, r, v in zip(schema.columns, raw_names, val_names)]))
     raws = [(c.name, F.col(r), F.col(v)) for c, r, v in zip(schema.columns, raw_names, val_names)]
     malformed = F.when(~F.col("_count_ok"), F.lit("field_count")).otherwise(first_bad_column(raws))
     cols = [(cut_width(F.col(v), c) if truncate else F.col(v)).alias(c.name) for c, v in zip(schema.columns, val_names)]

@@ -76,3 +76,10 @@ def test_scan_with_options_fails_on_malformed_rows(spark, data_dir):
     assert zone.scan_with_options(spark, folder).count() == 0
     with pytest.raises(Exception):
         zone.scan_with_options(spark, folder, on_malformed="fail").collect()
+
+
+def test_delimited_rows_match_sql(spark, data_dir):
+    for folder in folders(data_dir) + [os.path.join(data_dir, "sf0.01")]:
+        got = bag(tuple(r) for r in zone.Zone(spark, folder).csv_rows().collect())
+        expected = bag(duck(folder).execute(zone_sql.CSV_ROWS_SQL).fetchall())
+        assert got == expected, folder
