@@ -268,3 +268,150 @@ DELIMITED_EXPORT_ROWS_SQL = f"""
 WITH c AS ({CSV_ROWS_SQL})
 SELECT file_key, line_no, {_NAMES} FROM c WHERE NOT EXISTS (SELECT 1 FROM c WHERE malformed IS NOT NULL)
 """
+
+
+DECLARED_TZ_BATCH_SQL = """
+SELECT id, CAST(updated_at AS TIMESTAMPTZ) AS updated_at, status, CAST(credit AS DOUBLE) AS credit, tier, label
+FROM staged_rows
+"""
+
+# Schema files: strict JSON first, quotes swapped only if that fails; readable
+# when an array whose elements are all objects with string name and type.
+def _schema_entries_sql(bodies: str) -> str:
+    return _SCHEMA_ENTRIES_TEMPLATE.replace("{bodies}", bodies)
+
+
+_SCHEMA_ENTRIES_TEMPLATE = """
+WITH p AS (
+  SELECT schema_key,
+         CASE WHEN json_valid(body) THEN body
+              WHEN json_valid(replace(body, '''', '"')) THEN replace(body, '''', '"') END AS j
+  FROM ({bodies})),
+q AS (
+  SELECT schema_key, j,
+         CASE WHEN j IS NOT NULL AND json_type(j) = 'ARRAY' THEN
+           coalesce(list_bool_and(list_transform(CAST(json_extract(j, '$[*]') AS JSON[]),
+             lambda e: json_type(e) = 'OBJECT' AND json_type(e, '$.name') = 'VARCHAR'
+                  AND json_type(e, '$.type') = 'VARCHAR')), true)
+           ELSE false END AS ok
+  FROM p),
+good AS (SELECT schema_key, CAST(json_extract(j, '$[*]') AS JSON[]) AS arr FROM q WHERE ok),
+rows AS (SELECT schema_key, unnest(range(1, len(arr) + 1)) AS position, arr FROM good)
+SELECT schema_key, CAST(position AS INTEGER) AS position, arr[position] ->> 'name' AS name,
+       arr[position] ->> 'type' AS type, true AS ok
+FROM rows
+UNION ALL
+SELECT schema_key, NULL, NULL, NULL, false FROM q WHERE NOT ok
+"""
+
+SCHEMA_ENTRIES_SQL = _schema_entries_sql("SELECT schema_key, body FROM declared_schemas")
+
+_TYPE_CASES = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in [
+    ("int2", "smallint"), ("smallint", "smallint"), ("int4", "int"), ("int", "int"), ("integer", "int"),
+    ("int8", "bigint"), ("bigint", "bigint"), ("float4", "float"), ("real", "float"), ("float8", "double"),
+    ("float", "double"), ("double precision", "double"), ("bool", "boolean"), ("boolean", "boolean"),
+    ("text", "string"), ("varchar", "string"), ("date", "date"), ("timestamp", "timestamp_ntz"),
+    ("timestamptz", "timestamp")])
+
+DECLARED_TYPE_MAPPING_SQL = f"""
+WITH e AS ({SCHEMA_ENTRIES_SQL}),
+a AS (SELECT schema_key, position, name, type,
+             NOT regexp_matches(trim(type), '(?i)\\s+not\\s+null\\b') AS nullable,
+             regexp_replace(trim(type), '(?i)\\s+not\\s+null\\b', '', 'g') AS t1
+      FROM e WHERE ok),
+b AS (SELECT *,
+             CASE WHEN regexp_matches(t1, '(?i)\\s+default\\s+') THEN
+               regexp_replace(regexp_extract(t1, '(?i)\\s+default\\s+(.*?)\\s*$', 1), '^''(.*)''$|^"(.*)"$', '\\1\\2')
+             END AS default_value,
+             lower(regexp_replace(trim(regexp_replace(t1, '(?i)\\s+default\\s+.*$', '')), '\\s+', ' ', 'g')) AS base
+      FROM a),
+c AS (SELECT *, replace(base, ' ', '') AS compact FROM b),
+d AS (SELECT *,
+             TRY_CAST(regexp_extract(compact, '^(?:numeric|decimal)\\((\\d+),(\\d+)\\)$', 1) AS INTEGER) AS p,
+             TRY_CAST(regexp_extract(compact, '^(?:numeric|decimal)\\((\\d+),(\\d+)\\)$', 2) AS INTEGER) AS s
+      FROM c)
+SELECT schema_key, position, name, type AS declared,
+       CASE WHEN regexp_matches(compact, '^(numeric|decimal)\\(\\d+,\\d+\\)$') AND p BETWEEN 1 AND 38 AND s <= p
+              THEN 'decimal(' || p || ',' || s || ')'
+            WHEN regexp_matches(compact, '^(varchar|char)\\(\\d+\\)$') THEN 'string'
+            ELSE CASE base {_TYPE_CASES} END END AS engine_type,
+       CASE WHEN regexp_matches(compact, '^(varchar|char)\\(\\d+\\)$')
+            THEN CAST(regexp_extract(compact, '^(?:varchar|char)\\((\\d+)\\)$', 1) AS INTEGER) END AS byte_limit,
+       nullable, default_value
+FROM d
+"""
+
+_WAREHOUSE_COLUMNS = ("('id', 'bigint'), ('updated_at', 'timestamp_ntz'), ('status', 'string'), "
+                      "('plan', 'string'), ('country', 'string'), ('parent_id', 'bigint'), ('site_id', 'int'), "
+                      "('credit', 'decimal(12,2)'), ('label', 'string'), ('legacy_code', 'string'), "
+                      "('loaded_at', 'timestamp_ntz')")
+
+SCHEMA_AGAINST_WAREHOUSE_SQL = f"""
+WITH e AS ({SCHEMA_ENTRIES_SQL}),
+readable AS (SELECT DISTINCT schema_key FROM e WHERE ok
+             UNION SELECT schema_key FROM declared_schemas
+             WHERE schema_key NOT IN (SELECT schema_key FROM e)),
+m AS ({DECLARED_TYPE_MAPPING_SQL}),
+d AS (SELECT schema_key, lower(name) AS column_name, engine_type AS declared_type FROM m
+      QUALIFY row_number() OVER (PARTITION BY schema_key, lower(name) ORDER BY position) = 1),
+t AS (SELECT r.schema_key, v.column_name, v.table_type
+      FROM readable r, (VALUES {_WAREHOUSE_COLUMNS}) AS v(column_name, table_type))
+SELECT coalesce(d.schema_key, t.schema_key) AS schema_key, coalesce(d.column_name, t.column_name) AS column_name,
+       CASE WHEN d.column_name IS NOT NULL AND t.column_name IS NOT NULL THEN 'both'
+            WHEN d.column_name IS NOT NULL THEN 'new' ELSE 'missing' END AS status,
+       d.declared_type, t.table_type,
+       d.column_name IS NOT NULL AND t.column_name IS NOT NULL
+         AND coalesce(d.declared_type <> t.table_type, true) AS type_differs
+FROM d FULL JOIN t ON d.schema_key = t.schema_key AND d.column_name = t.column_name
+"""
+
+_HAS_FK_FIELDS = ("(x ->> 'column_name') IS NOT NULL AND (x ->> 'reftable') IS NOT NULL "
+                  "AND (x ->> 'ref_column') IS NOT NULL")
+
+_SPEC_BODIES = """
+  SELECT schema_key, body FROM declared_schemas
+  UNION ALL
+  SELECT 'spec:' || spec_id, origin_schema FROM load_specs
+  WHERE lower(schema_location) = 'local' AND origin_schema IS NOT NULL
+"""
+
+LOAD_SPEC_CHECKS_SQL = f"""
+WITH bodies AS ({_SPEC_BODIES}),
+e AS ({_schema_entries_sql("SELECT * FROM bodies")}),
+okf AS (SELECT schema_key, bool_and(ok) AS ok FROM e GROUP BY schema_key
+        UNION ALL SELECT schema_key, true FROM bodies WHERE schema_key NOT IN (SELECT schema_key FROM e)),
+names AS (SELECT schema_key, list(lower(name)) AS names FROM e WHERE ok GROUP BY schema_key),
+s AS (SELECT *, CASE WHEN lower(schema_location) = 'local' THEN 'spec:' || spec_id ELSE origin_schema END AS lookup
+      FROM load_specs),
+j AS (SELECT s.*, okf.ok AS schema_ok, coalesce(names.names, []) AS names
+      FROM s LEFT JOIN okf ON okf.schema_key = s.lookup LEFT JOIN names ON names.schema_key = s.lookup),
+k AS (SELECT *,
+        CASE WHEN json_valid(sortkey) AND json_type(sortkey) = 'VARCHAR' THEN [sortkey ->> '$']
+             WHEN json_valid(sortkey) AND json_type(sortkey) = 'ARRAY'
+                  AND coalesce(list_bool_and(list_transform(CAST(json_extract(sortkey, '$[*]') AS JSON[]),
+                                                            lambda x: json_type(x) = 'VARCHAR')), true)
+             THEN list_transform(CAST(json_extract(sortkey, '$[*]') AS JSON[]), lambda x: x ->> '$') END AS sk,
+        coalesce(trim(foreign_key), '') = '' OR (json_valid(foreign_key) AND (
+          (json_type(foreign_key) = 'OBJECT' AND (len(json_keys(foreign_key)) = 0
+             OR ((foreign_key ->> 'column_name') IS NOT NULL AND (foreign_key ->> 'reftable') IS NOT NULL
+                 AND (foreign_key ->> 'ref_column') IS NOT NULL)))
+          OR (json_type(foreign_key) = 'ARRAY' AND coalesce(list_bool_and(list_transform(
+             CAST(json_extract(foreign_key, '$[*]') AS JSON[]),
+             lambda x: json_type(x) = 'OBJECT' AND {_HAS_FK_FIELDS})), true)))) AS fk_ok
+      FROM j)
+SELECT spec_id, error IS NULL AS valid, error FROM (
+  SELECT spec_id, CASE
+    WHEN lower(load_type) NOT IN ('append', 'rebuild', 'truncate', 'upsert') THEN 'load_type'
+    WHEN lower(schema_location) NOT IN ('s3', 'local') THEN 'schema_location'
+    WHEN sk IS NULL THEN 'sortkey'
+    WHEN NOT fk_ok THEN 'foreign_key'
+    WHEN distkey IS NOT NULL AND contains(distkey, ',') THEN 'distkey'
+    WHEN lower(sort_type) NOT IN ('compound', 'interleaved') THEN 'sort_type'
+    WHEN origin_schema IS NULL OR NOT coalesce(schema_ok, false) THEN 'schema'
+    WHEN lower(load_type) = 'upsert' AND (coalesce(trim(primary_key), '') = ''
+                                         OR coalesce(trim(incremental_key), '') = '') THEN 'keys'
+    WHEN NOT coalesce(list_bool_and(list_transform(list_filter(sk, lambda x: x <> ''),
+                                                   lambda x: list_contains(names, lower(x)))), true)
+      THEN 'sortkey_column'
+  END AS error FROM k)
+"""

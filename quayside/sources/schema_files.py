@@ -25,9 +25,16 @@ STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNume
 
 
 def _parse_entries(text: Column) -> Column:
-    """Entry array of a strictly valid JSON array text, else NULL."""
+    """Entry array of a strictly valid JSON array text, else NULL.
+
+    The array's inferred variant schema must give ``name`` and ``type`` as
+    strings (a number or object there makes the file unreadable).
+    """
     is_array = F.json_array_length(text).isNotNull()
-    return F.when(is_array, F.from_json(text, ENTRY_ARRAY, STRICT_JSON))
+    kind = F.schema_of_variant(F.try_parse_json(text))
+    strings = (kind == "ARRAY<VOID>") | (
+        kind.rlike(r"^ARRAY<OBJECT<(.*, )?name: STRING[,>]") & kind.rlike(r"^ARRAY<OBJECT<(.*, )?type: STRING[,>]"))
+    return F.when(is_array & strings, F.from_json(text, ENTRY_ARRAY, STRICT_JSON))
 
 
 def parsed_schema_entries(bodies: DataFrame) -> DataFrame:

@@ -34,6 +34,12 @@ PAIRS = [
     (zone.rejected_stale_rows, zone_sql.UPSERT_REJECTED_SQL),
     (zone.append_staged, zone_sql.UPSERT_RESULT_SQL),
     (zone.upsert_outcome_counts, zone_sql.UPSERT_COUNTS_SQL),
+    (zone.scan_declared_schema, zone_sql.DECLARED_TZ_BATCH_SQL),
+    (zone.scan_with_options, zone_sql.DELIMITED_EXPORT_ROWS_SQL),
+    (zone.read_schema_files, zone_sql.SCHEMA_ENTRIES_SQL),
+    (zone.map_declared_types, zone_sql.DECLARED_TYPE_MAPPING_SQL),
+    (zone.schema_diff, zone_sql.SCHEMA_AGAINST_WAREHOUSE_SQL),
+    (zone.validate_load_specs, zone_sql.LOAD_SPEC_CHECKS_SQL),
 ]
 
 
