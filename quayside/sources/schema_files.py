@@ -162,18 +162,22 @@ def quote_name(name: str) -> str:
 
 
 def resolve_schema(bodies: DataFrame, schema_key: str) -> DeclaredSchema:
-    """Collect one declared schema's entries (schema metadata, not data rows).
+    """Collect one declared schema's entries (schema metadata, not data rows), in one job.
 
     Raises ``ValueError`` if the file is missing, unreadable, declares an
     unknown type, or is empty.
     """
-    wanted = bodies.where(F.col("schema_key") == schema_key)
-    parsed = parsed_schema_entries(wanted).collect()
-    if not parsed:
+    wanted = parsed_schema_entries(bodies.where(F.col("schema_key") == schema_key))
+    entry = F.col("entry")
+    mapped = declared_type_columns(entry["type"])
+    rows = wanted.select("ok", F.posexplode_outer("entries").alias("pos", "entry")).select(
+        "ok", "pos", entry["name"].alias("name"), entry["type"].alias("declared"),
+        *[v.alias(k) for k, v in mapped.items()]).collect()
+    if not rows:
         raise ValueError(f"schema file {schema_key!r} not found")
-    if not parsed[0]["ok"]:
+    if not rows[0]["ok"]:
         raise ValueError(f"schema file {schema_key!r} is not a readable schema")
-    rows = map_declared_types(wanted).orderBy("position").collect()
+    rows = sorted((r for r in rows if r["pos"] is not None), key=lambda r: r["pos"])
     if not rows:
         raise ValueError(f"schema file {schema_key!r} declares no columns")
     seen: set[str] = set()
