@@ -28,13 +28,19 @@ from __future__ import annotations
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import tables
 from quayside.operators.conform import batch_to_declared, fill_target
 from quayside.operators.layout import order_for_storage, sort_within, spread_for_buckets
-from quayside.operators.merge import UpsertFrames, key_table_fits, plan_upsert, plan_upsert_sequence
+from quayside.operators.merge import (
+    UpsertFrames,
+    fits_broadcast,
+    key_bound_metrics,
+    plan_upsert,
+    plan_upsert_sequence,
+)
 from quayside.plans.spec import LoadSpec
 from quayside.session import delete_own_path, run_token, work_dir
 from quayside.sources.schema_files import quote_name
@@ -50,16 +56,20 @@ class LoadResult:
 
 @contextmanager
 def stage_batch(spark: SparkSession, batch: DataFrame, namespace: str,
-                bucketing: tuple[int, list[str], list[str]] | None = None):
+                bucketing: tuple[int, list[str], list[str]] | None = None,
+                observation: Observation | None = None, metrics: list[Column] | None = None):
     """Materialise a batch once in the shared work folder; remove it afterwards.
 
     The batch's source is read exactly once.  The staged copy survives lost
     executors and cuts the lineage back to the source.  With ``bucketing``
     the stage is a temporary table bucketed like the target, so joins with
-    the target need no exchange.
+    the target need no exchange.  ``metrics`` are computed by the staging
+    write itself and read from ``observation`` afterwards.
     """
     path = work_dir(spark, "stage")
     name = None
+    if observation is not None and metrics:
+        batch = batch.observe(observation, *metrics)
     try:
         if bucketing is None:
             batch.write.parquet(path)
@@ -77,55 +87,40 @@ def stage_batch(spark: SparkSession, batch: DataFrame, namespace: str,
         delete_own_path(spark, path)
 
 
-def _table_layout(spark: SparkSession, name: str) -> tuple[list[str], str]:
-    import json
-
-    props = tables.table_properties(spark, name)
-    sortkey = json.loads(props.get(tables.PROP_PREFIX + "sortkey", "[]"))
-    return sortkey, props.get(tables.PROP_PREFIX + "sort_type", "compound")
-
-
-def _defaults(spark: SparkSession, name: str) -> dict[str, str]:
-    import json
-
-    props = tables.table_properties(spark, name)
-    return json.loads(props.get(tables.PROP_PREFIX + "defaults", "{}"))
-
-
-def write_table_version(spark: SparkSession, name: str, df: DataFrame, *, full_layout: bool) -> str:
+def write_table_version(spark: SparkSession, name: str, df: DataFrame, *, full_layout: bool,
+                        info: tables.TableInfo | None = None) -> str:
     """Write ``df`` as the table's next version with the table's layout; return its path.
 
     With ``full_layout`` rows are arranged by the layout (spread by bucket, or
     range-partitioned on the sort key); otherwise the rows keep their current
     partitioning and order, which for an upsert means no extra shuffle.
     """
-    bucketing = tables.bucket_spec(spark, name)
-    sortkey, sort_type = _table_layout(spark, name)
+    info = info or tables.describe(spark, name)
     namespace = name.split(".")[0].strip("`")
-    if bucketing is not None and full_layout:
-        n, cols, _ = bucketing
+    if info.bucketing is not None and full_layout:
+        n, cols, _ = info.bucketing
         df = spread_for_buckets(df, cols, n)
     elif full_layout:
-        df = order_for_storage(df, sortkey, sort_type)
-    path = tables.new_version_path(spark, name)
-    tables.write_version(df, path, bucketing, spark, namespace)
+        df = order_for_storage(df, info.sortkey, info.sort_type)
+    path = f"{info.location.rsplit('/', 1)[0]}/v-{run_token()}"
+    tables.write_version(df, path, info.bucketing, spark, namespace)
     return path
 
 
 def append_rows(spark: SparkSession, name: str, batch: DataFrame) -> None:
     """Add the batch's rows to the table, matched by name."""
-    shaped = fill_target(batch, spark.table(name).schema, _defaults(spark, name))
-    bucketing = tables.bucket_spec(spark, name)
-    sortkey, sort_type = _table_layout(spark, name)
-    if bucketing is None and sortkey:
-        shaped = order_for_storage(shaped, sortkey, sort_type)
+    info = tables.describe(spark, name)
+    shaped = fill_target(batch, spark.table(name).schema, info.defaults)
+    if info.bucketing is None and info.sortkey:
+        shaped = order_for_storage(shaped, info.sortkey, info.sort_type)
     shaped.write.insertInto(name)
 
 
 def replace_rows(spark: SparkSession, name: str, batch: DataFrame) -> None:
     """Replace the table's rows with the batch; keep columns, keys and layout."""
-    shaped = fill_target(batch, spark.table(name).schema, _defaults(spark, name))
-    path = write_table_version(spark, name, shaped, full_layout=True)
+    info = tables.describe(spark, name)
+    shaped = fill_target(batch, spark.table(name).schema, info.defaults)
+    path = write_table_version(spark, name, shaped, full_layout=True, info=info)
     tables.publish_location(spark, name, path)
 
 
@@ -156,20 +151,24 @@ def rebuild_table(spark: SparkSession, spec: LoadSpec, batch: DataFrame) -> None
 def upsert_rows(spark: SparkSession, name: str, batch: DataFrame, keys: list[str], version: str,
                 *, broadcast_keys: bool | None = None) -> None:
     """Merge the batch into the table by key and version, publishing in one step."""
-    bucketing = tables.bucket_spec(spark, name)
+    info = tables.describe(spark, name)
+    bucketing = info.bucketing
     namespace = name.split(".")[0].strip("`")
     stage_layout = None
     if bucketing is not None and [c.lower() for c in bucketing[1]] == [k.lower() for k in keys]:
         stage_layout = bucketing
-    with stage_batch(spark, batch, namespace, stage_layout) as staged:
-        frames = upsert_frames(spark, spark.table(name), staged, keys, version, broadcast_keys=broadcast_keys)
-        columns = spark.table(name).columns
-        sortkey, sort_type = _table_layout(spark, name)
-        entering = fill_target(frames.entering, spark.table(name).schema, _defaults(spark, name))
+    observation = Observation(f"stage_bounds_{run_token()}")
+    with stage_batch(spark, batch, namespace, stage_layout, observation,
+                     key_bound_metrics(batch.schema, keys, version)) as staged:
+        if broadcast_keys is None:
+            broadcast_keys = fits_broadcast(spark, observation.get, staged.schema, keys, version)
+        target = spark.table(name)
+        frames = upsert_frames(spark, target, staged, keys, version, broadcast_keys=broadcast_keys)
+        entering = fill_target(frames.entering, target.schema, info.defaults)
         if bucketing is None:
-            entering = sort_within(entering, sortkey, sort_type)
-        result = UpsertFrames(frames.survivors, frames.superseded, entering, frames.rejected).result(columns)
-        path = write_table_version(spark, name, result, full_layout=False)
+            entering = sort_within(entering, info.sortkey, info.sort_type)
+        result = UpsertFrames(frames.survivors, frames.superseded, entering, frames.rejected).result(target.columns)
+        path = write_table_version(spark, name, result, full_layout=False, info=info)
         tables.publish_location(spark, name, path)
 
 
@@ -177,6 +176,8 @@ def upsert_frames(spark: SparkSession, target: DataFrame, batch: DataFrame, keys
                   *, broadcast_keys: bool | None = None) -> UpsertFrames:
     """Plan one upsert, choosing the broadcast plan only when its size is proven."""
     if broadcast_keys is None:
+        from quayside.operators.merge import key_table_fits
+
         broadcast_keys = key_table_fits(spark, batch, keys, version)
     return plan_upsert(target, batch, keys, version, broadcast_keys=broadcast_keys)
 
@@ -234,12 +235,15 @@ def upsert_sequence(spark: SparkSession, spec: LoadSpec, batches: DataFrame, ord
     rows = batch_to_declared(batches, spec.schema, truncate=spec.options.truncate_columns,
                              timeformat_auto=spec.options.timeformat_auto, keep=(order,))
     keys, version = spec.primary_key, spec.incremental_key
-    with stage_batch(spark, rows, spec.namespace) as staged:
-        fits = key_table_fits(spark, staged, keys, version)
+    observation = Observation(f"stage_bounds_{run_token()}")
+    with stage_batch(spark, rows, spec.namespace, None, observation,
+                     key_bound_metrics(rows.schema, keys, version)) as staged:
+        fits = fits_broadcast(spark, observation.get, staged.schema, keys, version)
         target = spark.table(name)
+        info = tables.describe(spark, name)
         result = plan_upsert_sequence(target, staged, keys, version, order, broadcast_keys=fits)
-        shaped = fill_target(result, target.schema, _defaults(spark, name))
-        path = write_table_version(spark, name, shaped, full_layout=False)
+        shaped = fill_target(result, target.schema, info.defaults)
+        path = write_table_version(spark, name, shaped, full_layout=False, info=info)
         tables.publish_location(spark, name, path)
 
 

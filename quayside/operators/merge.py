@@ -91,29 +91,42 @@ def broadcast_limit_bytes(spark: SparkSession) -> int:
     return int(text)
 
 
-def key_table_fits(spark: SparkSession, batch: DataFrame, keys: list[str], version: str) -> bool:
-    """Prove that the batch's (key, max version) table fits the broadcast limit.
+def key_bound_metrics(schema: T.StructType, keys: list[str], version: str) -> list[Column]:
+    """Aggregates that bound the size of a batch's (key, max version) table.
 
-    The bound is the batch row count times the widest possible key row (fixed
-    widths, or the longest key string in the batch) plus row overhead.  It
-    costs one aggregation over the staged batch.
+    They can ride along any pass over the batch (``DataFrame.observe``):
+    the row count and, for variable-width keys, the longest key text.
     """
+    fields = {f.name.lower(): f for f in schema.fields}
+    metrics = [F.count(F.lit(1)).alias("_n")]
+    for i, name in enumerate(keys + [version]):
+        if _fixed_width(fields[name.lower()].dataType) is None:
+            metrics.append(F.max(F.octet_length(_col(name).cast("string"))).alias(f"_w{i}"))
+    return metrics
+
+
+def fits_broadcast(spark: SparkSession, metrics: dict, schema: T.StructType, keys: list[str], version: str) -> bool:
+    """Whether the key table, bounded by ``key_bound_metrics`` values, fits the broadcast limit."""
     limit = broadcast_limit_bytes(spark)
     if limit <= 0:
         return False
-    fields = {f.name.lower(): f for f in batch.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("n")]
-    fixed = 0
-    for name in keys + [version]:
-        w = _fixed_width(fields[name.lower()].dataType)
-        if w is None:
-            aggs.append(F.max(F.octet_length(_col(name).cast("string"))).alias(f"w_{len(aggs)}"))
-        else:
-            fixed += w
-    row = batch.agg(*aggs).first()
-    variable = sum((row[i] or 0) for i in range(1, len(aggs)))
+    fields = {f.name.lower(): f for f in schema.fields}
+    fixed = sum(_fixed_width(fields[n.lower()].dataType) or 0 for n in keys + [version])
+    variable = sum((v or 0) for k, v in metrics.items() if k.startswith("_w"))
     per_row = 8 * (len(keys) + 2) + fixed + variable + 32
-    return row["n"] * per_row <= limit
+    return (metrics.get("_n") or 0) * per_row <= limit
+
+
+def key_table_fits(spark: SparkSession, batch: DataFrame, keys: list[str], version: str) -> bool:
+    """Prove that the batch's (key, max version) table fits the broadcast limit.
+
+    The bound is the batch row count times the widest possible key row (fixed
+    widths, or the longest key string in the batch) plus row overhead.  It
+    costs one aggregation over the batch; ``stage_batch`` computes the same
+    values while staging, at no extra pass.
+    """
+    row = batch.agg(*key_bound_metrics(batch.schema, keys, version)).first()
+    return fits_broadcast(spark, row.asDict(), batch.schema, keys, version)
 
 
 def plan_upsert(target: DataFrame, batch: DataFrame, keys: list[str], version: str,

@@ -41,8 +41,41 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 def bucket_spec(spark: SparkSession, name: str) -> tuple[int, list[str], list[str]] | None:
     """``(buckets, bucket columns, sort columns)`` of a bucketed table, else None."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    info = {r["col_name"]: r["data_type"] for r in rows}
+    return describe(spark, name).bucketing
+
+
+class TableInfo:
+    """Catalog facts of one table, read once: location, bucketing and properties."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+        info = {r["col_name"]: r["data_type"] for r in rows}
+        self.name = name
+        self.location = info.get("Location")
+        self.bucketing = _bucketing(info)
+        self.properties = table_properties(spark, name)
+
+    def prop_json(self, key: str, default: str):
+        return json.loads(self.properties.get(PROP_PREFIX + key, default))
+
+    @property
+    def sortkey(self) -> list[str]:
+        return self.prop_json("sortkey", "[]")
+
+    @property
+    def sort_type(self) -> str:
+        return self.properties.get(PROP_PREFIX + "sort_type", "compound")
+
+    @property
+    def defaults(self) -> dict[str, str]:
+        return self.prop_json("defaults", "{}")
+
+
+def describe(spark: SparkSession, name: str) -> TableInfo:
+    return TableInfo(spark, name)
+
+
+def _bucketing(info: dict) -> tuple[int, list[str], list[str]] | None:
     if "Num Buckets" not in info:
         return None
 
