@@ -1,4 +1,4 @@
-"""Reference SQL for the landing-zone jobs, runnable in DuckDB over the same tables.
+"""Equivalent SQL for the landing-zone jobs, runnable in DuckDB over the same tables.
 
 Each constant states what one job returns, written independently of the
 Spark plan: upsert outcomes, for instance, are written as the two sequential

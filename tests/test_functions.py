@@ -36,7 +36,7 @@ def test_time_instant_applies_offset(spark):
     assert got == ["2017-01-02 01:04:05", "2017-01-02 03:04:05", "2017-01-02 04:34:05"]
 
 
-def cut_reference(text: str | None, width: int) -> str | None:
+def cut_brute_force(text: str | None, width: int) -> str | None:
     """Brute force: the longest prefix of whole characters within ``width`` bytes."""
     if text is None:
         return None
@@ -54,7 +54,7 @@ def test_cut_examples(spark):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(cut_to_bytes(F.col("s"), 4)).collect()]
     assert got == ["abcd", "aé", "日", "ab", None, "abc", "ab", "a"]
-    assert got == [cut_reference(v, 4) for v in values]
+    assert got == [cut_brute_force(v, 4) for v in values]
 
 
 @settings(max_examples=40, deadline=None)
@@ -62,7 +62,7 @@ def test_cut_examples(spark):
 def test_cut_matches_brute_force(spark, texts, width):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(cut_to_bytes(F.col("s"), width)).collect()]
-    assert got == [cut_reference(t, width) for t in texts]
+    assert got == [cut_brute_force(t, width) for t in texts]
 
 
 def test_zorder_examples(spark):

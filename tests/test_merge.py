@@ -60,7 +60,7 @@ def test_replay_adds_only_null_rows(spark):
     assert second - Counter(first) == Counter({(10, None, "s10"): 1, (None, 2, "sn"): 1})
 
 
-def test_reference_examples(spark):
+def test_newer_batch_row_wins_and_stale_one_is_dropped(spark):
     import datetime as dt
 
     d1, d2 = dt.datetime(2017, 1, 1), dt.datetime(2017, 1, 2)

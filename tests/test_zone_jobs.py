@@ -1,4 +1,4 @@
-"""Landing-zone jobs against their reference SQL (DuckDB) on the shared tables."""
+"""Landing-zone jobs against their equivalent SQL (DuckDB) on the shared tables."""
 
 from __future__ import annotations
 
