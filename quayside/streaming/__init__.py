@@ -1 +1 @@
-"""streaming"""
+"""Incremental loads of newly arrived files with Structured Streaming."""
