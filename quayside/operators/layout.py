@@ -4,10 +4,9 @@ Layout changes where rows are stored, never their values.
 
 * Distribution key: rows are written in ``n`` hash buckets of the key, so
   every row of one key lies in one bucket and a join with a table bucketed
-  alike needs no exchange.  The write is range-partitioned on
-  ``(bucket id, salt)``: each task covers a narrow run of buckets (few files),
-  and a bucket that holds a third of the table is still split across many
-  tasks instead of one.
+  alike needs no exchange.  The write rebalances rows on the bucket id: each
+  task covers few buckets (few files), and adaptive execution splits a
+  bucket that holds a third of the table across many tasks.
 * Compound sort key: range-partition on the key, then sort each partition,
   so every file is sorted and file ranges do not overlap.  Within buckets
   the writer sorts each bucket file.
@@ -32,12 +31,19 @@ def bucket_id(keys: list[str], buckets: int) -> Column:
 
 
 def spread_for_buckets(df: DataFrame, keys: list[str], buckets: int, partitions: int | None = None) -> DataFrame:
-    """Order rows by bucket across tasks, splitting large buckets by a row hash."""
-    salt = F.xxhash64(*[F.col(quote_name(c)) for c in df.columns])
-    bid, s = "_bucket_id", "_bucket_salt"
-    tagged = df.withColumn(bid, bucket_id(keys, buckets)).withColumn(s, salt)
-    spread = tagged.repartitionByRange(partitions, bid, s) if partitions else tagged.repartitionByRange(bid, s)
-    return spread.drop(bid, s)
+    """Group rows by bucket across tasks, letting adaptive execution split hot buckets.
+
+    A ``REBALANCE`` on the bucket id sends each bucket's rows together, so a
+    task writes few bucket files; adaptive execution splits a partition that
+    holds a hot bucket and merges small ones.  A bucket may be written by
+    several tasks (one file each), so a bucket holding a third of the table
+    never lands in one task.  Unlike a range partitioning, no sampling pass
+    reads the input twice.
+    """
+    bid = "_bucket_id"
+    tagged = df.withColumn(bid, bucket_id(keys, buckets))
+    hinted = tagged.hint("rebalance", partitions, bid) if partitions else tagged.hint("rebalance", bid)
+    return hinted.drop(bid)
 
 
 def column_bounds(df: DataFrame, columns: list[str]) -> dict[str, tuple]:
