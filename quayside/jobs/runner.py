@@ -69,7 +69,10 @@ def run_load_specs(spark: SparkSession, zone_dir: str, warehouse_dir: str) -> Da
             results.append((sid, row["table_name"], row["load_type"], None, "invalid", error, None))
             continue
         spec = spec_from_row(spark, row, z.schemas, warehouse_dir)
-        for ds in run_dates(z, row["s3_bucket"], row["s3_key"]):
+        dates = run_dates(z, row["s3_bucket"], row["s3_key"])
+        if not dates:
+            results.append((sid, spec.table, spec.load_type, None, "no_data", None, 0))
+        for ds in dates:
             prefix = TEMPLATE.sub(ds, row["s3_key"]) if ds else row["s3_key"]
             batch = source_rows(z, spec, row["s3_bucket"], prefix)
             try:

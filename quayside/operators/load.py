@@ -75,7 +75,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, namespace: str,
             batch.write.parquet(path)
             staged = spark.read.parquet(path)
         else:
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}")
+            tables.ensure_namespace(spark, namespace, path.rsplit("/", 1)[0])
             name = f"{quote_name(namespace)}.{quote_name('_stage_' + run_token())}"
             n, cols, _ = bucketing
             batch.write.format("parquet").option("path", path).bucketBy(n, *cols).saveAsTable(name)

@@ -22,6 +22,16 @@ from quayside.sources.schema_files import DeclaredSchema, quote_name
 PROP_PREFIX = "quayside."
 
 
+def ensure_namespace(spark: SparkSession, namespace: str, root: str | None = None) -> None:
+    """Create a namespace if absent, with its folder under ``root`` when given.
+
+    Without a location the catalog would place the namespace under the
+    session's default warehouse folder.
+    """
+    where = f" LOCATION '{root.rstrip('/')}/{namespace}.db'" if root else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}{where}")
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -141,7 +151,7 @@ def create_table(spark: SparkSession, spec: LoadSpec, schema: DeclaredSchema | N
     """
     schema = schema or spec.schema
     name = name or spec.qualified
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(spec.namespace)}")
+    ensure_namespace(spark, spec.namespace, spec.warehouse_dir)
     if table_exists(spark, name):
         return False
     location = location or f"{default_table_root(spark, spec)}/v-{run_token()}"
@@ -205,9 +215,10 @@ def set_properties(spark: SparkSession, name: str, props: dict[str, str]) -> Non
 
 def adopt_rows(spark: SparkSession, name: str, df: DataFrame, location: str, namespace: str,
                props: dict[str, str] | None = None,
-               bucketing: tuple[int, list[str], list[str]] | None = None) -> None:
+               bucketing: tuple[int, list[str], list[str]] | None = None,
+               warehouse_dir: str | None = None) -> None:
     """Create a table holding ``df``'s rows at ``location`` (for existing warehouse tables)."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}")
+    ensure_namespace(spark, namespace, warehouse_dir)
     writer = df.write.format("parquet").option("path", location)
     if bucketing:
         writer = writer.bucketBy(bucketing[0], *bucketing[1])
