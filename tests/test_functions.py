@@ -69,3 +69,58 @@ def test_zorder_examples(spark):
     df = spark.createDataFrame([(0, 1), (1, 0), (2, 3), (3, 3), (255, 255)], "a int, b int")
     got = [r[0] for r in df.select(interleave([F.col("a"), F.col("b")])).collect()]
     assert got == [1, 2, 13, 15, 65535]
+
+
+FORMATS = [
+    lambda d: d.strftime("%Y-%m-%d %H:%M:%S"),
+    lambda d: d.strftime("%Y-%m-%dT%H:%M:%S.%f"),
+    lambda d: d.strftime("%Y-%m-%dT%H:%M:%S.%f") + "+05:30",
+    lambda d: d.strftime("%m/%d/%Y %H:%M:%S"),
+    lambda d: d.strftime("%Y%m%d %H%M%S"),
+    lambda d: d.strftime("%Y-%m-%d"),
+]
+EXPECT = [
+    lambda d: d.replace(microsecond=0),
+    lambda d: d,
+    lambda d: d,
+    lambda d: d.replace(microsecond=0),
+    lambda d: d.replace(microsecond=0),
+    lambda d: d.replace(hour=0, minute=0, second=0, microsecond=0),
+]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.datetimes(min_value=dt.datetime(1000, 1, 1), max_value=dt.datetime(9999, 12, 31)),
+                min_size=1, max_size=10))
+def test_time_formats_round_trip(spark, stamps):
+    texts, expected = [], []
+    for d in stamps:
+        for fmt, exp in zip(FORMATS, EXPECT):
+            texts.append(fmt(d))
+            expected.append(exp(d))
+        texts.append(d.strftime("%Y-%m-%d") + " 24:00:00")
+        expected.append(None)
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_time_local(F.col("s"))).collect()]
+    assert got == expected
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.datetimes(min_value=dt.datetime(1900, 1, 2), max_value=dt.datetime(2100, 12, 30)),
+                          st.integers(-14 * 60, 14 * 60)), min_size=1, max_size=10))
+def test_time_instant_applies_random_offsets(spark, cases):
+    texts, expected = [], []
+    for d, minutes in cases:
+        sign = "+" if minutes >= 0 else "-"
+        offset = f"{sign}{abs(minutes) // 60:02d}:{abs(minutes) % 60:02d}"
+        texts.append(d.strftime("%Y-%m-%dT%H:%M:%S.%f") + offset)
+        expected.append((d - dt.timedelta(minutes=minutes)).strftime("%Y-%m-%d %H:%M:%S.%f"))
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    utc = F.date_format(F.from_utc_timestamp(parse_time_instant(F.col("s")), "UTC"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        got = [r[0] for r in df.select(utc).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == expected
