@@ -109,3 +109,50 @@ def test_create_table_records_keys_and_widths(spark, fresh_dir):
     cols = {r["column_name"]: r["byte_limit"] for r in tables.describe_columns(spark, spec.qualified).collect()}
     assert cols == {"id": None, "updated_at": None, "name": 4, "tier": None}
     assert tables.bucket_spec(spark, spec.qualified)[0] == 4
+
+
+def test_bad_csv_file_fails_and_keeps_rows(spark, fresh_dir):
+    from quayside.sources.files import read_declared
+
+    pairs = [("id", "int4"), ("updated_at", "timestamp"), ("name", "text")]
+    spec = spec_for(spark, fresh_dir, "a8", "append", pairs=pairs)
+    options = LoadOptions(fmt="csv", reader_options={"header": "true", "sep": "|"}, timeformat_auto=True,
+                          stat_update=False)
+    spec.options = options
+    good, short, bad_int = f"{fresh_dir}/good", f"{fresh_dir}/short", f"{fresh_dir}/badint"
+    for path, text in ((good, "id|updated_at|name\n1|2017-01-01|a\n"),
+                       (short, "id|updated_at|name\n2|2017-01-01\n"),
+                       (bad_int, "id|updated_at|name\nx|2017-01-01|b\n")):
+        import os
+
+        os.makedirs(path)
+        with open(f"{path}/part.csv", "w") as f:
+            f.write(text)
+    loader.load(spark, spec, read_declared(spark, good, spec.schema, options))
+    before = rows_of(spark, spec.qualified)
+    assert [r[0] for r in before] == [1]
+    for path in (short, bad_int):
+        with pytest.raises(Exception):
+            loader.load(spark, spec, read_declared(spark, path, spec.schema, options))
+        assert rows_of(spark, spec.qualified) == before
+
+
+def test_json_files_match_keys_by_name(spark, fresh_dir):
+    import os
+
+    from quayside.sources.files import read_declared
+
+    pairs = [("id", "int8"), ("updated_at", "timestamp"), ("name", "text"), ("score", "numeric(6,2)")]
+    spec = spec_for(spark, fresh_dir, "a9", "append", pairs=pairs)
+    options = LoadOptions(fmt="json", json_auto=True, timeformat_auto=True, stat_update=False)
+    spec.options = options
+    path = f"{fresh_dir}/json"
+    os.makedirs(path)
+    # Made-up export lines: shuffled keys, an extra key, a missing key, quoted numbers.
+    with open(f"{path}/part.json", "w") as f:
+        f.write('{"name": "a", "updated_at": "2017-01-02 03:04:05", "id": 1, "score": "1.5", "extra": 9}\n')
+        f.write('{"id": "2", "updated_at": "01/02/2017 03:04:05"}\n')
+    loader.load(spark, spec, read_declared(spark, path, spec.schema, options))
+    got = rows_of(spark, spec.qualified)
+    assert [(r[0], r[2], None if r[3] is None else float(r[3])) for r in got] == [(1, "a", 1.5), (2, None, None)]
+    assert got[0][1] == got[1][1] == dt.datetime(2017, 1, 2, 3, 4, 5)
