@@ -44,8 +44,8 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
-def text_statistics(documents: DataFrame, markers: list[str] | None = None) -> DataFrame:
-    """Counts and rates of each text: doc_id, the counts, and the columns of ``RATES``.
+def text_statistics(documents: DataFrame, markers: list[str] | None = None, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Counts and rates of each text: the ``carried`` columns, the counts, and the columns of ``RATES``.
 
     Counts are over words between ASCII white space: n_words, word_chars (code
     points in words), n_symbols (``#*$%&|<>``), n_dup_lines (lines with a word
@@ -57,7 +57,7 @@ def text_statistics(documents: DataFrame, markers: list[str] | None = None) -> D
     marked = F.regexp_count(F.lower(text), F.lit(rf"(?<![a-z])(?:{'|'.join(markers)})(?![a-z])")) if markers else F.lit(0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = documents.select(
-        "doc_id",
+        *carried,
         F.array_remove(F.split(text, SPACE), "").alias("words"),
         lines.alias("lines"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -207,21 +207,30 @@ def decision(rules: list[Rule]) -> Column:
     return F.lit(None).cast("int") if chain is None else chain
 
 
-def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def _learn(documents: DataFrame, labels: DataFrame) -> tuple[list[str], list[Rule]]:
+    """Marker words and rules from the labelled part of ``documents``."""
+    labelled = stored(labelled_documents(documents, labels), "labelled-texts")
+    markers = marker_words(labelled)
+    lessons = text_statistics(labelled, markers, ("doc_id", "bad")).select("doc_id", "bad", *RATES)
+    return markers, learn_rules(stored(lessons, "labelled-statistics"))
+
+
+def judge(documents: DataFrame, labels: DataFrame, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Judge every document: its statistics, base_failed, rule (the one that rejects it) and kept.
 
     ``labels`` (doc_id, quality, toxic) teaches the rules.  A text of fewer than
     20 words, a null one included, or with over 30 % of its words in repeated
     windows fails at once.  Each input row gives one row, repeated rows too.
     """
-    labelled = stored(labelled_documents(documents, labels), "labelled-texts")
-    markers = marker_words(labelled)
-    lessons = text_statistics(labelled, markers).join(
-        F.broadcast(labelled.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max("bad").alias("bad"))),
-        F.col("doc_id") == F.col("labelled_id"))
-    rules = learn_rules(stored(lessons.select("doc_id", "bad", *RATES), "labelled-statistics"))
+    markers, rules = _learn(documents.select("doc_id", "text"), labels)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (text_statistics(documents, markers)
+    return (text_statistics(documents, markers, carried)
             .withColumn("base_failed", failed)
             .withColumn("rule", decision(rules))
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that ``judge`` keeps, with all their columns."""
+    whole = documents.select("doc_id", "text", F.struct(*documents.columns).alias("document"))
+    return judge(whole, labels, ("document",)).where("kept").select("document.*")
