@@ -233,4 +233,6 @@ def judge(documents: DataFrame, labels: DataFrame, carried: tuple[str, ...] = ("
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns."""
     whole = documents.select("doc_id", "text", F.struct(*documents.columns).alias("document"))
-    return judge(whole, labels, ("document",)).where("kept").select("document.*")
+    # The generator keeps the filter above the statistics; pushed below them it would compute them anew for every use.
+    judged = judge(whole, labels, ("document",)).select("document", F.explode(F.array("kept")).alias("good"))
+    return judged.where("good").select("document.*")
