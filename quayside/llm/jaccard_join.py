@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from quayside.llm.components import connected_components, local_roots
 from quayside.llm.storage import stored
-from quayside.llm.textscan import TextSlice, mix, row_bounds, run_keys, slices, split_words
+from quayside.llm.textscan import TextSlice, distinct, mix, row_bounds, run_keys, slices, split_words
 
 #: Sizes within a class differ by less than this factor.
 CLASS_RATIO = 1.3
@@ -43,7 +43,7 @@ def shingle_sets(piece: TextSlice, words: int) -> Iterator[np.ndarray]:
     bounds = row_bounds(found.row, piece.rows).tolist()
     for a, b in zip(bounds, bounds[1:]):
         if b - a >= words:
-            yield np.unique(runs[a : b - words + 1])
+            yield distinct(runs[a : b - words + 1])
         elif b > a:
             yield run_keys(found.key[a:b], b - a) ^ np.uint64(b - a)
         else:
@@ -265,9 +265,9 @@ def similarity_components(documents: DataFrame, words: int = 5, percent: int = 8
     sets = stored(_describe(documents, words, percent), "shingle-sets")
     known = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(known.groupBy("digest", "check").agg(F.min("doc_id").alias("first_id")), "set-classes")
-    distinct = known.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = connected_components(_neighbours(distinct, percent))
-    linked = connected_components(_links(documents, distinct, groups, words, percent))
+    unequal = known.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = connected_components(_neighbours(unequal, percent))
+    linked = connected_components(_links(documents, unequal, groups, words, percent))
     member = (classes.join(linked, F.col("first_id") == F.col("node"), "left")
               .select(F.col("digest").alias("_digest"), F.col("check").alias("_check"), F.coalesce("component", "first_id").alias("component")))
     same = (F.col("digest") == F.col("_digest")) & (F.col("check") == F.col("_check")) & (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
@@ -282,5 +282,5 @@ def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     kept = (similarity_components(documents, words, percent).where("doc_id = component_id")
             .select(F.col("doc_id").alias("_doc_id")).distinct())
-    one = documents.join(kept, F.col("doc_id") == F.col("_doc_id"), "left_semi").dropDuplicates(["doc_id"])
+    one = documents.join(kept, documents["doc_id"] == kept["_doc_id"], "left_semi").dropDuplicates(["doc_id"])
     return one.union(documents.where("doc_id IS NULL"))

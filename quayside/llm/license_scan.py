@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quayside.llm.textscan import ALPHANUMERIC, TextSlice, Words, slices, split_words, text_key
+from quayside.llm.textscan import ALPHANUMERIC, Words, distinct, slices, split_words, text_key
 
 #: Phrases that name a licence by themselves.
 PHRASES = [("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit")]
@@ -92,7 +92,7 @@ def licence_word_counts(documents: DataFrame, index: Index) -> tuple[np.ndarray,
             for piece in slices(batch.column("text")):
                 words = split_words(piece, ALPHANUMERIC)
                 hits, term = _terms(words, index.vocabulary)
-                seen = np.unique(words.row[hits] * len(index.vocabulary) + term)
+                seen = distinct(words.row[hits] * len(index.vocabulary) + term)
                 total[:-1] += np.bincount(seen % len(index.vocabulary), minlength=len(index.vocabulary))
         total[-1] = rows
         yield pa.RecordBatch.from_pydict({"term": np.arange(len(total), dtype=np.int32), "n": total})
@@ -119,7 +119,7 @@ def _notices_in(words: Words, index: Index, rarity: np.ndarray, required: list[l
     if not len(hits):
         return
     size = len(index.vocabulary)
-    pairs = np.unique(words.row[hits] * size + np.argsort(np.argsort(rarity, kind="stable"))[term])
+    pairs = distinct(words.row[hits] * size + np.argsort(np.argsort(rarity, kind="stable"))[term])
     rank = np.arange(len(pairs)) - np.searchsorted(pairs, pairs // size * size)
     probing = pairs[rank < PROBES]
     wanted = words.row[hits] * size + np.argsort(np.argsort(rarity, kind="stable"))[term]

@@ -14,7 +14,7 @@ one request for each block, and no task or table holds the whole model.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ _STEPS = 5
 _HELD_OUT, _DELETED, _LEARNED = 0, 1, 2
 
 _BLOCK = "block bigint, doc_ids array<{}>, roles binary, bounds binary, tokens binary, words binary"
+_FACTS = ("distinct", "running", "kept_distinct", "kept_running")
 
 
 def _planes(counts: np.ndarray) -> bytes:
@@ -59,7 +60,7 @@ def encode(documents: DataFrame, role: Column) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array([0, piece.rows], pa.int32()), batch.column("doc_id")[rows]),
                     pa.array([batch.column("role").to_numpy()[rows].astype(np.uint8).tobytes()], pa.binary()),
                     pa.array([np.append(0, ends + np.arange(1, piece.rows + 1)).astype(np.int64).tobytes()], pa.binary()),
-                    pa.array([tokens.astype(np.int32).tobytes()], pa.binary()), pa.array([words.tobytes()], pa.binary())],
+                    pa.array([_planes(tokens)], pa.binary()), pa.array([words.tobytes()], pa.binary())],
                     names=["doc_ids", "roles", "bounds", "tokens", "words"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -74,7 +75,7 @@ class _Block:
     def __init__(self, row: dict) -> None:
         self.doc_ids = row["doc_ids"]
         self.bounds = np.frombuffer(row["bounds"], np.int64)
-        self.tokens = np.frombuffer(row["tokens"], np.int32).astype(np.int64)
+        self.tokens = _from_planes(row["tokens"])
         self.words = np.frombuffer(row["words"], np.uint64)
         self.roles = np.frombuffer(row["roles"], np.uint8)
         self.role = np.repeat(self.roles, np.diff(self.bounds))
@@ -98,7 +99,8 @@ def _requests(blocks: DataFrame, ranges: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
                 block = _Block(row)
                 for order, keys, of in ((1, block.words, block.tokens), (2, block.pairs, block.pair)):
                     learned = block.counts(of, len(keys), _DELETED, _LEARNED)
@@ -135,20 +137,38 @@ def _answers(requests: DataFrame, ranges: int) -> DataFrame:
                          "learned": pa.array(back[0], pa.binary()), "deleted": pa.array(back[1], pa.binary()),
                          **{name: pa.array([n * word, *blank], pa.int64()) for name, n in facts.items()}})
 
-    return stored(requests.groupBy("place").applyInArrow(
-        answer, "place bigint, block bigint, learned binary, deleted binary, distinct bigint, running bigint, "
-                "kept_distinct bigint, kept_running bigint"), "ngram-counts")
+    return requests.groupBy("place").applyInArrow(
+        answer, "place bigint, block bigint, learned binary, deleted binary, " + ", ".join(f"{f} bigint" for f in _FACTS))
+
+
+def count_blocks(blocks: DataFrame) -> DataFrame:
+    """``blocks`` with the corpus counts of their distinct words and pairs, and parts of the corpus totals."""
+    ranges = max(1, blocks.count())
+
+    def attach(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows = sorted(right.to_pylist(), key=lambda r: r["place"])
+        for order, name in ((1, "word"), (2, "pair")):
+            own = [r for r in rows if r["place"] // ranges == order]
+            for counts in ("learned", "deleted"):
+                joined = np.concatenate([_from_planes(r[counts]) for r in own])
+                left = left.append_column(f"{name}_{counts}", pa.array([_planes(joined)], pa.binary()))
+        for fact in _FACTS:
+            left = left.append_column(fact, pa.array([sum(r[fact] for r in rows)], pa.int64()))
+        return left
+
+    both = blocks.groupBy("block").cogroup(_answers(_requests(blocks, ranges), ranges).groupBy("block"))
+    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    schema = ", ".join([_BLOCK.format(kind), *(f"{n}_{c} binary" for n in ("word", "pair") for c in ("learned", "deleted")),
+                        *(f"{f} bigint" for f in _FACTS)])
+    return stored(both.applyInArrow(attach, schema), "counted-blocks")
 
 
 class _Counts:
     """Counts of every token of a block, its pair and the word before it."""
 
-    def __init__(self, block: _Block, answers: pa.Table, ranges: int, without_deleted: bool) -> None:
-        found = []
-        rows = sorted(answers.select(["place", "learned", "deleted"]).to_pylist(), key=lambda r: r["place"])
-        for order in (1, 2):
-            own = [r for r in rows if r["place"] // ranges == order]
-            found.append(np.concatenate([_from_planes(r["learned"]) - (_from_planes(r["deleted"]) if without_deleted else 0) for r in own]))
+    def __init__(self, block: _Block, row: dict, without_deleted: bool) -> None:
+        found = [_from_planes(row[f"{name}_learned"]) - (_from_planes(row[f"{name}_deleted"]) if without_deleted else 0)
+                 for name in ("word", "pair")]
         self.word = found[0][block.tokens]
         self.pair = found[1][block.pair]
         self.before = np.append(0, self.word[:-1])
@@ -160,6 +180,15 @@ class _Counts:
         return self.pair / np.maximum(self.before, 1), self.word / max(1, running)
 
 
+def _each(of: Callable[[dict], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply a function to one block at a time."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield of(batch.slice(i, 1).to_pylist()[0])
+    return apply
+
+
 def learn_mixture(events: list[tuple[int, int, int, int]], rounds: int = 60) -> np.ndarray:
     """Weights of the pair, word and uniform estimates for each level of context frequency.
 
@@ -198,15 +227,12 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """
     remainder = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10))
     role = F.when(remainder == 0, _HELD_OUT).when(remainder == 1, _DELETED).otherwise(_LEARNED)
-    blocks = encode(documents, role)
-    ranges = max(1, blocks.count())
-    answers = _answers(_requests(blocks, ranges), ranges)
-    facts = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("distinct", "running", "kept_distinct", "kept_running")]).first()
-    distinct, running, kept_distinct, kept_running = facts
+    blocks = count_blocks(encode(documents, role))
+    distinct, running, kept_distinct, kept_running = blocks.agg(*[F.coalesce(F.sum(f), F.lit(0)) for f in _FACTS]).first()
 
-    def observe(left: pa.Table, right: pa.Table) -> pa.Table:
-        block = _Block(left.to_pylist()[0])
-        counts = _Counts(block, right, ranges, without_deleted=True)
+    def observe(row: dict) -> pa.RecordBatch:
+        block = _Block(row)
+        counts = _Counts(block, row, without_deleted=True)
         used = block.role == _DELETED
         steps = []
         for estimate in counts.estimates(kept_running):
@@ -214,26 +240,25 @@ def score_documents(documents: DataFrame) -> DataFrame:
             steps.append(np.where(estimate[used] > 0, np.clip(np.ceil((ratio + 5) * _STEPS), 0, 250), -1).astype(np.int64))
         cell = (counts.level[used] * 256 + steps[0] + 1) * 256 + steps[1] + 1
         cell, n = np.unique(cell, return_counts=True)
-        return pa.table({"level": cell >> 16, "pair": (cell >> 8 & 255) - 1, "word": (cell & 255) - 1, "n": n})
+        return pa.RecordBatch.from_pydict({"level": cell >> 16, "pair": (cell >> 8 & 255) - 1, "word": (cell & 255) - 1, "n": n})
 
-    both = blocks.groupBy("block").cogroup(answers.select("block", "place", "learned", "deleted").groupBy("block"))
-    events = (both.applyInArrow(observe, "level bigint, pair bigint, word bigint, n bigint")
+    events = (blocks.mapInArrow(_each(observe), "level bigint, pair bigint, word bigint, n bigint")
               .groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).collect())
     weights = learn_mixture([tuple(e) for e in events])
 
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        block = _Block(left.to_pylist()[0])
-        counts = _Counts(block, right, ranges, without_deleted=False)
+    def score(row: dict) -> pa.RecordBatch:
+        block = _Block(row)
+        counts = _Counts(block, row, without_deleted=False)
         pair, word = counts.estimates(running)
         mixed = weights[counts.level]
         chance = mixed[:, 0] * pair + mixed[:, 1] * word + mixed[:, 2] / (distinct + 1)
         base = np.log10((counts.word + BASE_COUNT) / (running + BASE_COUNT * (distinct + 1)))
         total = lambda values: np.add.reduceat(values, block.bounds[:-1])
-        return pa.table({
-            "doc_id": left.column("doc_ids").combine_chunks().flatten(), "held_out": block.roles == _HELD_OUT,
+        return pa.RecordBatch.from_pydict({
+            "doc_id": pa.array(block.doc_ids), "held_out": block.roles == _HELD_OUT,
             "n_tokens": np.diff(block.bounds), "n_known": total((counts.word > 0).astype(np.int64)),
             "train_tokens": np.full(len(block.roles), running, np.int64), "base_score": total(base), "score": total(np.log10(chance))})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return both.applyInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+    return blocks.mapInArrow(_each(score), f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                                     "base_score double, score double")

@@ -13,13 +13,16 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quayside.llm.textscan import TextSlice, slices, split_words
+from quayside.llm.textscan import TextSlice, marked, slices, split_words
 
+#: So much text is tokenized at once.
+SLICE_BYTES = 4 << 20
 #: The tokenizer's memory of words is begun anew at this size.
 REMEMBERED_WORDS = 2_000_000
 END_OF_DOCUMENT = 0
@@ -34,7 +37,7 @@ def _word_edges(piece: TextSlice) -> np.ndarray:
     before, lead = data[:-1], np.append(np.uint8(0), data[:-2])
     letter = ((before > 0x20) & (before < 0x7F)) | ((before >= 0x80) & (lead >= 0xC3) & (lead < 0xE0))
     cuts = np.flatnonzero((data[1:] == 0x20) & letter) + 1
-    return np.unique(np.concatenate([piece.offsets[:-1], cuts, piece.offsets[-1:]]))
+    return marked([piece.offsets, cuts], len(data))
 
 
 class WordTokenizer:
@@ -55,7 +58,7 @@ class WordTokenizer:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.append(np.diff(self.first), [len(e) for e in encoded])
         starts = np.append(0, np.cumsum(sizes))[:-1]
-        ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32)])
+        ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
         keys = np.append(self.keys, keys)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ids = keys[order], ids[_ranges(starts[order], sizes[order])]
@@ -71,7 +74,8 @@ class WordTokenizer:
         distinct, example, place = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.keys) + len(distinct) > REMEMBERED_WORDS:
             self._forget()
-        new = distinct[~np.isin(distinct, self.keys, assume_unique=True)]
+        at = np.searchsorted(self.keys, distinct)
+        new = distinct[np.append(self.keys, np.uint64(0))[at] != distinct] if len(self.keys) else distinct
         if len(new):
             at = example[np.searchsorted(distinct, new)]
             data = piece.data.tobytes()
@@ -82,6 +86,16 @@ class WordTokenizer:
         return self.ids[_ranges(self.first[word], sizes)], ends[np.searchsorted(edges, piece.offsets)]
 
 
+_tokenizers: dict[str, WordTokenizer] = {}
+
+
+def tokenizer(path: str) -> WordTokenizer:
+    """The process's own tokenizer for a file; it keeps its memory of words from task to task."""
+    if path not in _tokenizers:
+        _tokenizers[path] = WordTokenizer(path)
+    return _tokenizers[path]
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """starts[0], starts[0] + 1, ... for each range in turn."""
     shift = np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes)
@@ -107,10 +121,10 @@ def pack(documents: DataFrame, tokenizer_path: str, longest: int = 1024, with_id
         raise ValueError("the longest sequence must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        words = tokenizer(tokenizer_path)
         for batch in batches:
-            for piece in slices(batch.column("text")):
-                ids, first = tokenizer.encode(piece)
+            for piece in slices(batch.column("text"), SLICE_BYTES):
+                ids, first = words.encode(piece)
                 rows, starts, lengths, checks, totals, tokens = [], [], [], [], [], []
                 for row in range(piece.rows):
                     own = np.append(ids[first[row] : first[row + 1]], np.uint32(END_OF_DOCUMENT)).astype("<u4")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from quayside.llm.textscan import NOT_SPACE, TextSlice, slices, split_words
+from quayside.llm.textscan import NOT_SPACE, TextSlice, marked, slices, split_words
 
 #: A passage has to be longer than this many words.
 PASSAGE_WORDS = 50
@@ -45,7 +45,7 @@ def chunk_edges(piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     word = np.flatnonzero(NOT_SPACE[data[1:]] & ~NOT_SPACE[data[:-1]]) + 1
     small = gear_hash(data)[word - 1] < (1 << 16) // CHUNK_WORDS
     own = word - offsets[np.searchsorted(offsets, word, side="right") - 1]
-    return np.unique(np.concatenate([offsets, word[small & (own >= GEAR_MEMORY)]])), word
+    return marked([offsets, word[small & (own >= GEAR_MEMORY)]], len(data)), word
 
 
 def _chunks(piece: TextSlice) -> tuple[np.ndarray, ...]:
@@ -115,7 +115,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     known = (_repeated_chunks(documents).where("first_doc_id < doc_id").groupBy(F.col("doc_id").alias("_doc_id"))
              .agg(F.collect_set(F.struct("start", "digest")).alias("_repeats")))
-    joined = documents.join(known, F.col("doc_id") == F.col("_doc_id"), "left").drop("_doc_id")
+    joined = documents.join(known, documents["doc_id"] == known["_doc_id"], "left").drop(known["_doc_id"])
     names = documents.columns
     where = names.index("text")
 

@@ -133,6 +133,20 @@ def run_keys(keys: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; on large arrays far faster than a hashed ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+
+
+def marked(positions: list[np.ndarray], end: int) -> np.ndarray:
+    """The distinct positions, all within 0 to ``end``, in order."""
+    mark = np.zeros(end + 1, dtype=bool)
+    for at in positions:
+        mark[at] = True
+    return np.flatnonzero(mark)
+
+
 def row_bounds(rows: np.ndarray, count: int) -> np.ndarray:
     """Where each row's entries begin in a sorted row column, with the end last."""
     return np.searchsorted(rows, np.arange(count + 1))
