@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from quayside.llm.textscan import _FOLD, ALPHANUMERIC, TextSlice, slices
 
@@ -175,6 +176,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     kinds = [documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType]
     schema = f"doc_id {kinds[0].simpleString()}, item_id {kinds[1].simpleString()}, start bigint, end bigint, edits int"
 
+    item_type = to_arrow_type(kinds[1])
+
     def search(index):
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -182,7 +185,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                          for piece in slices(batch.column("text")) for leak in _leaks(piece, index.value)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").take(pa.array([x.row for x in leaks], pa.int64())),
-                    "item_id": pa.array([index.value.ids[x.item] for x in leaks]), "start": pa.array([x.start for x in leaks], pa.int64()),
+                    "item_id": pa.array([index.value.ids[x.item] for x in leaks], item_type), "start": pa.array([x.start for x in leaks], pa.int64()),
                     "end": pa.array([x.end for x in leaks], pa.int64()), "edits": pa.array([x.edits for x in leaks], pa.int32())})
         return documents.select("doc_id", "text").mapInArrow(find, schema)
 

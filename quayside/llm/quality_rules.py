@@ -88,7 +88,9 @@ def text_statistics(documents: DataFrame, markers: list[str] | None = None, carr
     steps = F.transform("starts", lambda at, i: F.least(
         F.lit(WINDOW), F.coalesce(F.get("starts", i + 1) - at, F.lit(WINDOW))))
     covered = F.when(F.size("starts") > 0, F.aggregate(steps, F.lit(0), lambda a, b: a + b)).otherwise(0)
-    counted = starts.select("*", covered.cast("long").alias("n_repeat_words")).drop("starts")
+    counts = [c for c in starts.columns if c.startswith("n_")] + ["word_chars", covered.cast("long").alias("n_repeat_words")]
+    # The generator keeps filters on these counts above them; pushed below, they would compute each array anew for every use.
+    counted = starts.select(*carried, F.inline(F.array(F.struct(*counts))))
     rate = lambda n, of: F.when(F.col(of) > 0, F.col(n) / F.col(of)).otherwise(0.0)
     return counted.select(
         "*",
@@ -138,7 +140,7 @@ def learn_rules(statistics: DataFrame, columns: list[str] = RATES, most_rules: i
     """
     quantiles = statistics.agg(*[F.percentile_approx(c, QUANTILES, 10_000).alias(c) for c in columns]).first()
     bounds = {c: sorted(set(quantiles[c] or [])) for c in columns}
-    level = lambda c: sum([F.when(F.col(c) > b, 1).otherwise(0) for b in bounds[c]], F.lit(0)).cast("int")
+    level = lambda c: F.expr(f"size(filter(cast(array({', '.join(f'{b!r}D' for b in bounds[c])}) as array<double>), bound -> {c} > bound))")
     rows = (statistics.select(F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("part"), "bad", *[level(c).alias(c) for c in columns])
             .groupBy("part", "bad", *columns).count().collect())
     table = [(r["part"] == 0, r["bad"], r["count"], [r[c] for c in columns]) for r in rows]
@@ -233,6 +235,4 @@ def judge(documents: DataFrame, labels: DataFrame, carried: tuple[str, ...] = ("
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns."""
     whole = documents.select("doc_id", "text", F.struct(*documents.columns).alias("document"))
-    # The generator keeps the filter above the statistics; pushed below them it would compute them anew for every use.
-    judged = judge(whole, labels, ("document",)).select("document", F.explode(F.array("kept")).alias("good"))
-    return judged.where("good").select("document.*")
+    return judge(whole, labels, ("document",)).where("kept").select("document.*")
