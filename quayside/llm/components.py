@@ -15,7 +15,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     label's own label, so labels travel twice as far every round.  Labels are
     written to the shared work folder between rounds.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    ways = F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.select(F.inline(ways)).distinct(), "links")
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("component")), "labels")
     while True:
         seen = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("at")).agg(F.min("component").alias("near"))

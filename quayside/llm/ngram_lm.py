@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from quayside.llm.storage import stored
 from quayside.llm.textscan import mix, row_bounds, slices, split_words, text_key
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 #: Added to every word's count by the unigram baseline.
 BASE_COUNT = 0.1
 
@@ -38,13 +38,35 @@ _BLOCK = "block bigint, doc_ids array<{}>, roles binary, bounds binary, tokens b
 _FACTS = ("distinct", "running", "kept_distinct", "kept_running")
 
 
+_codec = pa.Codec("zstd", compression_level=1)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, the lowest of each first, compressed: small ones leave long runs of zeros."""
+    data = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + _codec.compress(data, asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    plain = _codec.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(plain, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _planes(counts: np.ndarray) -> bytes:
-    """32-bit counts by byte: small ones leave three quarters of zeros, which compress well."""
-    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return _pack(counts.astype(np.uint32))
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return _unpack(data, np.uint32).astype(np.int64)
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    """Ascending keys by their steps, which are shorter."""
+    return _pack(np.diff(keys, prepend=keys.dtype.type(0)))
+
+
+def _unpack_sorted(data: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(_unpack(data, kind), dtype=kind)
 
 
 def encode(documents: DataFrame, role: Column) -> DataFrame:
@@ -60,7 +82,7 @@ def encode(documents: DataFrame, role: Column) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array([0, piece.rows], pa.int32()), batch.column("doc_id")[rows]),
                     pa.array([batch.column("role").to_numpy()[rows].astype(np.uint8).tobytes()], pa.binary()),
                     pa.array([np.append(0, ends + np.arange(1, piece.rows + 1)).astype(np.int64).tobytes()], pa.binary()),
-                    pa.array([_planes(tokens)], pa.binary()), pa.array([words.tobytes()], pa.binary())],
+                    pa.array([_planes(tokens)], pa.binary()), pa.array([_pack_sorted(words)], pa.binary())],
                     names=["doc_ids", "roles", "bounds", "tokens", "words"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -76,7 +98,7 @@ class _Block:
         self.doc_ids = row["doc_ids"]
         self.bounds = np.frombuffer(row["bounds"], np.int64)
         self.tokens = _from_planes(row["tokens"])
-        self.words = np.frombuffer(row["words"], np.uint64)
+        self.words = _unpack_sorted(row["words"], np.uint64)
         self.roles = np.frombuffer(row["roles"], np.uint8)
         self.role = np.repeat(self.roles, np.diff(self.bounds))
         key = self.words[self.tokens]
@@ -111,7 +133,7 @@ def _requests(blocks: DataFrame, ranges: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "place": pa.array([order * ranges + i for i, _ in cells], pa.int64()),
                         "block": pa.array([row["block"]] * len(cells), pa.int64()),
-                        "keys": pa.array([short[c].tobytes() for _, c in cells], pa.binary()),
+                        "keys": pa.array([_pack_sorted(short[c]) for _, c in cells], pa.binary()),
                         "learned": pa.array([_planes(learned[c]) for _, c in cells], pa.binary()),
                         "deleted": pa.array([_planes(deleted[c]) for _, c in cells], pa.binary())})
 
@@ -122,7 +144,7 @@ def _answers(requests: DataFrame, ranges: int) -> DataFrame:
     """Sums over all blocks for every request; for each range of words also its distinct and running words."""
     def answer(table: pa.Table) -> pa.Table:
         place = table.column("place")[0].as_py()
-        parts = [np.frombuffer(k, np.uint64 if place < 2 * ranges else np.uint32) for k in table.column("keys").to_pylist()]
+        parts = [_unpack_sorted(k, np.uint64 if place < 2 * ranges else np.uint32) for k in table.column("keys").to_pylist()]
         keys, at = np.unique(np.concatenate(parts), return_inverse=True)
         sums = [np.bincount(at, np.concatenate([_from_planes(c) for c in table.column(name).to_pylist()]), len(keys)).astype(np.int64)
                 for name in ("learned", "deleted")]
