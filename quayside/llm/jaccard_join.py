@@ -163,7 +163,8 @@ def _sliced(rows: DataFrame, key: str, slices_of: str, node: str) -> DataFrame:
 
 def _neighbours(sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets that share a block and may be similar by size and sketch."""
-    listed = sets.select(F.col("doc_id").alias("node"), F.explode("blocks").alias("block"))
+    # Dealt by block once, for counting the lists and for joining their members alike.
+    listed = sets.select(F.col("doc_id").alias("node"), F.explode("blocks").alias("block")).repartition("block")
     lists = (listed.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .select(F.col("block").alias("_block"), F.ceil(F.col("n") / LIST_SLICE).alias("parts")))
     members = listed.join(lists, F.col("block") == F.col("_block")).select("node", "block", "parts")

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, functions as F
 from quayside.llm.textscan import TextSlice, marked, slices, split_words
 
 #: So much text is tokenized at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: So many words go to the tokenizer in one call; what it returns takes far more memory than the ids.
+AT_ONCE = 8192
 #: The tokenizer's memory of words is begun anew at this size.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 1_500_000
 END_OF_DOCUMENT = 0
 
 
@@ -55,10 +57,13 @@ class WordTokenizer:
         self.ids = np.empty(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.append(np.diff(self.first), [len(e) for e in encoded])
+        sizes, ids = [np.diff(self.first)], [self.ids]
+        for at in range(0, len(words), AT_ONCE):
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words[at : at + AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.array([len(e) for e in encoded]))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+        sizes, ids = np.concatenate(sizes), np.concatenate(ids)
         starts = np.append(0, np.cumsum(sizes))[:-1]
-        ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32)])
         keys = np.append(self.keys, keys)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ids = keys[order], ids[_ranges(starts[order], sizes[order])]
