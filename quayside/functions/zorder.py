@@ -11,10 +11,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BITS = 8
 
 
+def as_number(column: Column, kind: T.DataType) -> Column:
+    """A number that orders like the column: days, seconds, or the first six bytes of a text."""
+    if isinstance(kind, T.DateType):
+        return F.unix_date(column).cast("double")
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(column.cast("timestamp")).cast("double")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        start = F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0")
+        return F.conv(start, 16, 10).cast("double")
+    return column.cast("double")
+
+
+def quantile_bin(number: Column, bounds: list[float]) -> Column:
+    """How many of the ascending bounds lie below a number; 0 for NULL.  An outlier takes one bin and no more."""
+    edges = F.lit([float(b) for b in bounds]).cast("array<double>")
+    return F.when(number.isNull(), 0).otherwise(F.size(F.filter(edges, lambda edge: number > edge)))
+
+
 def bin_value(column_sql: str, lo, hi) -> Column:
     """Equal-width bin of a column in ``[lo, hi]``, exact in decimal arithmetic.
 

@@ -11,7 +11,7 @@ Layout changes where rows are stored, never their values.
   so every file is sorted and file ranges do not overlap.  Within buckets
   the writer sorts each bucket file.
 * Interleaved sort key: the same on the Z-order value of the key columns
-  (``quayside.functions.zorder``), binned between each column's min and max.
+  (``quayside.functions.zorder``), with each column binned at its quantiles.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.zorder import bin_value, interleave
+from quayside.functions.zorder import BITS, as_number, bin_value, interleave, quantile_bin
 from quayside.sources.schema_files import quote_name
 
 Z = "_zorder_value"
@@ -62,14 +62,25 @@ def zorder_column(df: DataFrame, columns: list[str], bounds: dict[str, tuple] |
     return interleave(bins)
 
 
+def clustering_column(df: DataFrame, columns: list[str]) -> Column:
+    """Z-order value over quantile bins of columns of any ordered type (one aggregation finds the quantiles)."""
+    kinds = {f.name.lower(): f.dataType for f in df.schema.fields}
+    numbers = [as_number(F.col(quote_name(c)), kinds[c.lower()]) for c in columns]
+    shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
+    found = df.agg(*[F.percentile_approx(n, shares, 4096).alias(f"q{i}") for i, n in enumerate(numbers)]).first()
+    return interleave([quantile_bin(n, sorted(set(q or []))) for n, q in zip(numbers, found)])
+
+
 def order_for_storage(df: DataFrame, sortkey: list[str], sort_type: str,
                       partitions: int | None = None) -> DataFrame:
     """Rows arranged so that each written file is sorted and file ranges are disjoint."""
     if not sortkey:
         return df
     if sort_type == "interleaved" and len(sortkey) > 1:
-        z = df.withColumn(Z, zorder_column(df, sortkey))
-        ranged = z.repartitionByRange(partitions, Z) if partitions else z.repartitionByRange(Z)
+        z = df.withColumn(Z, clustering_column(df, sortkey))
+        # The hash of the row lets many rows of one value be dealt to several tasks.
+        by = [F.col(Z), F.xxhash64(*[F.col(quote_name(c)) for c in df.columns])]
+        ranged = z.repartitionByRange(partitions, *by) if partitions else z.repartitionByRange(*by)
         return ranged.sortWithinPartitions(Z).drop(Z)
     cols = [F.col(quote_name(k)) for k in sortkey]
     ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
@@ -81,7 +92,7 @@ def sort_within(df: DataFrame, sortkey: list[str], sort_type: str) -> DataFrame:
     if not sortkey:
         return df
     if sort_type == "interleaved" and len(sortkey) > 1:
-        return df.withColumn(Z, zorder_column(df, sortkey)).sortWithinPartitions(Z).drop(Z)
+        return df.withColumn(Z, clustering_column(df, sortkey)).sortWithinPartitions(Z).drop(Z)
     return df.sortWithinPartitions(*[F.col(quote_name(k)) for k in sortkey])
 
 

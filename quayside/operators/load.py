@@ -127,7 +127,7 @@ def replace_rows(spark: SparkSession, name: str, batch: DataFrame) -> None:
 def rebuild_table(spark: SparkSession, spec: LoadSpec, batch: DataFrame) -> None:
     """Replace the table, its columns, keys and layout with the spec's and the batch's rows.
 
-    The new table is completely written before the old entry is dropped.
+    The new table is completely written before it takes the old one's place.
     """
     name = spec.qualified
     tmp_table = "_rebuild_" + run_token()
@@ -143,9 +143,7 @@ def rebuild_table(spark: SparkSession, spec: LoadSpec, batch: DataFrame) -> None
         df = order_for_storage(df, spec.sortkey, spec.sort_type)
     tables.write_version(df, path, bucketing, spark, spec.namespace)
     tables.create_table(spark, spec, name=tmp, location=path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {tmp} RENAME TO {name}")
-    spark.catalog.refreshTable(name)
+    tables.publish_table(spark, tmp, name)
 
 
 def upsert_rows(spark: SparkSession, name: str, batch: DataFrame, keys: list[str], version: str,

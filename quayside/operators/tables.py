@@ -167,13 +167,21 @@ def evolve_schema(spark: SparkSession, name: str, schema: DeclaredSchema) -> lis
 
     Names compare without regard to case.  Nothing is dropped, renamed or
     retyped, and no rows are rewritten: old rows read NULL in new columns.
-    Returns the added names.
+    The new columns' defaults, widths and NOT NULL marks are recorded with the
+    table, so later loads that lack a column store its default.  Returns the
+    added names.
     """
     existing = {f.name.lower() for f in spark.table(name).schema.fields}
     new = [c for c in schema.columns if c.name.lower() not in existing]
     if new:
         cols = ", ".join(f"{quote_name(c.name)} {c.engine_type}" for c in new)
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+        have = describe(spark, name)
+        widths = have.prop_json("byte_limits", "{}") | {c.name: c.byte_limit for c in new if c.byte_limit}
+        defaults = have.defaults | {c.name: c.default_value for c in new if c.default_value is not None}
+        required = have.prop_json("not_null", "[]") + [c.name for c in new if not c.nullable]
+        set_properties(spark, name, {PROP_PREFIX + "byte_limits": json.dumps(widths), PROP_PREFIX + "defaults": json.dumps(defaults),
+                                     PROP_PREFIX + "not_null": json.dumps(required)})
     return [c.name for c in new]
 
 
@@ -192,6 +200,27 @@ def publish_location(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def publish_table(spark: SparkSession, new: str, name: str) -> None:
+    """Put the table ``new`` in the place of ``name``; if that fails, ``name`` is as it was.
+
+    The old entry steps aside under another name and is dropped only after the
+    new one has taken its place.
+    """
+    aside = f"{name.rpartition('.')[0]}.{quote_name('_replaced_' + run_token())}"
+    had = table_exists(spark, name)
+    if had:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    except Exception:
+        if had:
+            spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
+        raise
+    if had:
+        spark.sql(f"DROP TABLE {aside}")
+    spark.catalog.refreshTable(name)
+
+
 def write_version(df: DataFrame, path: str, bucketing: tuple[int, list[str], list[str]] | None,
                   spark: SparkSession, namespace: str) -> None:
     """Write a complete table version to ``path`` with the given bucket layout."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import load as loader
@@ -89,3 +90,53 @@ def test_stream_applies_files_in_arrival_order_within_a_batch(spark, fresh_dir):
     assert n == 1
     got = sorted((r["id"], r["v"]) for r in loader.read_table(spark, spec.qualified).collect())
     assert got == [(1, "second"), (2, "x")]
+
+
+def _stream_setup(spark, fresh_dir, table):
+    schema = spark.createDataFrame([], "id bigint, v string").schema
+    spec = LoadSpec("t_stream", table, DeclaredSchema.from_struct(schema), "append",
+                    options=LoadOptions(stat_update=False), warehouse_dir=f"{fresh_dir}/wh3")
+
+    def deliver(folder, rows, mtime=None):
+        import os
+
+        path = f"{fresh_dir}/{folder}/{len(os.listdir(f'{fresh_dir}/{folder}')) if os.path.isdir(f'{fresh_dir}/{folder}') else 0}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        for f in os.listdir(path) if mtime else []:
+            os.utime(f"{path}/{f}", (mtime, mtime))
+
+    def run(folder):
+        return load_new_files(spark, spec, f"{fresh_dir}/{folder}", f"{fresh_dir}/checkpoint-{folder}", fmt="parquet",
+                              schema=schema, reader_options={"recursiveFileLookup": "true"})
+
+    return spec, deliver, run, lambda: sorted(r["v"] for r in loader.read_table(spark, spec.qualified).collect())
+
+
+def test_two_streams_and_old_files_lose_nothing(spark, fresh_dir):
+    spec, deliver, run, values = _stream_setup(spark, fresh_dir, "two_sources")
+    deliver("one", [(1, "a")])
+    run("one")
+    deliver("two", [(2, "b")])
+    run("two")
+    deliver("one", [(3, "c")], mtime=1_000_000)
+    run("one")
+    assert values() == ["a", "b", "c"]
+
+
+def test_stop_between_publishing_and_recording_repeats_nothing(spark, fresh_dir, monkeypatch):
+    from quayside.streaming import incremental
+
+    spec, deliver, run, values = _stream_setup(spark, fresh_dir, "stopped")
+    deliver("one", [(1, "a")])
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "mark_applied", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run("one")
+    run("one")
+    deliver("one", [(2, "b")])
+    run("one")
+    assert values() == ["a", "b"]

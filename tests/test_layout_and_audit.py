@@ -54,3 +54,20 @@ def test_profile_and_widths(spark):
     assert (prof["n"]["row_count"], prof["n"]["min_value"], prof["n"]["max_value"]) == (3, "2", "5")
     widths = audit.width_report(df, [("s", 0)]).collect()[0]
     assert (widths["n_over"], widths["max_bytes"]) == (2, 1)
+
+
+def test_interleaved_layout_with_times_texts_and_an_outlier(spark, fresh_dir):
+    from pyspark.sql import functions as F
+
+    from quayside.operators.layout import file_ranges, order_for_storage
+
+    rows = spark.range(4000).select(
+        F.when(F.col("id") == 0, 10**12).otherwise(F.col("id")).alias("n"),
+        F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, cast(hash(id) % 1000 as int))").alias("at"),
+        F.sha1(F.col("id").cast("string")).alias("name"))
+    for number, keys in enumerate((["n", "at"], ["at", "name"])):
+        path = f"{fresh_dir}/interleaved{number}"
+        order_for_storage(rows, keys, "interleaved", 16).write.parquet(path)
+        assert spark.read.parquet(path).count() == 4000 and file_ranges(spark, path, keys[:1]).count() >= 8
+    narrow = [r["max_n"] - r["min_n"] for r in file_ranges(spark, f"{fresh_dir}/interleaved0", ["n"]).collect()]
+    assert sorted(narrow)[len(narrow) // 2] < 2500

@@ -156,3 +156,20 @@ def test_json_files_match_keys_by_name(spark, fresh_dir):
     got = rows_of(spark, spec.qualified)
     assert [(r[0], r[2], None if r[3] is None else float(r[3])) for r in got] == [(1, "a", 1.5), (2, None, None)]
     assert got[0][1] == got[1][1] == dt.datetime(2017, 1, 2, 3, 4, 5)
+
+
+def test_added_column_keeps_its_default_in_later_loads(spark, fresh_dir):
+    spec = spec_for(spark, fresh_dir, "defaults", "append", PAIRS[:3])
+    loader.load(spark, spec, text_batch(spark, [("1", "2017-01-01", "old", None)]).drop("tier"))
+    wider = spec_for(spark, fresh_dir, "defaults", "append", PAIRS[:3] + [("level", "int4 DEFAULT 7")])
+    loader.load(spark, wider, text_batch(spark, [("2", "2017-01-01", "new", None)]).drop("tier"))
+    loader.load(spark, spec, text_batch(spark, [("3", "2017-01-01", "late", None)]).drop("tier"))
+    assert [(r[0], r[3]) for r in rows_of(spark, spec.qualified)] == [(1, None), (2, 7), (3, 7)]
+
+
+def test_failed_rebuild_publish_keeps_the_old_table(spark, fresh_dir):
+    spec = spec_for(spark, fresh_dir, "kept", "append")
+    loader.load(spark, spec, text_batch(spark, [("1", "2017-01-01", "old", "1")]))
+    with pytest.raises(Exception):
+        tables.publish_table(spark, "t_load.no_such_table", spec.qualified)
+    assert [r[2] for r in rows_of(spark, spec.qualified)] == ["old"]
