@@ -22,7 +22,7 @@ from quayside.jobs.zone import JSON_SUFFIXES, Zone
 from quayside.operators.ingest import strict_rows
 from quayside.operators.load import load
 from quayside.plans.catalog import spec_from_row, validate_specs
-from quayside.plans.spec import LoadSpec
+from quayside.plans.spec import LoadSpec, SpecError
 from quayside.sources import landing
 
 TEMPLATE = re.compile(r"\{\{\s*ds\s*\}\}")
@@ -48,9 +48,8 @@ def source_rows(z: Zone, spec: LoadSpec, bucket: str, prefix: str) -> DataFrame:
     if fmt == "csv":
         objects = landing.objects_with_prefix(z.files, prefix, bucket)
         lines = landing.lines_of(objects, z.lines, prefix)
-        header = 1 if spec.options.reader_options.get("header") == "true" else 0
         parsed = landing.parse_delimited_lines(lines, spec.schema, sep=spec.options.reader_options.get("sep", "|"),
-                                               header_lines=header, truncate=spec.options.truncate_columns)
+                                               header_lines=spec.options.header_lines, truncate=spec.options.truncate_columns)
         return landing.fail_on_malformed(parsed).select(*spec.schema.names)
     objects = landing.objects_with_prefix(z.files, prefix, bucket, JSON_SUFFIXES)
     lines = landing.lines_of(objects, z.lines, prefix)
@@ -68,7 +67,11 @@ def run_load_specs(spark: SparkSession, zone_dir: str, warehouse_dir: str) -> Da
         if error is not None:
             results.append((sid, row["table_name"], row["load_type"], None, "invalid", error, None))
             continue
-        spec = spec_from_row(spark, row, z.schemas, warehouse_dir)
+        try:
+            spec = spec_from_row(spark, row, z.schemas, warehouse_dir)
+        except SpecError as exc:
+            results.append((sid, row["table_name"], row["load_type"], None, "invalid", str(exc), None))
+            continue
         dates = run_dates(z, row["s3_bucket"], row["s3_key"])
         if not dates:
             results.append((sid, spec.table, spec.load_type, None, "no_data", None, 0))
@@ -83,6 +86,5 @@ def run_load_specs(spark: SparkSession, zone_dir: str, warehouse_dir: str) -> Da
                 load(spark, spec, batch, typed=spec.options.fmt != "parquet")
                 results.append((sid, spec.table, spec.load_type, ds, "loaded", None, n))
             except Exception as exc:
-                message = str(exc).splitlines()[0][:300]
-                results.append((sid, spec.table, spec.load_type, ds, "failed", message, None))
+                results.append((sid, spec.table, spec.load_type, ds, "failed", str(exc), None))
     return spark.createDataFrame(results, RESULT_SCHEMA)

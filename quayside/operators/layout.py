@@ -16,6 +16,9 @@ Layout changes where rows are stored, never their values.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,16 +86,24 @@ def order_for_storage(df: DataFrame, sortkey: list[str], sort_type: str,
         ranged = z.repartitionByRange(partitions, *by) if partitions else z.repartitionByRange(*by)
         return ranged.sortWithinPartitions(Z).drop(Z)
     cols = [F.col(quote_name(k)) for k in sortkey]
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    # Rows without a key value have no range to keep apart, so their hash deals them to several tasks.
+    keyless = reduce(or_, [c.isNull() for c in cols])
+    by = [*cols, F.when(keyless, F.xxhash64(*[F.col(quote_name(c)) for c in df.columns]))]
+    ranged = df.repartitionByRange(partitions, *by) if partitions else df.repartitionByRange(*by)
     return ranged.sortWithinPartitions(*cols)
 
 
-def sort_within(df: DataFrame, sortkey: list[str], sort_type: str) -> DataFrame:
-    """Sort each partition only (no shuffle): used for rows added to a sorted table."""
+def sort_within(df: DataFrame, sortkey: list[str], sort_type: str, spread_of: DataFrame | None = None) -> DataFrame:
+    """Sort each partition only, without a shuffle, so that each written file is sorted.
+
+    An interleaved key takes its quantiles from ``spread_of`` where given: stored
+    rows of the same table, cheaper to read than ``df`` is to compute.
+    """
     if not sortkey:
         return df
     if sort_type == "interleaved" and len(sortkey) > 1:
-        return df.withColumn(Z, clustering_column(df, sortkey)).sortWithinPartitions(Z).drop(Z)
+        z = clustering_column(df if spread_of is None else spread_of, sortkey)
+        return df.withColumn(Z, z).sortWithinPartitions(Z).drop(Z)
     return df.sortWithinPartitions(*[F.col(quote_name(k)) for k in sortkey])
 
 

@@ -36,10 +36,10 @@ from quayside.operators.conform import batch_to_declared, fill_target
 from quayside.operators.layout import order_for_storage, sort_within, spread_for_buckets
 from quayside.operators.merge import (
     UpsertFrames,
+    compose_batches,
     fits_broadcast,
     key_bound_metrics,
     plan_upsert,
-    plan_upsert_sequence,
 )
 from quayside.plans.spec import LoadSpec
 from quayside.session import delete_own_path, run_token, work_dir
@@ -93,7 +93,7 @@ def write_table_version(spark: SparkSession, name: str, df: DataFrame, *, full_l
 
     With ``full_layout`` rows are arranged by the layout (spread by bucket, or
     range-partitioned on the sort key); otherwise the rows keep their current
-    partitioning and order, which for an upsert means no extra shuffle.
+    partitioning and order, so an upsert sorts each file without another shuffle.
     """
     info = info or tables.describe(spark, name)
     namespace = name.split(".")[0].strip("`")
@@ -163,9 +163,9 @@ def upsert_rows(spark: SparkSession, name: str, batch: DataFrame, keys: list[str
         target = spark.table(name)
         frames = upsert_frames(spark, target, staged, keys, version, broadcast_keys=broadcast_keys)
         entering = fill_target(frames.entering, target.schema, info.defaults)
-        if bucketing is None:
-            entering = sort_within(entering, info.sortkey, info.sort_type)
         result = UpsertFrames(frames.survivors, frames.superseded, entering, frames.rejected).result(target.columns)
+        if bucketing is None:
+            result = sort_within(result, info.sortkey, info.sort_type, spread_of=target)
         path = write_table_version(spark, name, result, full_layout=False, info=info)
         tables.publish_location(spark, name, path)
 
@@ -233,16 +233,8 @@ def upsert_sequence(spark: SparkSession, spec: LoadSpec, batches: DataFrame, ord
     rows = batch_to_declared(batches, spec.schema, truncate=spec.options.truncate_columns,
                              timeformat_auto=spec.options.timeformat_auto, keep=(order,))
     keys, version = spec.primary_key, spec.incremental_key
-    observation = Observation(f"stage_bounds_{run_token()}")
-    with stage_batch(spark, rows, spec.namespace, None, observation,
-                     key_bound_metrics(rows.schema, keys, version)) as staged:
-        fits = fits_broadcast(spark, observation.get, staged.schema, keys, version)
-        target = spark.table(name)
-        info = tables.describe(spark, name)
-        result = plan_upsert_sequence(target, staged, keys, version, order, broadcast_keys=fits)
-        shaped = fill_target(result, target.schema, info.defaults)
-        path = write_table_version(spark, name, shaped, full_layout=False, info=info)
-        tables.publish_location(spark, name, path)
+    with stage_batch(spark, rows, spec.namespace) as staged:
+        upsert_rows(spark, name, compose_batches(staged, keys, version, order), keys, version)
 
 
 def run_by_date(spark: SparkSession, spec: LoadSpec, rows: DataFrame, date_column: str,

@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,44 +160,33 @@ def plan_upsert(target: DataFrame, batch: DataFrame, keys: list[str], version: s
     return UpsertFrames(survivors, superseded, entering, rejected)
 
 
-SRC = "_source_order"
+def compose_batches(batches: DataFrame, keys: list[str], version: str, order: str) -> DataFrame:
+    """One batch whose upsert equals upserting each of ``batches`` in ``order`` sequence.
 
+    ``batches`` holds the rows of all batches, told apart by the ``order``
+    column, which the result lacks.  Let ``M_i`` be a key's largest version in
+    batch ``i``.  The rows that outlast the sequence come from the last batch
+    whose ``M_i`` is the largest of all, and only those newer than every
+    ``M_j`` of a later batch (a later, rejected batch still removes older
+    rows).  Rows with a NULL key part or version always remain.
 
-def plan_upsert_sequence(target: DataFrame, batches: DataFrame, keys: list[str], version: str,
-                         order: str, *, broadcast_keys: bool) -> DataFrame:
-    """The table after upserting each batch in ``order`` sequence, computed in one pass.
-
-    ``batches`` holds all batches, told apart and ordered by the ``order``
-    column (the target comes first).  Sequential upserts compose: per key let
-    ``M_i`` be the largest non-NULL version of source ``i``; the rows that
-    remain come from ``w``, the last source whose ``M_i`` is the overall
-    largest, keeping only versions greater than ``L``, the largest ``M_j`` of
-    any later source (a later, rejected batch still removes older rows).  Rows
-    with a NULL key part or version always remain, from every source.
-
-    The per-(key, source) maxima are a partial aggregation; the per-key
-    summary holds one row per key and is broadcast only when proven small.
+    The maxima are a partial aggregation to one row per key and batch, so a key
+    that fills many batches costs one small row for each.
     """
-    cols = target.columns + [c for c in batches.columns if c not in target.columns and c != order]
-    ordered = F.struct(F.lit(1).alias("b"), F.col(quote_name(order)).alias("o"))
-    t = target.withColumn(SRC, F.struct(F.lit(0).alias("b"), F.lit(None).cast(batches.schema[order].dataType)
-                                        .alias("o")))
-    b = batches.withColumn(SRC, ordered).drop(order)
-    rows = t.unionByName(b, allowMissingColumns=True)
+    source, largest, later, overall = "_batch", "_largest", "_later_largest", "_overall"
+    # Inside a struct a NULL order is a value like any other, the smallest.
+    tagged = batches.withColumn(source, F.struct(_col(order).alias("o"))).drop(order)
     ok = matchable(keys, version)
-    always = rows.where(~ok).select(*[quote_name(c) for c in cols])
-    live = rows.where(ok)
-    key_cols = [quote_name(k) for k in keys]
-    per_source = live.groupBy(*key_cols, SRC).agg(F.max(_col(version)).alias("_m"))
-    summary = per_source.groupBy(*key_cols).agg(
-        F.max(F.struct(F.col("_m"), F.col(SRC))).alias("_best"),
-        F.collect_list(F.struct(F.col(SRC).alias("s"), F.col("_m").alias("m"))).alias("_all"))
-    summary = summary.select(
-        *key_cols, F.col("_best." + SRC).alias("_winner"),
-        F.array_max(F.transform(F.filter("_all", lambda x: x["s"] > F.col("_best." + SRC)),
-                                lambda x: x["m"])).alias("_later_max"))
-    side = F.broadcast(summary) if broadcast_keys else summary
-    kept = live.join(side, keys, "inner").where(
-        (F.col(SRC) == F.col("_winner"))
-        & (F.col("_later_max").isNull() | (_col(version) > F.col("_later_max"))))
-    return kept.select(*[quote_name(c) for c in cols]).unionByName(always)
+    names = [quote_name(k) for k in keys]
+    per_key = Window.partitionBy(*names)
+    after = per_key.orderBy(F.col(source).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    last_best = (tagged.where(ok).groupBy(*names, source).agg(F.max(_col(version)).alias(largest))
+                 .select(*names, source, largest, F.max(largest).over(after).alias(later),
+                         F.max(largest).over(per_key).alias(overall))
+                 .where((F.col(largest) == F.col(overall))
+                        & (F.col(later).isNull() | (F.col(largest) > F.col(later))))
+                 .select(*names, source, later))
+    kept = tagged.where(ok).join(last_best, [*keys, source]).where(
+        F.col(later).isNull() | (_col(version) > F.col(later)))
+    columns = [quote_name(c) for c in batches.columns if c != order]
+    return kept.select(*columns).unionByName(tagged.where(~ok).select(*columns))

@@ -49,6 +49,7 @@ class LoadOptions:
     timeformat_auto: bool = False
     truncate_columns: bool = False
     stat_update: bool = True
+    header_lines: int = 0
 
     @classmethod
     def from_copy_params(cls, params: list[str] | None) -> "LoadOptions":
@@ -56,7 +57,8 @@ class LoadOptions:
 
         ``JSON 'auto'``, ``TIMEFORMAT 'auto'``, ``TRUNCATECOLUMNS``,
         ``STATUPDATE OFF``, ``GZIP``, ``DELIMITER 'c'``, ``IGNOREHEADER n``,
-        ``FORMAT AS PARQUET|ORC|JSON|CSV``.  Unknown words are ignored.
+        ``FORMAT AS PARQUET|ORC|JSON|CSV``.  ``COMPUPDATE`` changes no rows and is
+        passed over; any other word is refused, since it could change them.
         """
         opts = cls(fmt="json")
         for raw in params or []:
@@ -75,11 +77,17 @@ class LoadOptions:
                 delim = word.split(None, 1)[1].strip().strip("'\"") if " " in word else ","
                 opts.reader_options["sep"] = delim
             elif up.startswith("IGNOREHEADER"):
-                opts.reader_options["header"] = "true" if up.split()[-1] != "0" else "false"
+                count = up.removeprefix("IGNOREHEADER").removeprefix(" AS").strip()
+                if not count.isdecimal():
+                    raise SpecError("copy_params", f"{word!r} needs a number of lines")
+                opts.header_lines = int(count)
+                opts.reader_options["header"] = "true" if opts.header_lines else "false"
             elif up.startswith("FORMAT AS"):
                 opts.fmt = up.split()[-1].lower()
             elif up == "GZIP":
                 opts.reader_options["compression"] = "gzip"
+            elif not up.startswith("COMPUPDATE"):
+                raise SpecError("copy_params", f"unknown load option {word!r}")
         return opts
 
 

@@ -71,3 +71,14 @@ def test_interleaved_layout_with_times_texts_and_an_outlier(spark, fresh_dir):
         assert spark.read.parquet(path).count() == 4000 and file_ranges(spark, path, keys[:1]).count() >= 8
     narrow = [r["max_n"] - r["min_n"] for r in file_ranges(spark, f"{fresh_dir}/interleaved0", ["n"]).collect()]
     assert sorted(narrow)[len(narrow) // 2] < 2500
+
+
+def test_rows_without_a_sort_value_are_written_by_several_tasks(spark, fresh_dir):
+    rows = spark.range(4000).selectExpr("id", "IF(id % 4 = 0, id, NULL) AS k")
+    path = f"{fresh_dir}/mostly_null"
+    order_for_storage(rows, ["k"], "compound", partitions=8).write.parquet(path)
+    files = file_ranges(spark, path, ["k"]).collect()
+    assert sum(r["rows"] for r in files) == 4000
+    assert max(r["rows"] for r in files) < 1000
+    known = sorted((r["min_k"], r["max_k"]) for r in files if r["min_k"] is not None)
+    assert all(a[1] < b[0] for a, b in zip(known, known[1:]))

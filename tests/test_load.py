@@ -173,3 +173,27 @@ def test_failed_rebuild_publish_keeps_the_old_table(spark, fresh_dir):
     with pytest.raises(Exception):
         tables.publish_table(spark, "t_load.no_such_table", spec.qualified)
     assert [r[2] for r in rows_of(spark, spec.qualified)] == ["old"]
+
+
+def test_upsert_keeps_every_file_sorted(spark, fresh_dir):
+    spec = spec_for(spark, fresh_dir, "sorted_upsert", "append", sortkey=["updated_at"])
+    day = dt.date(2020, 1, 1)
+    old = [(str(i), str(day + dt.timedelta(days=i * 37 % 500)), "a", "1") for i in range(500)]
+    new = [(str(i), str(day + dt.timedelta(days=600 + i * 13 % 90)), "b", "2") for i in range(0, 600, 3)]
+    loader.load(spark, spec, text_batch(spark, old))
+    for broadcast in (True, False):
+        batch = loader.batch_to_declared(text_batch(spark, new), spec.schema, truncate=True, strict=True,
+                                         timeformat_auto=True)
+        loader.upsert_rows(spark, spec.qualified, batch, ["id"], "updated_at", broadcast_keys=broadcast)
+        assert loader.read_table(spark, spec.qualified).count() == 533
+        for file in spark.table(spec.qualified).inputFiles():
+            times = [r[0] for r in spark.read.parquet(file).coalesce(1).select("updated_at").collect()]
+            assert times == sorted(times)
+
+
+def test_option_words_are_honoured_or_refused():
+    assert LoadOptions.from_copy_params(["DELIMITER '|'", "IGNOREHEADER 3"]).header_lines == 3
+    assert LoadOptions.from_copy_params(["COMPUPDATE OFF"]).header_lines == 0
+    for words in (["BLANKSASNULL"], ["IGNOREHEADER"]):
+        with pytest.raises(SpecError):
+            LoadOptions.from_copy_params(words)

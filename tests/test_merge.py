@@ -111,7 +111,7 @@ batches_st = st.lists(rows, min_size=1, max_size=4)
 @settings(max_examples=20, deadline=None)
 @given(rows, batches_st)
 def test_sequence_in_one_pass_matches_sequential_upserts(spark, target, batches):
-    from quayside.operators.merge import plan_upsert_sequence
+    from quayside.operators.merge import compose_batches
 
     state = list(target)
     for batch in batches:
@@ -121,5 +121,6 @@ def test_sequence_in_one_pass_matches_sequential_upserts(spark, target, batches)
     flat = [(i, *r) for i, batch in enumerate(batches) for r in batch]
     b = spark.createDataFrame(flat, "run int, " + SCHEMA)
     for broadcast in (True, False):
-        got = plan_upsert_sequence(t, b, ["pk"], "ik", "run", broadcast_keys=broadcast)
+        one = compose_batches(b, ["pk"], "ik", "run")
+        got = plan_upsert(t, one, ["pk"], "ik", broadcast_keys=broadcast).result()
         assert bag(got) == Counter(state)
