@@ -79,6 +79,25 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                           "feature": seen.astype(np.int32), "n": counts[seen].astype(np.int64)})
 
 
+def _first_by_hash(labelled: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows of each language with the smallest hashed doc_id: lang, text.
+
+    Rows are first counted by language and range of the hash.  Only those in the
+    ranges that ``count`` reaches are ranked, so a language that holds most of the
+    rows sends no more than the others to a task.
+    """
+    hashed = labelled.select("doc_id", "lang", "text", F.xxhash64("doc_id").alias("hashed"))
+    part = F.shiftright("hashed", 48)
+    before = Window.partitionBy("lang").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    reached = (hashed.groupBy("lang", part.alias("part")).count()
+               .withColumn("earlier", F.coalesce(F.sum("count").over(before), F.lit(0)))
+               .where(F.col("earlier") < count).groupBy("lang").agg(F.max("part").alias("last_part")))
+    order = Window.partitionBy("lang").orderBy("hashed", "doc_id")
+    # One row a language is small enough to broadcast: the model holds a long row for each.
+    return (hashed.join(F.broadcast(reached), "lang").where(part <= F.col("last_part"))
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= count).select("lang", "text"))
+
+
 def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages and the row of log probabilities of each, from ``labelled`` (doc_id, text, lang).
 
@@ -86,9 +105,7 @@ def train(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> tuple[
     texts of each language are read, so the counts collected here are bounded by
     the number of languages times the number of features.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("lang", "text"))
+    sample = _first_by_hash(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), per_language)
     counted = sample.mapInArrow(_count_features, "lang string, feature int, n bigint")
     rows = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(rows.column("lang").to_pylist()))
