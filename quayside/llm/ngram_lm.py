@@ -10,6 +10,7 @@ with its own list of words.  Every block asks for the counts of its distinct
 words and word pairs, the requests meet by range of their hashed keys, and the
 sums go back to the blocks that asked.  So a frequent word costs no more than
 one request for each block, and no task or table holds the whole model.
+Deleted documents have blocks of their own, so learning the mixture reads only those.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from quayside.llm.storage import stored
-from quayside.llm.textscan import mix, row_bounds, slices, split_words, text_key
+from quayside.llm.textscan import TextSlice, mix, row_bounds, slices, split_words, text_key
 
 BLOCK_BYTES = 5 << 20
 #: Added to every word's count by the unigram baseline.
@@ -34,7 +35,7 @@ _CONTEXT_LEVELS = 24
 _STEPS = 5
 _HELD_OUT, _DELETED, _LEARNED = 0, 1, 2
 
-_BLOCK = "block bigint, doc_ids array<{}>, roles binary, bounds binary, tokens binary, words binary"
+_BLOCK = "block bigint, deleted boolean, doc_ids array<{}>, roles binary, bounds binary, tokens binary, words binary"
 _FACTS = ("distinct", "running", "kept_distinct", "kept_running")
 
 
@@ -71,19 +72,23 @@ def _unpack_sorted(data: bytes, kind: type) -> np.ndarray:
 
 def encode(documents: DataFrame, role: Column) -> DataFrame:
     """Texts as blocks of word numbers, every document closed by an end token."""
+    def block(rows: pa.RecordBatch, piece: TextSlice, deleted: bool) -> pa.RecordBatch:
+        found = split_words(piece)
+        ends = row_bounds(found.row, piece.rows)[1:]
+        words, tokens = np.unique(np.insert(found.key, ends, _END), return_inverse=True)
+        return pa.RecordBatch.from_arrays([
+            pa.array([deleted]), pa.ListArray.from_arrays(pa.array([0, piece.rows], pa.int32()), rows.column("doc_id")),
+            pa.array([rows.column("role").to_numpy().astype(np.uint8).tobytes()], pa.binary()),
+            pa.array([np.append(0, ends + np.arange(1, piece.rows + 1)).astype(np.int64).tobytes()], pa.binary()),
+            pa.array([_planes(tokens)], pa.binary()), pa.array([_pack_sorted(words)], pa.binary())],
+            names=["deleted", "doc_ids", "roles", "bounds", "tokens", "words"])
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch.column("text"), BLOCK_BYTES):
-                found = split_words(piece)
-                ends = row_bounds(found.row, piece.rows)[1:]
-                words, tokens = np.unique(np.insert(found.key, ends, _END), return_inverse=True)
-                rows = slice(piece.first, piece.first + piece.rows)
-                yield pa.RecordBatch.from_arrays([
-                    pa.ListArray.from_arrays(pa.array([0, piece.rows], pa.int32()), batch.column("doc_id")[rows]),
-                    pa.array([batch.column("role").to_numpy()[rows].astype(np.uint8).tobytes()], pa.binary()),
-                    pa.array([np.append(0, ends + np.arange(1, piece.rows + 1)).astype(np.int64).tobytes()], pa.binary()),
-                    pa.array([_planes(tokens)], pa.binary()), pa.array([_pack_sorted(words)], pa.binary())],
-                    names=["doc_ids", "roles", "bounds", "tokens", "words"])
+            for deleted in (False, True):
+                rows = batch.filter(pa.array((batch.column("role").to_numpy() == _DELETED) == deleted))
+                for piece in slices(rows.column("text"), BLOCK_BYTES):
+                    yield block(rows.slice(piece.first, piece.rows), piece, deleted)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = _BLOCK.format(kind)
@@ -164,33 +169,19 @@ def _answers(requests: DataFrame, ranges: int) -> DataFrame:
 
 
 def count_blocks(blocks: DataFrame) -> DataFrame:
-    """``blocks`` with the corpus counts of their distinct words and pairs, and parts of the corpus totals."""
+    """The corpus counts of the distinct words and pairs of each block, by range, and parts of the corpus totals."""
     ranges = max(1, blocks.count())
-
-    def attach(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = sorted(right.to_pylist(), key=lambda r: r["place"])
-        for order, name in ((1, "word"), (2, "pair")):
-            own = [r for r in rows if r["place"] // ranges == order]
-            for counts in ("learned", "deleted"):
-                joined = np.concatenate([_from_planes(r[counts]) for r in own])
-                left = left.append_column(f"{name}_{counts}", pa.array([_planes(joined)], pa.binary()))
-        for fact in _FACTS:
-            left = left.append_column(fact, pa.array([sum(r[fact] for r in rows)], pa.int64()))
-        return left
-
-    both = blocks.groupBy("block").cogroup(_answers(_requests(blocks, ranges), ranges).groupBy("block"))
-    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-    schema = ", ".join([_BLOCK.format(kind), *(f"{n}_{c} binary" for n in ("word", "pair") for c in ("learned", "deleted")),
-                        *(f"{f} bigint" for f in _FACTS)])
-    return stored(both.applyInArrow(attach, schema), "counted-blocks")
+    return stored(_answers(_requests(blocks, ranges), ranges), "block-counts")
 
 
 class _Counts:
     """Counts of every token of a block, its pair and the word before it."""
 
-    def __init__(self, block: _Block, row: dict, without_deleted: bool) -> None:
-        found = [_from_planes(row[f"{name}_learned"]) - (_from_planes(row[f"{name}_deleted"]) if without_deleted else 0)
-                 for name in ("word", "pair")]
+    def __init__(self, block: _Block, answers: pa.Table, without_deleted: bool) -> None:
+        rows = sorted(answers.to_pylist(), key=lambda r: r["place"])
+        counts = np.concatenate([_from_planes(r["learned"]) - (_from_planes(r["deleted"]) if without_deleted else 0) for r in rows])
+        # The ranges of words come before those of pairs.
+        found = np.split(counts, [len(block.words)])
         self.word = found[0][block.tokens]
         self.pair = found[1][block.pair]
         self.before = np.append(0, self.word[:-1])
@@ -202,13 +193,15 @@ class _Counts:
         return self.pair / np.maximum(self.before, 1), self.word / max(1, running)
 
 
-def _each(of: Callable[[dict], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Apply a function to one block at a time."""
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                yield of(batch.slice(i, 1).to_pylist()[0])
-    return apply
+def _with_counts(blocks: DataFrame, counts: DataFrame, of: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply a function to each block and the counts that it asked for."""
+    empty = blocks.sparkSession.createDataFrame([], schema).toArrow()
+
+    def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return of(_Block(block.to_pylist()[0]), answers).cast(empty.schema) if block.num_rows else empty
+
+    return (blocks.groupBy("block").cogroup(counts.select("block", "place", "learned", "deleted").groupBy("block"))
+            .applyInArrow(apply, schema))
 
 
 def learn_mixture(events: list[tuple[int, int, int, int]], rounds: int = 60) -> np.ndarray:
@@ -249,38 +242,36 @@ def score_documents(documents: DataFrame) -> DataFrame:
     """
     remainder = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10))
     role = F.when(remainder == 0, _HELD_OUT).when(remainder == 1, _DELETED).otherwise(_LEARNED)
-    blocks = count_blocks(encode(documents, role))
-    distinct, running, kept_distinct, kept_running = blocks.agg(*[F.coalesce(F.sum(f), F.lit(0)) for f in _FACTS]).first()
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    blocks = encode(documents, role)
+    counts = count_blocks(blocks)
+    distinct, running, kept_distinct, kept_running = counts.agg(*[F.coalesce(F.sum(f), F.lit(0)) for f in _FACTS]).first()
 
-    def observe(row: dict) -> pa.RecordBatch:
-        block = _Block(row)
-        counts = _Counts(block, row, without_deleted=True)
-        used = block.role == _DELETED
+    def observe(block: _Block, answers: pa.Table) -> pa.Table:
+        seen = _Counts(block, answers, without_deleted=True)
         steps = []
-        for estimate in counts.estimates(kept_running):
-            ratio = np.log(np.maximum(estimate[used] * (kept_distinct + 1), 1e-300))
-            steps.append(np.where(estimate[used] > 0, np.clip(np.ceil((ratio + 5) * _STEPS), 0, 250), -1).astype(np.int64))
-        cell = (counts.level[used] * 256 + steps[0] + 1) * 256 + steps[1] + 1
+        for estimate in seen.estimates(kept_running):
+            ratio = np.log(np.maximum(estimate * (kept_distinct + 1), 1e-300))
+            steps.append(np.where(estimate > 0, np.clip(np.ceil((ratio + 5) * _STEPS), 0, 250), -1).astype(np.int64))
+        cell = (seen.level * 256 + steps[0] + 1) * 256 + steps[1] + 1
         cell, n = np.unique(cell, return_counts=True)
-        return pa.RecordBatch.from_pydict({"level": cell >> 16, "pair": (cell >> 8 & 255) - 1, "word": (cell & 255) - 1, "n": n})
+        return pa.table({"level": cell >> 16, "pair": (cell >> 8 & 255) - 1, "word": (cell & 255) - 1, "n": n})
 
-    events = (blocks.mapInArrow(_each(observe), "level bigint, pair bigint, word bigint, n bigint")
+    events = (_with_counts(blocks.where("deleted"), counts, observe, "level bigint, pair bigint, word bigint, n bigint")
               .groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).collect())
     weights = learn_mixture([tuple(e) for e in events])
 
-    def score(row: dict) -> pa.RecordBatch:
-        block = _Block(row)
-        counts = _Counts(block, row, without_deleted=False)
-        pair, word = counts.estimates(running)
-        mixed = weights[counts.level]
+    def score(block: _Block, answers: pa.Table) -> pa.Table:
+        seen = _Counts(block, answers, without_deleted=False)
+        pair, word = seen.estimates(running)
+        mixed = weights[seen.level]
         chance = mixed[:, 0] * pair + mixed[:, 1] * word + mixed[:, 2] / (distinct + 1)
-        base = np.log10((counts.word + BASE_COUNT) / (running + BASE_COUNT * (distinct + 1)))
+        base = np.log10((seen.word + BASE_COUNT) / (running + BASE_COUNT * (distinct + 1)))
         total = lambda values: np.add.reduceat(values, block.bounds[:-1])
-        return pa.RecordBatch.from_pydict({
+        return pa.table({
             "doc_id": pa.array(block.doc_ids), "held_out": block.roles == _HELD_OUT,
-            "n_tokens": np.diff(block.bounds), "n_known": total((counts.word > 0).astype(np.int64)),
+            "n_tokens": np.diff(block.bounds), "n_known": total((seen.word > 0).astype(np.int64)),
             "train_tokens": np.full(len(block.roles), running, np.int64), "base_score": total(base), "score": total(np.log10(chance))})
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return blocks.mapInArrow(_each(score), f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-                                    "base_score double, score double")
+    return _with_counts(blocks, counts, score, f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, "
+                                               "train_tokens bigint, base_score double, score double")
