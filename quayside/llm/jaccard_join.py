@@ -98,32 +98,52 @@ class SizeClasses:
         return found
 
 
-def _describe(documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _describe(documents: DataFrame, words: int) -> DataFrame:
+    """Size, digest and sketch of each row's set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = SizeClasses(percent)
         for batch in batches:
             for piece in slices(batch.column("text")):
-                sizes, digests, blocks, sketches = [], [], [], []
+                sizes, digests, sketches = [], [], []
                 for shingles in shingle_sets(piece, words):
                     mixed = mix(shingles)
-                    sums = np.append(np.uint64(0), np.cumsum(mixed, dtype=np.uint64))
                     sizes.append(len(shingles))
-                    digests.append((sums[-1], np.bitwise_xor.reduce(mix(mixed), initial=np.uint64(0))))
-                    listed = [classes.keys(shingles, sums, c) for c in classes.of(len(shingles))] if len(shingles) else []
-                    blocks.append(np.concatenate([*listed, shingles[:0]]))
+                    digests.append((mixed.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(mixed), initial=np.uint64(0))))
                     parity = np.bincount((mixed & np.uint64(SKETCH_BITS - 1)).astype(np.intp), minlength=SKETCH_BITS) & 1
                     sketches.append(np.packbits(parity.astype(bool)).tobytes())
-                ends = np.append(0, np.cumsum([len(b) for b in blocks])).astype(np.int32)
                 digest = np.array(digests, dtype=np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch.column("doc_id").slice(piece.first, piece.rows), "n_shingles": pa.array(sizes, pa.int64()),
-                    "digest": digest[:, 0], "check": digest[:, 1],
-                    "blocks": pa.ListArray.from_arrays(ends, np.concatenate(blocks).view(np.int64)),
-                    "sketch": pa.array(sketches, pa.binary())})
+                    "digest": digest[:, 0], "check": digest[:, 1], "sketch": pa.array(sketches, pa.binary())})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {kind}, n_shingles bigint, digest bigint, check bigint, blocks array<bigint>, sketch binary")
+        describe, f"doc_id {kind}, n_shingles bigint, digest bigint, check bigint, sketch binary")
+
+
+def _blocks(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Digest and block keys of each row's set.
+
+    The keys take about as much room as the texts, so they are made where they are
+    shuffled and not stored with the sets.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = SizeClasses(percent)
+        for batch in batches:
+            for piece in slices(batch.column("text")):
+                digests, blocks = [], []
+                for shingles in shingle_sets(piece, words):
+                    sums = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))
+                    digests.append(sums[-1])
+                    listed = [classes.keys(shingles, sums, c) for c in classes.of(len(shingles))] if len(shingles) else []
+                    blocks.append(np.concatenate([*listed, shingles[:0]]))
+                ends = np.append(0, np.cumsum([len(b) for b in blocks])).astype(np.int32)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").slice(piece.first, piece.rows),
+                    "digest": np.array(digests, dtype=np.uint64).view(np.int64),
+                    "blocks": pa.ListArray.from_arrays(ends, np.concatenate(blocks).view(np.int64))})
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, digest bigint, blocks array<bigint>")
 
 
 def _by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -161,12 +181,19 @@ def _sliced(rows: DataFrame, key: str, slices_of: str, node: str) -> DataFrame:
             .withColumn("cell", F.xxhash64(key, F.least("_own", "_other"), F.greatest("_own", "_other"))).drop("_own", "_other"))
 
 
-def _neighbours(sets: DataFrame, percent: int) -> DataFrame:
+def _neighbours(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """Links between sets that share a block and may be similar by size and sketch."""
-    # Dealt by block once, for counting the lists and for joining their members alike.
-    listed = sets.select(F.col("doc_id").alias("node"), F.explode("blocks").alias("block")).repartition("block")
-    lists = (listed.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-             .select(F.col("block").alias("_block"), F.ceil(F.col("n") / LIST_SLICE).alias("parts")))
+    own = blocks.join(sets.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi")
+    # Dealt by block once: both sides of the join below read the same exchange.  The join would
+    # add the filter to one side only, and then the two would differ.
+    listed = (own.select(F.col("doc_id").alias("node"), F.explode("blocks").alias("block"))
+              .where("block IS NOT NULL").repartition("block"))
+    # Near copies agree on many blocks.  Lists with the same members tell the same, so one of them is enough.
+    # Members are compared by two digests; the sum also tells apart lists in which a repeated row cancels out.
+    lists = (listed.groupBy("block").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"),
+                                         F.sum(F.shiftright(F.xxhash64("node", F.lit(1)), 32)).alias("check"))
+             .where("n > 1").groupBy("n", "members", "check").agg(F.min("block").alias("_block"))
+             .select("_block", F.ceil(F.col("n") / LIST_SLICE).alias("parts")))
     members = listed.join(lists, F.col("block") == F.col("_block")).select("node", "block", "parts")
     cells = _sliced(members, "block", "parts", "node").select("node", "cell")
     described = cells.join(sets.select(F.col("doc_id"), "n_shingles", "sketch"), F.col("node") == F.col("doc_id")).drop("node")
@@ -263,11 +290,12 @@ def similarity_components(documents: DataFrame, words: int = 5, percent: int = 8
     shingles and is a component of its own, as is a row without a doc_id, whose
     component_id is null.  Repeated rows share their component.
     """
-    sets = stored(_describe(documents, words, percent), "shingle-sets")
+    sets = stored(_describe(documents, words), "shingle-sets")
     known = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = stored(known.groupBy("digest", "check").agg(F.min("doc_id").alias("first_id")), "set-classes")
-    unequal = known.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    groups = connected_components(_neighbours(unequal, percent))
+    first = known.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    unequal = stored(first.dropDuplicates(["doc_id"]), "unequal-sets")
+    groups = connected_components(_neighbours(unequal, _blocks(documents, words, percent), percent))
     linked = connected_components(_links(documents, unequal, groups, words, percent))
     member = (classes.join(linked, F.col("first_id") == F.col("node"), "left")
               .select(F.col("digest").alias("_digest"), F.col("check").alias("_check"), F.coalesce("component", "first_id").alias("component")))
