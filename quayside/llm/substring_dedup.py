@@ -3,8 +3,10 @@
 A gear hash rolls over each text and cuts it at word starts where the hash of
 the last 16 bytes is small.  Cuts depend on nearby text alone, so a passage is
 cut alike wherever it stands, whatever was inserted before it.  Chunks are
-compared by digest; neighbouring chunks that other documents also hold form a
-repeated passage, and the document with the smallest doc_id keeps it.
+compared by digest; neighbouring chunks that other documents also hold are
+candidates.  Within them every run of 51 words is compared, so a passage is only
+what another document holds word for word, and each run stays in the document
+with the smallest doc_id that holds it.
 """
 
 from __future__ import annotations
@@ -15,15 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from quayside.llm.textscan import NOT_SPACE, TextSlice, marked, slices, split_words
+from quayside.llm.storage import stored
+from quayside.llm.textscan import NOT_SPACE, TextSlice, marked, run_keys, slices, split_words
 
 #: A passage has to be longer than this many words.
 PASSAGE_WORDS = 50
 #: Mean words in a chunk.
 CHUNK_WORDS = 5
-#: Cuts near a passage's ends follow the text around it.  So many words must agree in whole chunks,
-#: and with the chunks on either side the passage must exceed PASSAGE_WORDS.
-AGREEING_WORDS = 12
+#: Words in the shortest passage.
+RUN_WORDS = PASSAGE_WORDS + 1
 
 GEAR_MEMORY = 16
 _GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, dtype=np.uint16)
@@ -76,63 +78,126 @@ def chunks(documents: DataFrame) -> DataFrame:
             .mapInArrow(cut, f"doc_id {kind}, start int, length int, digest bigint, words int"))
 
 
-def _repeated_chunks(documents: DataFrame) -> DataFrame:
-    """Chunks that lie in a repeated passage, with the passage's number, words and first document."""
-    every = chunks(documents)
-    shared = (every.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-              .where("first_doc_id < last_doc_id").select("digest", "first_doc_id"))
+def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key several doc_ids have, with the smallest of these as first_doc_id.
+
+    The join is on the inverted key: the grouped table is then dealt out anew, and
+    adaptive execution can split the rows of a common key over several tasks.
+    """
+    several = (rows.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
+               .where("first_doc_id < last_doc_id").select(F.bitwise_not(key).alias("_inverted"), "first_doc_id"))
+    return rows.join(several, F.bitwise_not(key) == F.col("_inverted")).drop("_inverted")
+
+
+def _candidates(documents: DataFrame) -> DataFrame:
+    """For each doc_id the byte ranges of neighbouring chunks that may lie in a repeated passage.
+
+    Cuts near a passage's ends follow the text around it, so the chunks on either
+    side count towards its length, and the words in GEAR_MEMORY bytes before them.
+    """
     ordered = Window.partitionBy("doc_id").orderBy("start")
-    gap = F.coalesce(F.lag(F.col("start") + F.col("length")).over(ordered) < F.col("start"), F.lit(True))
-    passage = Window.partitionBy("doc_id", "passage")
+    reached = F.max(F.col("start") + F.col("length")).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     part = lambda shift: F.shiftright("words", shift).bitwiseAND(1023)
-    edge = lambda pick, shift: pick(F.struct("start", part(shift).alias("n"))).over(passage)["n"]
-    return (every.join(shared, "digest").withColumn("gap", gap.cast("int"))
-            .withColumn("passage", F.sum("gap").over(ordered))
-            .withColumn("agreeing", F.sum(part(0)).over(passage))
-            .withColumn("at_most", F.col("agreeing") + edge(F.min, 10) + edge(F.max, 20))
-            .where((F.col("agreeing") >= AGREEING_WORDS) & (F.col("at_most") > PASSAGE_WORDS)))
+    edge = lambda pick, shift: pick(F.struct("start", part(shift).alias("n")))["n"]
+    return (_held_by_several(chunks(documents), "digest")
+            .withColumn("gap", F.coalesce(reached < F.col("start"), F.lit(True)).cast("int"))
+            .withColumn("stretch", F.sum("gap").over(ordered))
+            .groupBy("doc_id", "stretch")
+            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"),
+                 (F.sum(part(0)) + edge(F.min, 10) + edge(F.max, 20)).alias("at_most"))
+            .where(F.col("at_most") + GEAR_MEMORY // 2 > PASSAGE_WORDS)
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+
+
+def _run_starts(piece: TextSlice, word: np.ndarray, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Numbers of the words at which a run begins that lies in one of the ranges or the chunks beside it."""
+    edges, _ = chunk_edges(piece)
+    low, high = piece.offsets[row], piece.offsets[row + 1]
+    begin = np.maximum(edges[np.maximum(np.searchsorted(edges, np.minimum(low + start, high)) - 1, 0)] - GEAR_MEMORY, low)
+    stop = np.minimum(edges[np.minimum(np.searchsorted(edges, np.minimum(low + end, high)) + 1, len(edges) - 1)], high)
+    first, last = np.searchsorted(word, begin), np.searchsorted(word, stop) - PASSAGE_WORDS
+    some = last > first
+    steps = np.bincount(first[some], minlength=len(word) + 1) - np.bincount(last[some], minlength=len(word) + 1)
+    return np.flatnonzero(np.cumsum(steps))
+
+
+def _runs(documents: DataFrame) -> DataFrame:
+    """All runs of 51 words in candidate ranges: doc_id, version (of its text), word, start, end, key."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = batch.column("ranges")
+            where, flat = ranges.offsets.to_numpy(), ranges.values
+            begin, end = (flat.field(name).to_numpy().astype(np.int64) for name in ("start", "end"))
+            for piece in slices(batch.column("text")):
+                words = split_words(piece, fold_case=False)
+                own = where[piece.first : piece.first + piece.rows + 1]
+                row = np.repeat(np.arange(piece.rows), np.diff(own))
+                at = _run_starts(piece, words.start, row, begin[own[0] : own[-1]], end[own[0] : own[-1]])
+                rows = words.row[at]
+                source = pa.array(rows + piece.first)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").take(source), "version": batch.column("version").take(source),
+                    "word": at.astype(np.int32), "start": (words.start[at] - piece.offsets[rows]).astype(np.int32),
+                    "end": (words.end[at + PASSAGE_WORDS] - piece.offsets[rows]).astype(np.int32),
+                    "key": run_keys(words.key, RUN_WORDS)[at].view(np.int64)})
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return (documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(stored(_candidates(documents), "passage-candidates"), "doc_id")
+            .mapInArrow(find, f"doc_id {kind}, version bigint, word int, start int, end int, key bigint"))
+
+
+def _passages(runs: DataFrame) -> DataFrame:
+    """Overlapping runs of one text joined: doc_id, version, start, end, n_words, first_doc_id."""
+    ordered = Window.partitionBy("doc_id", "version").orderBy("start")
+    step = F.coalesce(F.col("word") - F.lag("word").over(ordered), F.lit(RUN_WORDS))
+    return (runs.dropDuplicates(["doc_id", "version", "start"]).withColumn("step", step)
+            .withColumn("passage", F.sum((F.col("step") >= RUN_WORDS).cast("int")).over(ordered))
+            .groupBy("doc_id", "version", "passage")
+            .agg(F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
+                 F.sum(F.least("step", F.lit(RUN_WORDS))).alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
+            .drop("passage"))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages of over 50 words that several documents (doc_id, text) hold, each place once.
 
-    Returns doc_id, start and end (UTF-8 bytes of the whole chunks in which the texts
-    agree), n_words, first_doc_id (the smallest doc_id that holds a part) and removed
-    (whether an earlier document keeps a part).  Repeats within one doc_id, repeated
-    rows among them, do not count; rows without a doc_id or text take no part.
+    Returns doc_id, start and end (UTF-8 bytes), n_words, first_doc_id (the smallest
+    doc_id that holds 51 words of it in a row) and removed (whether that is an earlier
+    document, which keeps them).  Repeats within one doc_id, repeated rows among them,
+    do not count; rows without a doc_id or text take no part.
     """
-    return (_repeated_chunks(documents).groupBy("doc_id", "passage")
-            .agg(F.min("start").cast("long").alias("start"), F.max(F.col("start") + F.col("length")).cast("long").alias("end"),
-                 F.max("agreeing").alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
-            .withColumn("removed", F.col("first_doc_id") < F.col("doc_id")).drop("passage"))
+    return (_passages(_held_by_several(_runs(documents), "key")).drop("version")
+            .withColumn("removed", F.col("first_doc_id") < F.col("doc_id")))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
-    """Cut repeated passages out of every document but the first that holds them.
+    """Cut what an earlier document holds in the same run of 51 words out of every document.
 
     All columns and rows stay, except rows of which nothing but white space is left.
     Texts without repeats are returned unchanged.
     """
-    known = (_repeated_chunks(documents).where("first_doc_id < doc_id").groupBy(F.col("doc_id").alias("_doc_id"))
-             .agg(F.collect_set(F.struct("start", "digest")).alias("_repeats")))
-    joined = documents.join(known, documents["doc_id"] == known["_doc_id"], "left").drop(known["_doc_id"])
+    known = (_passages(_held_by_several(_runs(documents), "key").where("first_doc_id < doc_id"))
+             .groupBy(F.col("doc_id").alias("_known_id"), F.col("version").alias("_version"))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_repeats")))
+    joined = (documents.join(known, (documents["doc_id"] == known["_known_id"]) & (F.xxhash64(documents["text"]) == known["_version"]), "left")
+              .drop(known["_known_id"], known["_version"]))
     names = documents.columns
     where = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            repeats = batch.column("_repeats").to_pylist()
             stays = np.ones(len(texts), bool)
-            for i, found in enumerate(repeats):
-                if found and texts[i]:
-                    piece = next(slices(pa.array([texts[i]])))
-                    _, start, length, digest, _ = _chunks(piece)
-                    gone = {(c["start"], c["digest"]) for c in found}
-                    data = piece.data.tobytes()
-                    left = b"".join(data[a : a + n] for a, n, d in zip(start.tolist(), length.tolist(), digest.tolist()) if (a, d) not in gone)
-                    texts[i] = left.decode("utf-8", "replace")
-                    stays[i] = bool(left.strip())
+            for i, found in enumerate(batch.column("_repeats").to_pylist()):
+                if found:
+                    data, left, done = texts[i].encode(), [], 0
+                    for passage in found:
+                        left.append(data[done : passage["start"]])
+                        done = passage["end"]
+                        while done < len(data) and not NOT_SPACE[data[done]]:
+                            done += 1
+                    texts[i] = b"".join([*left, data[done:]]).decode()
+                    stays[i] = bool(texts[i].strip())
             columns = batch.columns[:-1]
             columns[where] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(stays))

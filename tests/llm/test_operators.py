@@ -177,6 +177,19 @@ def test_repeated_passages_are_cut_once(documents, nothing, odd_rows):
     assert all(left[i] == texts[i] for i in (1, 4, 5, 6, 7, 8, None, 10, 11, 12)) and substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_first_holder_keeps_a_passage_with_common_phrases(spark):
+    # Document 1 holds every phrase of the passage, but no 51 words of it in a row.
+    passage = prose(20, 80).split(" ")
+    scattered = " ".join(" ".join([*passage[k : k + 20], *prose(100 + k, 12).split(" ")]) for k in range(0, 80, 10))
+    rows = [(1, scattered), (2, prose(21, 30) + " " + " ".join(passage) + " " + prose(22, 30)), (3, prose(23, 30) + " " + " ".join(passage) + " " + prose(24, 30))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeats(table).collect()}
+    assert left == {1: scattered, 2: rows[1][1], 3: prose(23, 30) + " " + prose(24, 30)}
+    found = {r["doc_id"]: r for r in substring_dedup.repeated_passages(table).collect()}
+    assert {i: (r["n_words"], r["first_doc_id"], r["removed"]) for i, r in found.items()} == {2: (80, 2, False), 3: (80, 2, True)}
+    assert all(dict(rows)[i].encode()[r["start"] : r["end"]].decode() == " ".join(passage) for i, r in found.items())
+
+
 def test_alignment_against_plain_edit_distance():
     def plain(a, b):
         row = [0] * (len(b) + 1)
