@@ -190,6 +190,14 @@ def test_first_holder_keeps_a_passage_with_common_phrases(spark):
     assert all(dict(rows)[i].encode()[r["start"] : r["end"]].decode() == " ".join(passage) for i, r in found.items())
 
 
+def test_shorter_repeats_are_no_passages(spark):
+    shared = lambda i: prose(500 + i // 2, 48)
+    rows = [(i, prose(600 + i, 40) + " " + shared(i) + " " + prose(700 + i, 40)) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert substring_dedup.repeated_passages(table).count() == 0
+    assert {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeats(table).collect()} == dict(rows)
+
+
 def test_alignment_against_plain_edit_distance():
     def plain(a, b):
         row = [0] * (len(b) + 1)
