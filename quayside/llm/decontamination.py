@@ -7,12 +7,15 @@ the document less position in the item).  Each text is looked up once in an
 index of the items' q-grams; hits are counted in overlapping bands of
 diagonals, and only bands with enough hits are aligned.
 
-Texts are compared by their letters and digits alone, A-Z folded.
+Texts are compared by their letters and digits alone, in lower case.
 """
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quayside.llm.textscan import _FOLD, ALPHANUMERIC, TextSlice, slices
+from quayside.llm.textscan import ALPHANUMERIC, TextSlice, slices
 
 Q = 12
 #: Letters and digits in a window, and the edits allowed in it.
@@ -56,10 +59,35 @@ class Leak(NamedTuple):
     edits: int
 
 
-def _plain(piece: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Folded letters and digits of a slice, their byte positions, and where each row's begin."""
-    at = np.flatnonzero(ALPHANUMERIC[piece.data])
-    return _FOLD.astype(np.uint8)[piece.data[at]], at, np.searchsorted(at, piece.offsets)
+@cache
+def _resized() -> re.Pattern:
+    """Characters that take more or fewer bytes in lower case."""
+    every = (chr(c) for c in range(0x80, sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    return re.compile("[" + "".join(c for c in every if c != c.lower() and len(c.encode()) != len(c.lower().encode())) + "]")
+
+
+def _lower(text: str) -> bytes:
+    """Lower case, with one form of sigma wherever it stands."""
+    return text.lower().replace("ς", "σ").encode()
+
+
+def _plain(piece: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case letters and digits of a slice, the byte positions at which each begins and ends, and where each row's begin."""
+    text = piece.data.tobytes().decode()
+    lower = np.frombuffer(_lower(text), np.uint8)
+    start = np.arange(len(lower))
+    end = start + 1
+    if not text.isascii() and _resized().search(text):
+        chars = [_lower(c) for c in text]
+        lower = np.frombuffer(b"".join(chars), np.uint8)
+        old, new = np.array([len(c.encode()) for c in text]), np.array([len(c) for c in chars])
+        last = np.cumsum(new) - 1
+        within = np.arange(len(lower)) - np.repeat(last + 1 - new, new)
+        start = np.repeat(np.cumsum(old) - old, new) + np.minimum(within, np.repeat(old, new) - 1)
+        end = start + 1
+        end[last] = np.cumsum(old)
+    kept = np.flatnonzero(ALPHANUMERIC[lower])
+    return lower[kept], start[kept], end[kept], np.searchsorted(start[kept], piece.offsets)
 
 
 def _qgrams(plain: np.ndarray) -> np.ndarray:
@@ -122,7 +150,7 @@ def align(window: bytes, text: bytes) -> tuple[int, int]:
 
 
 def _leaks(piece: TextSlice, index: Index) -> Iterator[Leak]:
-    plain, at, bounds = _plain(piece)
+    plain, starts, ends, bounds = _plain(piece)
     grams = _qgrams(plain)
     hits = np.flatnonzero(index.present[_slot(grams)])
     first = np.searchsorted(index.keys, grams[hits])
@@ -149,7 +177,7 @@ def _leaks(piece: TextSlice, index: Index) -> Iterator[Leak]:
                 continue
             edits, end = align(text[begin : begin + width], plain[a:b].tobytes())
             if edits <= allowed:
-                start, end = int(at[max(a, a + end - width)]), int(at[a + end - 1]) + 1
+                start, end = int(starts[max(a, a + end - width)]), int(ends[a + end - 1])
                 own = int(piece.offsets[row])
                 have = best.get((row, item), Leak(row, item, start - own, end - own, edits))
                 best[row, item] = Leak(row, item, min(have.start, start - own), max(have.end, end - own), min(have.edits, edits))

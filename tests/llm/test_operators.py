@@ -224,3 +224,12 @@ def test_leaks(spark, documents, nothing):
     assert {r["doc_id"] for r in decontamination.remove_leaks(rows, benchmark).collect()} == {3, 5}
     assert decontamination.find_leaks(documents, benchmark).count() == decontamination.find_leaks(nothing, benchmark).count() == 0
     assert decontamination.remove_leaks(documents, benchmark.limit(0)).count() == documents.count()
+
+
+def test_leaks_in_capitals_with_accents(spark):
+    item = prose(90, 60).replace("mi", "ñé")
+    # İ and the Kelvin sign take another number of bytes in lower case.
+    before = "İ \u212a " + prose(91, 20) + " "
+    rows = spark.createDataFrame([(1, before + item.upper() + " " + prose(92, 20)), (2, prose(93, 100))], "doc_id bigint, text string")
+    found = decontamination.find_leaks(rows, spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert [(r["doc_id"], r["start"], r["end"], r["edits"]) for r in found] == [(1, len(before.encode()), len((before + item).encode()), 0)]
