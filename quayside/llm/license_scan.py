@@ -1,8 +1,8 @@
 """Licence scanning with a positional index of rare words.
 
 The notices to look for are indexed by word and position.  A text probes that
-index only with its rarest licence words, by their frequency over all
-documents.  Probes that agree on where a notice would have to begin propose it
+index for each notice with the rarest words that it shares with the notice, by
+their frequency over all documents.  Probes that agree on where a notice would have to begin propose it
 there, and its mandatory phrases must then stand in that place.
 """
 
@@ -20,6 +20,7 @@ from quayside.llm.textscan import ALPHANUMERIC, Words, distinct, slices, split_w
 #: Phrases that name a licence by themselves.
 PHRASES = [("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit")]
 
+#: Words with which a text is probed for one notice.
 PROBES = 8
 AGREEING = 3
 
@@ -119,18 +120,27 @@ def _notices_in(words: Words, index: Index, rarity: np.ndarray, required: list[l
     if not len(hits):
         return
     size = len(index.vocabulary)
-    pairs = distinct(words.row[hits] * size + np.argsort(np.argsort(rarity, kind="stable"))[term])
-    rank = np.arange(len(pairs)) - np.searchsorted(pairs, pairs // size * size)
-    probing = pairs[rank < PROBES]
-    wanted = words.row[hits] * size + np.argsort(np.argsort(rarity, kind="stable"))[term]
-    chosen = np.isin(wanted, probing)
-    hits, term = hits[chosen], term[chosen]
-    many = index.first[term + 1] - index.first[term]
-    posting = np.repeat(index.first[term] - np.append(0, np.cumsum(many)[:-1]), many) + np.arange(many.sum())
-    begin = np.repeat(hits, many) - index.position[posting]
-    place = np.unique(np.stack([begin, index.notice[posting], np.repeat(words.row[hits], many), np.repeat(term, many)]), axis=1)
-    spots, agreeing = np.unique(place[:3], axis=1, return_counts=True)
-    for begin, notice, row in spots[:, agreeing >= AGREEING].T:
+    order = np.argsort(np.argsort(rarity, kind="stable"))
+    ranked = words.row[hits] * size + order[term]
+    pairs = distinct(ranked)
+    found = []
+    for notice, text in enumerate(index.words):
+        ranks = lambda keys: np.isin(np.arange(size), order[np.searchsorted(index.vocabulary, keys)])
+        needed = ranks(np.concatenate(required[notice]))
+        # Only texts with every word of the required phrases can hold the notice.
+        complete = np.bincount(pairs[needed[pairs % size]] // size, minlength=words.row[-1] + 1) == needed.sum()
+        own = pairs[ranks(text)[pairs % size] & complete[pairs // size]]
+        rank = np.arange(len(own)) - np.searchsorted(own, own // size * size)
+        chosen = np.flatnonzero(np.isin(ranked, own[rank < PROBES])) if len(own) else own
+        at, which = hits[chosen], term[chosen]
+        many = index.first[which + 1] - index.first[which]
+        posting = np.repeat(index.first[which] - np.append(0, np.cumsum(many)[:-1]), many) + np.arange(many.sum())
+        here = index.notice[posting] == notice
+        begin = (np.repeat(at, many) - index.position[posting])[here]
+        place = np.unique(np.stack([begin, np.repeat(words.row[at], many)[here], np.repeat(which, many)[here]]), axis=1)
+        spots, agreeing = np.unique(place[:2], axis=1, return_counts=True)
+        found += [(begin, notice, row) for begin, row in spots[:, agreeing >= AGREEING].T]
+    for begin, notice, row in found:
         text = index.words[notice]
         at = np.arange(begin, begin + len(text))
         inside = (at >= 0) & (at < len(words.key))

@@ -66,6 +66,13 @@ def test_licences_against_plain_search(documents, nothing, odd_rows, spark):
     assert license_scan.scan(nothing).count() == 0
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    pairs = [(a, b) for a in license_scan.NOTICES for b in license_scan.NOTICES if a.label < b.label]
+    rows = [(i, prose(i, 30) + "\n" + a.text + "\n" + prose(i + 500, 30) + "\n" + b.text) for i, (a, b) in enumerate(pairs)]
+    labels = {r["doc_id"]: r["labels"].split(",") for r in license_scan.scan(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [(a.label, b.label) for i, (a, b) in enumerate(pairs) if not {a.label, b.label} <= set(labels[i])] == []
+
+
 def test_urls(spark):
     model = url_filter.train(url_filter.labelled_urls(spark))
     urls = ["http://www.Example.com/en/1?x=1", "http://a.example.com/en/1", "https://sub.net/es/", "https://net.org/es/", "ftp://x.com", "x.com/en/", None,
