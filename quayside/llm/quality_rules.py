@@ -18,8 +18,12 @@ from quayside.llm.storage import stored
 
 #: At most so many labelled documents teach the rules, those with the smallest hashed doc_id.
 LABELLED_ROWS = 20_000
-#: At most so many words that mark bad documents enter the marker statistic.
+#: At most so many words, and so many word beginnings, that mark bad documents enter the marker statistics.
 MARKER_WORDS = 60
+#: Letters in the word beginnings that are compared.
+BEGINNINGS = range(4, 9)
+#: Standard errors by which a marker's share of a group's bad documents exceeds its share of the good ones.
+CERTAIN = 5
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -27,6 +31,13 @@ WINDOW = 8
 QUANTILES = [i / 100 for i in (*range(1, 10), *range(10, 90, 4), *range(90, 100))]
 
 
+class Markers(NamedTuple):
+    """Whole words that good documents hardly ever have, and word beginnings that are only more frequent in bad ones."""
+
+    words: list[str]
+    beginnings: list[str]
+
+
 class Condition(NamedTuple):
     """``statistic > bound`` if above, else ``statistic <= bound``."""
 
@@ -44,7 +55,7 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
-def text_statistics(documents: DataFrame, markers: list[str] | None = None, carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def text_statistics(documents: DataFrame, markers: Markers = Markers([], []), carried: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Counts and rates of each text: the ``carried`` columns, the counts, and the columns of ``RATES``.
 
     Counts are over words between ASCII white space: n_words, word_chars (code
@@ -54,7 +65,7 @@ def text_statistics(documents: DataFrame, markers: list[str] | None = None, carr
     its counts and rates are 0.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    marked = F.regexp_count(F.lower(text), F.lit(rf"(?<![a-z])(?:{'|'.join(markers)})(?![a-z])")) if markers else F.lit(0)
+    marked = lambda found, after: F.regexp_count(F.lower(text), F.lit(rf"(?<!\p{{L}})(?:{'|'.join(found)}){after}")) if found else F.lit(0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = documents.select(
         *carried,
@@ -63,7 +74,8 @@ def text_statistics(documents: DataFrame, markers: list[str] | None = None, carr
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"),
-        marked.cast("long").alias("n_markers"))
+        marked(markers.words, r"(?!\p{L})").cast("long").alias("n_markers"),
+        marked(markers.beginnings, "").cast("long").alias("n_beginnings"))
     hashed = split.select(
         "*",
         F.size("words").cast("long").alias("n_words"),
@@ -100,23 +112,46 @@ def text_statistics(documents: DataFrame, markers: list[str] | None = None, carr
         rate("n_repeat_words", "n_words").alias("repeated_words"),
         rate("n_capitals", "word_chars").alias("capitals"),
         rate("n_exclamations", "n_words").alias("exclamations_per_word"),
-        rate("n_markers", "n_words").alias("markers_per_word"))
+        rate("n_markers", "n_words").alias("markers_per_word"),
+        rate("n_beginnings", "n_words").alias("beginnings_per_word"))
 
 
 RATES = ["word_length", "symbols_per_word", "repeated_lines", "repeated_words", "capitals",
-         "exclamations_per_word", "markers_per_word"]
+         "exclamations_per_word", "markers_per_word", "beginnings_per_word"]
 
 
-def marker_words(labelled: DataFrame, limit: int = MARKER_WORDS) -> list[str]:
-    """Words that occur in at least 2 % of the bad documents and hardly ever in the others."""
-    words = labelled.select("bad", F.explode(F.array_distinct(
-        F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^a-z]+"))).alias("word"))
-    total = labelled.agg(F.sum("bad")).first()[0] or 0
-    found = (words.where(F.char_length("word") >= 4).groupBy("word")
-             .agg(F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("n"))
-             .where((F.col("bad") >= max(5, 0.02 * total)) & (F.col("bad") >= 0.95 * F.col("n")))
-             .orderBy(F.desc("bad"), "word").limit(limit))
-    return sorted(r["word"] for r in found.collect())
+def marker_words(labelled: DataFrame, limit: int = MARKER_WORDS) -> Markers:
+    """Words and word beginnings that tell bad documents from good ones among similar texts.
+
+    Texts are similar if the same word is the most widespread one in them, which
+    mostly is an article or preposition of their language.  A marker needs support
+    within such a group, so that languages with few documents have markers too.
+    """
+    words = labelled.select("doc_id", "bad", F.explode(F.array_distinct(
+        F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))).alias("word")).where("word <> ''")
+    spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    group = (words.join(spread, "word").groupBy("doc_id")
+             .agg(F.max(F.struct("n", "word"))["word"].alias("group")))
+    grouped = stored(words.join(group, "doc_id"), "labelled-words")
+    sizes = (grouped.groupBy("group").agg(F.count_distinct(F.when(F.col("bad") == 1, F.col("doc_id"))).alias("all_bad"),
+                                          F.count_distinct(F.when(F.col("bad") == 0, F.col("doc_id"))).alias("all_good")))
+    forms = F.array(F.struct(F.lit(True).alias("whole"), F.col("word").alias("marker")),
+                    *[F.struct(F.lit(False).alias("whole"), F.substring("word", 1, n).alias("marker")) for n in BEGINNINGS])
+    found = (grouped.where(F.char_length("word") >= BEGINNINGS[0])
+             .select("group", "doc_id", "bad", F.inline(F.array_distinct(forms))).distinct()
+             .groupBy("group", "whole", "marker").agg(F.sum("bad").alias("b"), F.sum(1 - F.col("bad")).alias("g"))
+             .where("b >= 5").join(F.broadcast(sizes), "group"))
+    in_bad, in_good = F.col("b") / F.col("all_bad"), F.col("g") / F.greatest("all_good", F.lit(1))
+    share = (F.col("b") + F.col("g")) / (F.col("all_bad") + F.col("all_good"))
+    error = F.sqrt(share * (1 - share) * (1 / F.col("all_bad") + 1 / F.greatest("all_good", F.lit(1))))
+    certain = (found.withColumn("lead", in_bad - in_good)
+               .where((F.col("lead") > CERTAIN * error)
+                      & F.when(F.col("whole"), F.col("b") >= 0.95 * (F.col("b") + F.col("g"))).otherwise(in_bad >= 3 * in_good))
+               .groupBy("whole", "marker").agg(F.max("lead").alias("lead")))
+    best = lambda whole: sorted(r["marker"] for r in certain.where(F.col("whole") == whole).orderBy(F.desc("lead"), "marker").limit(limit).collect())
+    beginnings = best(False)
+    # A beginning counts all words that a longer one would.
+    return Markers(best(True), [b for b in beginnings if not any(b != a and b.startswith(a) for a in beginnings)])
 
 
 def labelled_documents(documents: DataFrame, labels: DataFrame, limit: int = LABELLED_ROWS) -> DataFrame:
@@ -209,7 +244,7 @@ def decision(rules: list[Rule]) -> Column:
     return F.lit(None).cast("int") if chain is None else chain
 
 
-def _learn(documents: DataFrame, labels: DataFrame) -> tuple[list[str], list[Rule]]:
+def _learn(documents: DataFrame, labels: DataFrame) -> tuple[Markers, list[Rule]]:
     """Marker words and rules from the labelled part of ``documents``."""
     labelled = stored(labelled_documents(documents, labels), "labelled-texts")
     markers = marker_words(labelled)

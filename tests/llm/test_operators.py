@@ -184,6 +184,15 @@ def test_repeated_passages_are_cut_once(documents, nothing, odd_rows):
     assert all(left[i] == texts[i] for i in (1, 4, 5, 6, 7, 8, None, 10, 11, 12)) and substring_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_quality_rules_learn_word_beginnings(spark):
+    # Invented: bad texts have many words that begin alike and end differently, a few good texts have one.
+    marked = lambda i, n: " ".join(f"żółć{prose(1000 + 7 * i + k, 1)}" for k in range(n))
+    rows = [(i, prose(i, 50) + " " + marked(i, 6 if i % 5 == 0 else i % 10 == 1)) for i in range(300)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(300)], "doc_id bigint, quality int, toxic int")
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id bigint, text string"), labels)
+    assert {r["doc_id"] for r in kept.collect()} == {i for i in range(300) if i % 5}
+
+
 def test_first_holder_keeps_a_passage_with_common_phrases(spark):
     # Document 1 holds every phrase of the passage, but no 51 words of it in a row.
     passage = prose(20, 80).split(" ")
