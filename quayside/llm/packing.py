@@ -3,110 +3,23 @@
 A document's tokens are cut into pieces whose lengths are powers of two, the
 longest first.  Every piece is a sequence of its own, so none crosses
 documents and none needs padding; sequences of one length form a bucket.
-
-Texts are tokenized in bulk: a batch is cut before spaces, where the
-tokenizer starts a new word anyway, each distinct word is tokenized once, and
-its ids are then copied to all its places.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from quayside.llm.textscan import TextSlice, marked, slices, split_words
+from quayside.llm.textscan import slices
+from quayside.llm.wordtokens import SLICE_BYTES, tokenizer
 
-#: So much text is tokenized at once.
-SLICE_BYTES = 2 << 20
-#: So many words go to the tokenizer in one call; what it returns takes far more memory than the ids.
-AT_ONCE = 8192
-#: The tokenizer's memory of words is begun anew at this size.
-REMEMBERED_WORDS = 1_500_000
 END_OF_DOCUMENT = 0
 
 
-def _word_edges(piece: TextSlice) -> np.ndarray:
-    """Where a slice may be cut without changing its tokens: at texts, and before a space that follows a non-space.
-
-    After a character that may be white space beyond ASCII there is no cut.
-    """
-    data = piece.data
-    before, lead = data[:-1], np.append(np.uint8(0), data[:-2])
-    letter = ((before > 0x20) & (before < 0x7F)) | ((before >= 0x80) & (lead >= 0xC3) & (lead < 0xE0))
-    cuts = np.flatnonzero((data[1:] == 0x20) & letter) + 1
-    return marked([piece.offsets, cuts], len(data))
-
-
-class WordTokenizer:
-    """Token ids of whole texts, from a byte-level BPE tokenizer file."""
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.keys = np.empty(0, np.uint64)
-        self.first = np.zeros(1, np.int64)
-        self.ids = np.empty(0, np.uint32)
-
-    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        sizes, ids = [np.diff(self.first)], [self.ids]
-        for at in range(0, len(words), AT_ONCE):
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words[at : at + AT_ONCE], add_special_tokens=False)]
-            sizes.append(np.array([len(e) for e in encoded]))
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        sizes, ids = np.concatenate(sizes), np.concatenate(ids)
-        starts = np.append(0, np.cumsum(sizes))[:-1]
-        keys = np.append(self.keys, keys)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.ids = keys[order], ids[_ranges(starts[order], sizes[order])]
-        self.first = np.append(0, np.cumsum(sizes[order]))
-
-    def encode(self, piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a slice, and where each text's ids begin, the end last."""
-        if not len(piece.data):
-            return np.empty(0, np.uint32), np.zeros(piece.rows + 1, np.int64)
-        edges = _word_edges(piece)
-        whole = TextSlice(0, piece.data, edges)
-        keys = split_words(whole, np.ones(256, bool), fold_case=False).key
-        distinct, example, place = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.keys) + len(distinct) > REMEMBERED_WORDS:
-            self._forget()
-        at = np.searchsorted(self.keys, distinct)
-        new = distinct[np.append(self.keys, np.uint64(0))[at] != distinct] if len(self.keys) else distinct
-        if len(new):
-            at = example[np.searchsorted(distinct, new)]
-            data = piece.data.tobytes()
-            self._learn(new, [data[a:b].decode("utf-8", "replace") for a, b in zip(edges[at].tolist(), edges[at + 1].tolist())])
-        word = np.searchsorted(self.keys, distinct)[place]
-        sizes = self.first[word + 1] - self.first[word]
-        ends = np.append(0, np.cumsum(sizes))
-        return self.ids[_ranges(self.first[word], sizes)], ends[np.searchsorted(edges, piece.offsets)]
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def tokenizer(path: str) -> WordTokenizer:
-    """The process's own tokenizer for a file; it keeps its memory of words from task to task."""
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
-
-
-def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """starts[0], starts[0] + 1, ... for each range in turn."""
-    shift = np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes)
-    return shift + np.arange(len(shift))
-
-
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Powers of two that sum to ``tokens``: ``longest`` as often as it fits, then each smaller one at most once."""
     rest = tokens % longest
