@@ -8,23 +8,28 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from quayside.llm import hard_negatives as mining
 from quayside.llm import (decontamination, jaccard_join, language_id, license_scan, ngram_lm, packing, quality_rules,
-                          sharding, substring_dedup, url_filter)
+                          sharding, substring_dedup, token_files, url_filter, vectors, whitening)
+from quayside.session import work_dir
 
 SHARDS = 24
 SEQUENCE_TOKENS = 1024
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+COMPONENTS = 32
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names, on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names, on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +85,39 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of over 50 words that several documents hold, in every place."""
     return substring_dedup.repeated_passages(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 strongest components, each with variance 1; one row for each component."""
+    known = vectors.usable(_table(spark, folder, "embeddings"))
+    whole = known.select("vec_id", F.transform(vectors.scaled("embedding", 64), lambda x: x + 1_000_000).alias("vector"))
+    model = whitening.fit(whole)
+    if model is None:
+        model = whitening.Model(0, np.empty(0), np.empty(0), np.empty((0, 0)), 0.0)
+        return _components(whole.select("vec_id", F.lit(0).cast("bigint").alias("deviation"), F.array().cast("array<double>").alias("whitened")), model, 0.0)
+    error = whitening.identity_error(whole, model, COMPONENTS)
+    return _components(whitening.whiten(whole, model, COMPONENTS), model, error)
+
+
+def _components(whitened: DataFrame, model: whitening.Model, error: float) -> DataFrame:
+    shares = F.array(*[F.lit(float(e / model.variance)) for e in model.eigenvalues[:COMPONENTS]]).cast("array<double>")
+    return (whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(model.rows).cast("bigint").alias("n"),
+                    "deviation", "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh row has its label moved on by one."""
+    known = vectors.usable(_table(spark, folder, "embeddings").where("vec_id IS NOT NULL AND label IS NOT NULL"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = known.select(F.col("vec_id").alias("id"), label.alias("label"), vectors.scaled("embedding", 256).alias("vector"))
+    return mining.mine(rows, rows.where(F.col("id") % 100 == 0))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as token ids and read back: where each begins, its length and its checksum."""
+    documents = _table(spark, folder, "documents")
+    files = work_dir(spark, "token-files")
+    token_files.write_ids(documents, tokenizer_path(WORD_TOKENIZER), files, end_id=2)
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return token_files.read_ids(spark, files, kind).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
