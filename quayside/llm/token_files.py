@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from quayside.llm.storage import stored
 from quayside.llm.textscan import slices
 from quayside.llm.wordtokens import SLICE_BYTES, tokenizer
+from quayside.session import delete_own_path, work_dir
 
 #: Ids in a block.
 BLOCK_IDS = 1 << 16
@@ -51,15 +51,20 @@ def from_planes(planes: list[bytes], count: int) -> np.ndarray:
     return np.ascontiguousarray(np.stack(list(rows)).T).view("<u4").ravel()
 
 
-def encoded(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Each document's ids with ``end_id`` after them: doc_id, ids (little-endian, 4 bytes each)."""
+def id_width(tokenizer_path: str, end_id: int) -> int:
+    """Bytes that each id of a tokenizer takes on its way to the files."""
+    return 2 if max(tokenizer(tokenizer_path).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+
+
+def encoded(documents: DataFrame, tokenizer_path: str, end_id: int, width: int = 4) -> DataFrame:
+    """Each document's ids with ``end_id`` after them: doc_id, ids (little-endian, ``width`` bytes each)."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tokenizer(tokenizer_path)
         for batch in batches:
             for piece in slices(batch.column("text"), SLICE_BYTES):
                 ids, first = words.encode(piece)
-                ids = np.insert(ids, first[1:], np.uint32(end_id)).astype("<u4", copy=False)
-                ends = 4 * (first + np.arange(len(first)))
+                ids = np.insert(ids, first[1:], np.uint32(end_id)).astype(f"<u{width}", copy=False)
+                ends = width * (first + np.arange(len(first)))
                 packed = pa.Array.from_buffers(pa.large_binary(), piece.rows, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(piece.first, piece.rows), packed.cast(pa.binary())],
                                                  names=["doc_id", "ids"])
@@ -79,7 +84,9 @@ def write_ids(documents: DataFrame, tokenizer_path: str, folder: str, end_id: in
     of several with one doc_id, the order follows their ids and is the same in every run.
     """
     # Stored first: a range partitioning reads its input twice, and tokenizing is the dear part.
-    ready = stored(encoded(documents, tokenizer_path, end_id).withColumn("tie", F.xxhash64("ids")), "token-ids")
+    width, waiting_room = id_width(tokenizer_path, end_id), work_dir(documents.sparkSession, "token-ids")
+    encoded(documents, tokenizer_path, end_id, width).withColumn("tie", F.xxhash64("ids")).write.parquet(waiting_room)
+    ready = documents.sparkSession.read.parquet(waiting_room)
     ordered = ready.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "ids")
     kind = documents.schema["doc_id"].dataType.simpleString()
 
@@ -98,7 +105,7 @@ def write_ids(documents: DataFrame, tokenizer_path: str, folder: str, end_id: in
         for batch in batches:
             index = index or pa.list_(pa.struct([("doc_id", batch.schema.field("doc_id").type), ("start", pa.int64()), ("tokens", pa.int64())]))
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                ids = np.frombuffer(own.as_buffer(), "<u4")
+                ids = np.frombuffer(own.as_buffer(), f"<u{width}")
                 inside.append((doc_id, total, len(ids)))
                 total += len(ids)
                 waiting.append(ids)
@@ -115,6 +122,7 @@ def write_ids(documents: DataFrame, tokenizer_path: str, folder: str, end_id: in
             yield block(np.concatenate(waiting))
 
     ordered.mapInArrow(blocks, _block_schema(kind)).write.parquet(folder)
+    delete_own_path(documents.sparkSession, waiting_room)
 
 
 def read_ids(spark: SparkSession, folder: str, kind: str = "bigint") -> DataFrame:
