@@ -78,14 +78,16 @@ def chunks(documents: DataFrame) -> DataFrame:
             .mapInArrow(cut, f"doc_id {kind}, start int, length int, digest bigint, words int"))
 
 
-def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
+def _held_by_several(rows: DataFrame, key: str, shared: str = "false") -> DataFrame:
     """The rows whose key several doc_ids have, with the smallest of these as first_doc_id.
 
+    ``shared``, a condition, holds for rows that stand for several doc_ids by themselves.
+
     The join is on the inverted key: the grouped table is then dealt out anew, and
     adaptive execution can split the rows of a common key over several tasks.
     """
-    several = (rows.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-               .where("first_doc_id < last_doc_id").select(F.bitwise_not(key).alias("_inverted"), "first_doc_id"))
+    several = (rows.groupBy(key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.max(F.expr(shared)).alias("shared"))
+               .where("shared OR first_doc_id < last_doc_id").select(F.bitwise_not(key).alias("_inverted"), "first_doc_id"))
     return rows.join(several, F.bitwise_not(key) == F.col("_inverted")).drop("_inverted")
 
 
@@ -121,11 +123,27 @@ def _run_starts(piece: TextSlice, word: np.ndarray, row: np.ndarray, start: np.n
     return np.flatnonzero(np.cumsum(steps))
 
 
-def _runs(documents: DataFrame) -> DataFrame:
-    """All runs of 51 words in candidate ranges: doc_id, version (of its text), word, start, end, key."""
+#: Set in a text's mark if several doc_ids have it; the bits above tell apart the texts of one doc_id.
+SHARED = 1 << 32
+
+
+def text_owners(documents: DataFrame) -> DataFrame:
+    """Each text once: version (its hash), doc_id (the smallest that has it) and mark.
+
+    A text that several documents have is compared with others only once, so a
+    group of copies costs as much as one document, whatever its size.
+    """
+    shared = F.when(F.col("doc_id") < F.col("last"), F.lit(SHARED)).otherwise(F.lit(0))
+    return (documents.where("doc_id IS NOT NULL AND text IS NOT NULL").groupBy(F.xxhash64("text").alias("version"))
+            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+            .select("version", "doc_id", (F.shiftleft("version", 33) + shared).alias("mark")))
+
+
+def _runs(documents: DataFrame, owners: DataFrame) -> DataFrame:
+    """All runs of 51 words in candidate ranges of each text: doc_id, place (the text's mark and the first word's number), key."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranges = batch.column("ranges")
+            mark, ranges = batch.column("mark").to_numpy(), batch.column("ranges")
             where, flat = ranges.offsets.to_numpy(), ranges.values
             begin, end = (flat.field(name).to_numpy().astype(np.int64) for name in ("start", "end"))
             for piece in slices(batch.column("text")):
@@ -134,28 +152,41 @@ def _runs(documents: DataFrame) -> DataFrame:
                 row = np.repeat(np.arange(piece.rows), np.diff(own))
                 at = _run_starts(piece, words.start, row, begin[own[0] : own[-1]], end[own[0] : own[-1]])
                 rows = words.row[at]
-                source = pa.array(rows + piece.first)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").take(source), "version": batch.column("version").take(source),
-                    "word": at.astype(np.int32), "start": (words.start[at] - piece.offsets[rows]).astype(np.int32),
-                    "end": (words.end[at + PASSAGE_WORDS] - piece.offsets[rows]).astype(np.int32),
+                    "doc_id": batch.column("doc_id").take(pa.array(rows + piece.first)),
+                    "place": mark[rows + piece.first] + at - np.searchsorted(words.row, rows),
                     "key": run_keys(words.key, RUN_WORDS)[at].view(np.int64)})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(stored(_candidates(documents), "passage-candidates"), "doc_id")
-            .mapInArrow(find, f"doc_id {kind}, version bigint, word int, start int, end int, key bigint"))
+    chosen = stored(_candidates(documents).join(owners, "doc_id"), "passage-candidates")
+    return (documents.select("doc_id", "text", F.xxhash64("text").alias("version")).join(chosen, ["doc_id", "version"])
+            .select("doc_id", "mark", "ranges", "text").mapInArrow(find, f"doc_id {kind}, place bigint, key bigint"))
 
 
-def _passages(runs: DataFrame) -> DataFrame:
-    """Overlapping runs of one text joined: doc_id, version, start, end, n_words, first_doc_id."""
-    ordered = Window.partitionBy("doc_id", "version").orderBy("start")
-    step = F.coalesce(F.col("word") - F.lag("word").over(ordered), F.lit(RUN_WORDS))
-    return (runs.dropDuplicates(["doc_id", "version", "start"]).withColumn("step", step)
-            .withColumn("passage", F.sum((F.col("step") >= RUN_WORDS).cast("int")).over(ordered))
-            .groupBy("doc_id", "version", "passage")
-            .agg(F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
-                 F.sum(F.least("step", F.lit(RUN_WORDS))).alias("n_words"), F.min("first_doc_id").alias("first_doc_id"))
-            .drop("passage"))
+def _passages(documents: DataFrame, owners: DataFrame, earlier: bool) -> DataFrame:
+    """Overlapping runs of each text joined: version, passages (array of first and last word and first_doc_id).
+
+    With ``earlier`` only runs count that an earlier document than the text's first owner holds.
+    """
+    place = F.col("place")
+    runs = _held_by_several(_runs(documents, owners), "key", f"place & {SHARED} != 0")
+    runs = runs.where("first_doc_id < doc_id") if earlier else runs
+    word = place.bitwiseAND(F.lit(SHARED - 1))
+    ordered = Window.partitionBy("doc_id", "mark").orderBy("word")
+    apart = F.coalesce(F.col("word") - F.lag("word").over(ordered) >= RUN_WORDS, F.lit(True)).cast("int")
+    found = (runs.select("doc_id", (place - word).alias("mark"), word.alias("word"), "first_doc_id")
+             .withColumn("passage", F.sum(apart).over(ordered)).groupBy("doc_id", "mark", "passage")
+             .agg(F.min("word").alias("first"), (F.max("word") + PASSAGE_WORDS).alias("last"), F.min("first_doc_id").alias("first_doc_id"))
+             .groupBy("doc_id", "mark").agg(F.sort_array(F.collect_list(F.struct("first", "last", "first_doc_id"))).alias("passages")))
+    return owners.join(found, ["doc_id", "mark"]).select("version", "passages")
+
+
+def _byte_ranges(piece: TextSlice, own: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, first and last byte of word ranges; ``own`` says where each row's ranges begin, the end last."""
+    words = split_words(piece)
+    row = np.repeat(np.arange(piece.rows), np.diff(own))
+    base = np.searchsorted(words.row, row)
+    return row, words.start[base + first] - piece.offsets[row], words.end[base + last] - piece.offsets[row]
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -166,40 +197,73 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     document, which keeps them).  Repeats within one doc_id, repeated rows among them,
     do not count; rows without a doc_id or text take no part.
     """
-    return (_passages(_held_by_several(_runs(documents), "key")).drop("version")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passages = batch.column("passages")
+            where, flat = passages.offsets.to_numpy(), passages.values
+            first, last = (flat.field(name).to_numpy().astype(np.int64) for name in ("first", "last"))
+            for piece in slices(batch.column("text")):
+                own = where[piece.first : piece.first + piece.rows + 1]
+                inside = slice(own[0], own[-1])
+                row, start, end = _byte_ranges(piece, own, first[inside], last[inside])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id").take(pa.array(row + piece.first)), "start": start, "end": end,
+                    "n_words": last[inside] - first[inside] + 1, "first_doc_id": flat.field("first_doc_id")[inside]})
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    found = stored(_passages(documents, text_owners(documents), earlier=False), "repeated-passages")
+    return (documents.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("version")).join(found, "version")
+            .select("doc_id", "text", "passages")
+            .mapInArrow(place, f"doc_id {kind}, start bigint, end bigint, n_words bigint, first_doc_id {kind}").distinct()
             .withColumn("removed", F.col("first_doc_id") < F.col("doc_id")))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Cut what an earlier document holds in the same run of 51 words out of every document.
 
-    All columns and rows stay, except rows of which nothing but white space is left.
-    Texts without repeats are returned unchanged.
+    All columns and rows stay, except rows of which nothing but white space is left;
+    such are later copies of a whole text of over 50 words.  Texts without repeats, null
+    and empty ones and rows without a doc_id are returned unchanged.
     """
-    known = (_passages(_held_by_several(_runs(documents), "key").where("first_doc_id < doc_id"))
-             .groupBy(F.col("doc_id").alias("_known_id"), F.col("version").alias("_version"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_repeats")))
-    joined = (documents.join(known, (documents["doc_id"] == known["_known_id"]) & (F.xxhash64(documents["text"]) == known["_version"]), "left")
-              .drop(known["_known_id"], known["_version"]))
     names = documents.columns
     where = names.index("text")
+    owners = text_owners(documents)
+    found = stored(_passages(documents, owners, earlier=True), "earlier-passages")
+    shared = F.col("mark").bitwiseAND(F.lit(SHARED)) != 0
+    known = owners.join(found, "version", "left").where(shared | F.col("passages").isNotNull()).select(
+        "version", F.col("doc_id").alias("owner"), F.transform("passages", lambda p: F.struct(p["first"], p["last"])).alias("passages"))
+    # Columns are carried by number, so that their names meet no others.
+    whole = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    joined = (whole.withColumn("version", F.xxhash64("document.text")).join(known, "version", "left")
+              .select(*[F.col("document").getField(c).alias(f"_{i}") for i, c in enumerate(names)], (F.col("document.doc_id") > F.col("owner")).alias("copied"), "passages"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            stays = np.ones(len(texts), bool)
-            for i, found in enumerate(batch.column("_repeats").to_pylist()):
-                if found:
-                    data, left, done = texts[i].encode(), [], 0
-                    for passage in found:
-                        left.append(data[done : passage["start"]])
-                        done = passage["end"]
+            texts, stays = batch.column(where), np.ones(batch.num_rows, bool)
+            copied = batch.column(batch.num_columns - 2).fill_null(False).to_numpy(zero_copy_only=False)
+            passages = batch.column(batch.num_columns - 1)
+            changed = copied | (passages.is_valid().to_numpy(zero_copy_only=False))
+            if changed.any():
+                left = texts.to_pylist()
+                for i in np.flatnonzero(changed):
+                    data = left[i].encode()
+                    piece = TextSlice(0, np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+                    if copied[i]:
+                        stays[i] = len(split_words(piece).row) < RUN_WORDS
+                        continue
+                    first, last = (np.array([list(p.values())[k] for p in passages[i].as_py()], np.int64) for k in (0, 1))
+                    _, start, end = _byte_ranges(piece, np.array([0, len(first)]), first, last)
+                    kept, done = [], 0
+                    for a, b in zip(start.tolist(), end.tolist()):
+                        kept.append(data[done:a])
+                        done = b
                         while done < len(data) and not NOT_SPACE[data[done]]:
                             done += 1
-                    texts[i] = b"".join([*left, data[done:]]).decode()
-                    stays[i] = bool(texts[i].strip())
-            columns = batch.columns[:-1]
-            columns[where] = pa.array(texts, pa.string())
+                    left[i] = b"".join([*kept, data[done:]]).decode()
+                    stays[i] = bool(left[i].strip())
+                texts = pa.array(left, texts.type)
+            columns = batch.columns[:-2]
+            columns[where] = texts
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(stays))
 
     return joined.mapInArrow(cut, documents.schema)
