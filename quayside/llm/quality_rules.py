@@ -127,20 +127,27 @@ def marker_words(labelled: DataFrame, limit: int = MARKER_WORDS) -> Markers:
     mostly is an article or preposition of their language.  A marker needs support
     within such a group, so that languages with few documents have markers too.
     """
-    words = labelled.select("doc_id", "bad", F.explode(F.array_distinct(
-        F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))).alias("word")).where("word <> ''")
-    spread = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    group = (words.join(spread, "word").groupBy("doc_id")
+    # A whole word is marked by a sign before it, so that forms are strings, which Spark compares by hash.
+    forms = lambda word: F.array(F.concat(F.lit("="), word), *[F.substring(word, 1, n) for n in BEGINNINGS])
+    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
+    known = labelled.select("doc_id", "bad", words.alias("words"))
+    single = known.select("doc_id", F.explode("words").alias("word")).where("word <> ''")
+    # Most words are rare; only those in a hundredth of the documents can name a group, a few thousand at most.
+    spread = (single.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= labelled.count() / 100))
+    group = (single.join(F.broadcast(spread), "word").groupBy("doc_id")
              .agg(F.max(F.struct("n", "word"))["word"].alias("group")))
-    grouped = stored(words.join(group, "doc_id"), "labelled-words")
+    # A document's distinct forms are built inside its row, so counting them needs no comparison of rows.
+    grouped = stored(known.join(group, "doc_id").select("group", "doc_id", "bad", F.array_distinct(F.flatten(F.transform(
+        F.filter("words", lambda w: F.char_length(w) >= BEGINNINGS[0]), forms))).alias("forms")), "labelled-forms")
     sizes = (grouped.groupBy("group").agg(F.count_distinct(F.when(F.col("bad") == 1, F.col("doc_id"))).alias("all_bad"),
                                           F.count_distinct(F.when(F.col("bad") == 0, F.col("doc_id"))).alias("all_good")))
-    forms = F.array(F.struct(F.lit(True).alias("whole"), F.col("word").alias("marker")),
-                    *[F.struct(F.lit(False).alias("whole"), F.substring("word", 1, n).alias("marker")) for n in BEGINNINGS])
-    found = (grouped.where(F.char_length("word") >= BEGINNINGS[0])
-             .select("group", "doc_id", "bad", F.inline(F.array_distinct(forms))).distinct()
-             .groupBy("group", "whole", "marker").agg(F.sum("bad").alias("b"), F.sum(1 - F.col("bad")).alias("g"))
-             .where("b >= 5").join(F.broadcast(sizes), "group"))
+    each = lambda bad: grouped.where(F.col("bad") == bad).select("group", F.explode("forms").alias("form"))
+    form = ["group", "form"]
+    in_bad_ones = stored(each(1).groupBy(*form).agg(F.count(F.lit(1)).alias("b")).where("b >= 5"), "marker-candidates")
+    in_good_ones = each(0).join(in_bad_ones, form, "left_semi").groupBy(*form).agg(F.count(F.lit(1)).alias("g"))
+    found = (in_bad_ones.join(in_good_ones, form, "left").withColumn("g", F.coalesce("g", F.lit(0)))
+             .select("*", F.startswith("form", F.lit("=")).alias("whole"), F.ltrim("form", F.lit("=")).alias("marker"))
+             .join(F.broadcast(sizes), "group"))
     in_bad, in_good = F.col("b") / F.col("all_bad"), F.col("g") / F.greatest("all_good", F.lit(1))
     share = (F.col("b") + F.col("g")) / (F.col("all_bad") + F.col("all_good"))
     error = F.sqrt(share * (1 - share) * (1 / F.col("all_bad") + 1 / F.greatest("all_good", F.lit(1))))
