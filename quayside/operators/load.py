@@ -41,6 +41,7 @@ from quayside.operators.merge import (
     key_bound_metrics,
     plan_upsert,
 )
+from quayside.operators.runs import BASE_NOTE, Run, write_note
 from quayside.plans.spec import LoadSpec
 from quayside.session import delete_own_path, run_token, work_dir
 from quayside.sources.schema_files import quote_name
@@ -52,6 +53,7 @@ class LoadResult:
     created: bool
     added_columns: list[str]
     mode: str
+    repeated: bool = False
 
 
 @contextmanager
@@ -88,7 +90,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, namespace: str,
 
 
 def write_table_version(spark: SparkSession, name: str, df: DataFrame, *, full_layout: bool,
-                        info: tables.TableInfo | None = None) -> str:
+                        info: tables.TableInfo | None = None, run: Run | None = None) -> str:
     """Write ``df`` as the table's next version with the table's layout; return its path.
 
     With ``full_layout`` rows are arranged by the layout (spread by bucket, or
@@ -102,29 +104,33 @@ def write_table_version(spark: SparkSession, name: str, df: DataFrame, *, full_l
         df = spread_for_buckets(df, cols, n)
     elif full_layout:
         df = order_for_storage(df, info.sortkey, info.sort_type)
-    path = f"{info.location.rsplit('/', 1)[0]}/v-{run_token()}"
+    path = run.version_path() if run else f"{info.location.rsplit('/', 1)[0]}/v-{run_token()}"
     tables.write_version(df, path, info.bucketing, spark, namespace)
+    write_note(spark, f"{path}/{BASE_NOTE}", info.location)
     return path
 
 
-def append_rows(spark: SparkSession, name: str, batch: DataFrame) -> None:
+def append_rows(spark: SparkSession, name: str, batch: DataFrame, run: Run | None = None) -> None:
     """Add the batch's rows to the table, matched by name."""
     info = tables.describe(spark, name)
     shaped = fill_target(batch, spark.table(name).schema, info.defaults)
     if info.bucketing is None and info.sortkey:
         shaped = order_for_storage(shaped, info.sortkey, info.sort_type)
-    shaped.write.insertInto(name)
+    if run:
+        run.append(shaped, info.bucketing)
+    else:
+        shaped.write.insertInto(name)
 
 
-def replace_rows(spark: SparkSession, name: str, batch: DataFrame) -> None:
+def replace_rows(spark: SparkSession, name: str, batch: DataFrame, run: Run | None = None) -> None:
     """Replace the table's rows with the batch; keep columns, keys and layout."""
     info = tables.describe(spark, name)
     shaped = fill_target(batch, spark.table(name).schema, info.defaults)
-    path = write_table_version(spark, name, shaped, full_layout=True, info=info)
+    path = write_table_version(spark, name, shaped, full_layout=True, info=info, run=run)
     tables.publish_location(spark, name, path)
 
 
-def rebuild_table(spark: SparkSession, spec: LoadSpec, batch: DataFrame) -> None:
+def rebuild_table(spark: SparkSession, spec: LoadSpec, batch: DataFrame, run: Run | None = None) -> None:
     """Replace the table, its columns, keys and layout with the spec's and the batch's rows.
 
     The new table is completely written before it takes the old one's place.
@@ -133,7 +139,7 @@ def rebuild_table(spark: SparkSession, spec: LoadSpec, batch: DataFrame) -> None
     tmp_table = "_rebuild_" + run_token()
     tmp = f"{quote_name(spec.namespace)}.{quote_name(tmp_table)}"
     root = tables.default_table_root(spark, spec)
-    path = f"{root}/v-{run_token()}"
+    path = run.version_path() if run else f"{root}/v-{run_token()}"
     df = batch
     bucketing = (spec.buckets, [spec.distkey], spec.sortkey if spec.sort_type == "compound" else []) \
         if spec.distkey else None
@@ -142,12 +148,14 @@ def rebuild_table(spark: SparkSession, spec: LoadSpec, batch: DataFrame) -> None
     else:
         df = order_for_storage(df, spec.sortkey, spec.sort_type)
     tables.write_version(df, path, bucketing, spark, spec.namespace)
+    if tables.table_exists(spark, name):
+        write_note(spark, f"{path}/{BASE_NOTE}", tables.table_location(spark, name))
     tables.create_table(spark, spec, name=tmp, location=path)
     tables.publish_table(spark, tmp, name)
 
 
 def upsert_rows(spark: SparkSession, name: str, batch: DataFrame, keys: list[str], version: str,
-                *, broadcast_keys: bool | None = None) -> None:
+                *, broadcast_keys: bool | None = None, run: Run | None = None) -> None:
     """Merge the batch into the table by key and version, publishing in one step."""
     info = tables.describe(spark, name)
     bucketing = info.bucketing
@@ -166,7 +174,7 @@ def upsert_rows(spark: SparkSession, name: str, batch: DataFrame, keys: list[str
         result = UpsertFrames(frames.survivors, frames.superseded, entering, frames.rejected).result(target.columns)
         if bucketing is None:
             result = sort_within(result, info.sortkey, info.sort_type, spread_of=target)
-        path = write_table_version(spark, name, result, full_layout=False, info=info)
+        path = write_table_version(spark, name, result, full_layout=False, info=info, run=run)
         tables.publish_location(spark, name, path)
 
 
@@ -184,28 +192,37 @@ def analyze(spark: SparkSession, name: str) -> None:
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
 
-def load(spark: SparkSession, spec: LoadSpec, batch: DataFrame, *, typed: bool = False) -> LoadResult:
+def load(spark: SparkSession, spec: LoadSpec, batch: DataFrame, *, typed: bool = False,
+         run: str | None = None) -> LoadResult:
     """Run one load of ``batch`` into ``spec``'s table and return what happened.
 
+    A load named by ``run`` is published once, however often it is repeated after
+    failures (``quayside.operators.runs``); a repeat reports ``repeated``.
+
     ``batch`` may be raw text columns (typed here by the declared schema) or
     already typed rows; with ``typed`` only widths, defaults and NOT NULL
     rules are applied.
     """
     name = spec.qualified
     created = tables.create_table(spark, spec)
-    added = tables.evolve_schema(spark, name, spec.schema) if spec.load_type != "rebuild" else []
+    added = tables.evolve_schema(spark, name, spec.schema, spec.default_old_rows) if spec.load_type != "rebuild" else []
     rows = batch_to_declared(
         batch, spec.schema, truncate=spec.options.truncate_columns,
         timeformat_auto=spec.options.timeformat_auto or not typed, strict=True,
     )
+    named = Run(spark, name, run) if run else None
+    if named and named.done():
+        return LoadResult(name, created, added, spec.load_type, repeated=True)
     if spec.load_type == "append":
-        append_rows(spark, name, rows)
+        append_rows(spark, name, rows, named)
     elif spec.load_type == "truncate":
-        replace_rows(spark, name, rows)
+        replace_rows(spark, name, rows, named)
     elif spec.load_type == "rebuild":
-        rebuild_table(spark, spec, rows)
+        rebuild_table(spark, spec, rows, named)
     else:
-        upsert_rows(spark, name, rows, spec.primary_key, spec.incremental_key)
+        upsert_rows(spark, name, rows, spec.primary_key, spec.incremental_key, run=named)
+    if named:
+        named.mark_done()
     if spec.options.stat_update:
         analyze(spark, name)
     return LoadResult(name, created, added, spec.load_type)
@@ -221,7 +238,7 @@ def count_rows(df: DataFrame) -> int:
     return df.select(F.lit(1)).count()
 
 
-def upsert_sequence(spark: SparkSession, spec: LoadSpec, batches: DataFrame, order: str) -> None:
+def upsert_sequence(spark: SparkSession, spec: LoadSpec, batches: DataFrame, order: str, run: str | None = None) -> None:
     """Apply many ordered batches to the table as one upsert run: one write, one publish.
 
     The result equals upserting each batch (told apart by ``order``) in
@@ -229,12 +246,17 @@ def upsert_sequence(spark: SparkSession, spec: LoadSpec, batches: DataFrame, ord
     """
     name = spec.qualified
     tables.create_table(spark, spec)
-    tables.evolve_schema(spark, name, spec.schema)
+    tables.evolve_schema(spark, name, spec.schema, spec.default_old_rows)
     rows = batch_to_declared(batches, spec.schema, truncate=spec.options.truncate_columns,
                              timeformat_auto=spec.options.timeformat_auto, keep=(order,))
     keys, version = spec.primary_key, spec.incremental_key
+    named = Run(spark, name, run) if run else None
+    if named and named.done():
+        return
     with stage_batch(spark, rows, spec.namespace) as staged:
-        upsert_rows(spark, name, compose_batches(staged, keys, version, order), keys, version)
+        upsert_rows(spark, name, compose_batches(staged, keys, version, order), keys, version, run=named)
+    if named:
+        named.mark_done()
 
 
 def run_by_date(spark: SparkSession, spec: LoadSpec, rows: DataFrame, date_column: str,

@@ -152,6 +152,7 @@ def create_table(spark: SparkSession, spec: LoadSpec, schema: DeclaredSchema | N
     schema = schema or spec.schema
     name = name or spec.qualified
     ensure_namespace(spark, spec.namespace, spec.warehouse_dir)
+    finish_swap(spark, name)
     if table_exists(spark, name):
         return False
     location = location or f"{default_table_root(spark, spec)}/v-{run_token()}"
@@ -162,11 +163,12 @@ def create_table(spark: SparkSession, spec: LoadSpec, schema: DeclaredSchema | N
     return True
 
 
-def evolve_schema(spark: SparkSession, name: str, schema: DeclaredSchema) -> list[str]:
+def evolve_schema(spark: SparkSession, name: str, schema: DeclaredSchema, default_old_rows: bool = False) -> list[str]:
     """Add declared columns the table lacks, in declared order, in one statement.
 
     Names compare without regard to case.  Nothing is dropped, renamed or
-    retyped, and no rows are rewritten: old rows read NULL in new columns.
+    retyped, and no rows are rewritten: old rows read NULL in new columns, or
+    with ``default_old_rows`` the column's declared default.
     The new columns' defaults, widths and NOT NULL marks are recorded with the
     table, so later loads that lack a column store its default.  Returns the
     added names.
@@ -174,14 +176,17 @@ def evolve_schema(spark: SparkSession, name: str, schema: DeclaredSchema) -> lis
     existing = {f.name.lower() for f in spark.table(name).schema.fields}
     new = [c for c in schema.columns if c.name.lower() not in existing]
     if new:
-        cols = ", ".join(f"{quote_name(c.name)} {c.engine_type}" for c in new)
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+        literal = lambda c: "CAST('" + c.default_value.replace("\\", "\\\\").replace("'", "\\'") + f"' AS {c.engine_type})"
+        default = lambda c: f" DEFAULT {literal(c)}" if default_old_rows and c.default_value is not None else ""
+        cols = ", ".join(f"{quote_name(c.name)} {c.engine_type}{default(c)}" for c in new)
         have = describe(spark, name)
         widths = have.prop_json("byte_limits", "{}") | {c.name: c.byte_limit for c in new if c.byte_limit}
         defaults = have.defaults | {c.name: c.default_value for c in new if c.default_value is not None}
-        required = have.prop_json("not_null", "[]") + [c.name for c in new if not c.nullable]
+        required = sorted({*have.prop_json("not_null", "[]"), *(c.name for c in new if not c.nullable)})
         set_properties(spark, name, {PROP_PREFIX + "byte_limits": json.dumps(widths), PROP_PREFIX + "defaults": json.dumps(defaults),
                                      PROP_PREFIX + "not_null": json.dumps(required)})
+        # Last, so that a stop in between leaves the columns new and the next load records them again.
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
     return [c.name for c in new]
 
 
@@ -200,24 +205,35 @@ def publish_location(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.refreshTable(name)
 
 
+def _aside(name: str) -> str:
+    """Where a table waits while another takes its place."""
+    namespace, _, table = name.rpartition(".")
+    return f"{namespace}.{quote_name('_replaced_' + table.strip('`'))}"
+
+
+def finish_swap(spark: SparkSession, name: str) -> None:
+    """Put right what a stopped ``publish_table`` left: a table without its name, or one too many."""
+    if table_exists(spark, _aside(name)):
+        if table_exists(spark, name):
+            spark.sql(f"DROP TABLE {_aside(name)}")
+        else:
+            spark.sql(f"ALTER TABLE {_aside(name)} RENAME TO {name}")
+
+
 def publish_table(spark: SparkSession, new: str, name: str) -> None:
     """Put the table ``new`` in the place of ``name``; if that fails, ``name`` is as it was.
 
     The old entry steps aside under another name and is dropped only after the
-    new one has taken its place.
+    new one has taken its place.  After a stop in between, the next load of the
+    table finishes or undoes the swap (``finish_swap``).
     """
-    aside = f"{name.rpartition('.')[0]}.{quote_name('_replaced_' + run_token())}"
-    had = table_exists(spark, name)
-    if had:
-        spark.sql(f"ALTER TABLE {name} RENAME TO {aside}")
+    finish_swap(spark, name)
+    if table_exists(spark, name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {_aside(name)}")
     try:
         spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
-    except Exception:
-        if had:
-            spark.sql(f"ALTER TABLE {aside} RENAME TO {name}")
-        raise
-    if had:
-        spark.sql(f"DROP TABLE {aside}")
+    finally:
+        finish_swap(spark, name)
     spark.catalog.refreshTable(name)
 
 

@@ -93,7 +93,11 @@ class LoadOptions:
 
 @dataclass
 class LoadSpec:
-    """A validated load of one batch into one table."""
+    """A validated load of one batch into one table.
+
+    With ``default_old_rows`` a column that the load adds reads as its declared
+    default in rows stored before; otherwise it is NULL there.
+    """
 
     namespace: str
     table: str
@@ -108,6 +112,7 @@ class LoadSpec:
     sort_type: str = "compound"
     options: LoadOptions = field(default_factory=LoadOptions)
     warehouse_dir: str | None = None
+    default_old_rows: bool = False
 
     def __post_init__(self) -> None:
         self.namespace = self.namespace.lower()

@@ -123,20 +123,56 @@ def test_two_streams_and_old_files_lose_nothing(spark, fresh_dir):
     assert values() == ["a", "b", "c"]
 
 
-def test_stop_between_publishing_and_recording_repeats_nothing(spark, fresh_dir, monkeypatch):
-    from quayside.streaming import incremental
+@pytest.mark.parametrize("point", ["mark_done", "_move"])
+def test_a_stop_while_publishing_repeats_and_loses_nothing(spark, fresh_dir, monkeypatch, point):
+    from quayside.operators.runs import Run
 
-    spec, deliver, run, values = _stream_setup(spark, fresh_dir, "stopped")
+    spec, deliver, run, values = _stream_setup(spark, fresh_dir, "stopped" + point.lower())
     deliver("one", [(1, "a")])
 
     def stop(*args):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(incremental, "mark_applied", stop)
+        patched.setattr(Run, point, stop)
         with pytest.raises(Exception, match="stopped"):
             run("one")
     run("one")
     deliver("one", [(2, "b")])
     run("one")
     assert values() == ["a", "b"]
+
+
+def test_a_failed_batch_is_loaded_after_other_loads_of_the_table(spark, fresh_dir):
+    """The table changes between a batch's failure and its retry, which proves nothing about the batch."""
+    spec, deliver, _, values = _stream_setup(spark, fresh_dir, "changed_between")
+    deliver("one", [(1, "a")])
+    schema = spark.createDataFrame([], "id bigint, v string").schema
+
+    def run(**kw):
+        load_new_files(spark, spec, f"{fresh_dir}/one", f"{fresh_dir}/checkpoint", fmt="parquet", schema=schema,
+                       reader_options={"recursiveFileLookup": "true"}, **kw)
+
+    with pytest.raises(Exception, match="broken"):
+        run(transform=lambda batch: batch.withColumn("v", F.raise_error(F.lit("broken")).cast("string")))
+    loader.load(spark, spec, spark.createDataFrame([(9, "other")], schema), typed=True)
+    run()
+    assert values() == ["a", "other"]
+
+
+def test_named_loads_count_once_in_every_mode(spark, fresh_dir):
+    """A repeat is recognised even after another load replaced the table's rows."""
+    schema = spark.createDataFrame([], "id bigint, v bigint").schema
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    for mode in ("append", "truncate", "rebuild", "upsert"):
+        spec = LoadSpec("t_stream", f"named_{mode}", DeclaredSchema.from_struct(schema), mode, options=LoadOptions(stat_update=False),
+                        warehouse_dir=f"{fresh_dir}/named", primary_key=["id"], incremental_key="v")
+        loader.load(spark, spec, rows((1, 1)), typed=True)
+        assert not loader.load(spark, spec, rows((2, 2)), typed=True, run="first").repeated
+        after = sorted(map(tuple, loader.read_table(spark, spec.qualified).collect()))
+        assert loader.load(spark, spec, rows((2, 2)), typed=True, run="first").repeated
+        assert sorted(map(tuple, loader.read_table(spark, spec.qualified).collect())) == after
+        other = LoadSpec("t_stream", spec.table, spec.schema, "truncate", options=spec.options, warehouse_dir=spec.warehouse_dir)
+        loader.load(spark, other, rows((3, 3)), typed=True)
+        assert loader.load(spark, spec, rows((2, 2)), typed=True, run="first").repeated
+        assert [tuple(r) for r in loader.read_table(spark, spec.qualified).collect()] == [(3, 3)]

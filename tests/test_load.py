@@ -197,3 +197,37 @@ def test_option_words_are_honoured_or_refused():
     for words in (["BLANKSASNULL"], ["IGNOREHEADER"]):
         with pytest.raises(SpecError):
             LoadOptions.from_copy_params(words)
+
+
+def test_old_rows_read_the_default_of_an_added_column(spark, fresh_dir):
+    old = spec_for(spark, fresh_dir, "rollout", "append", PAIRS[:3])
+    loader.load(spark, old, spark.createDataFrame([("1", None, "a")], "id string, updated_at string, name string"))
+    new = spec_for(spark, fresh_dir, "rollout", "append", [*PAIRS[:3], ("tier", "int2 DEFAULT 5")], default_old_rows=True)
+    loader.load(spark, new, text_batch(spark, [("2", None, "b", None), ("3", None, "c", "7")]))
+    loader.load(spark, old, spark.createDataFrame([("4", None, "d")], "id string, updated_at string, name string"))
+    assert {r["id"]: r["tier"] for r in loader.read_table(spark, new.qualified).collect()} == {1: 5, 2: None, 3: 7, 4: 5}
+
+
+def test_a_stopped_swap_is_put_right_by_the_next_load(spark, fresh_dir):
+    spec = spec_for(spark, fresh_dir, "swapped", "append", PAIRS[:1])
+    loader.load(spark, spec, spark.createDataFrame([("1",)], "id string"))
+    spark.sql(f"ALTER TABLE {spec.qualified} RENAME TO {tables._aside(spec.qualified)}")
+    loader.load(spark, spec, spark.createDataFrame([("2",)], "id string"))
+    assert rows_of(spark, spec.qualified) == [(1,), (2,)]
+
+
+def test_repairing_repeated_keys_keeps_the_newest_rows(spark, fresh_dir):
+    from quayside.operators.repair import repair_keys
+
+    schema = "id int, updated_at timestamp, name string, tier int"
+    day = lambda n: dt.datetime(2024, 1, n)
+    rows = [(1, day(1), "old", 1), (1, day(2), "new", 1), (1, day(2), "new", 1), (1, day(2), "New", 1), (1, day(2), "low", 0),
+            (1, None, "undated", 9), (2, None, "only", None), (2, None, "only", None), (None, day(1), "x", 1), (None, day(1), "x", 1)]
+    location = f"{fresh_dir}/repair/v-1"
+    tables.adopt_rows(spark, "t_load.repaired", spark.createDataFrame(rows, schema), location, "t_load", warehouse_dir=fresh_dir)
+    assert repair_keys(spark, "t_load.repaired", ["id"], ["updated_at", "tier"], "t_load.repaired_removed") == 5
+    kept = [(1, day(2), "new", 1), (1, day(2), "New", 1), (2, None, "only", None), rows[8], rows[9]]
+    found = lambda name: sorted(map(str, map(tuple, loader.read_table(spark, name).collect())))
+    assert found("t_load.repaired") == sorted(map(str, kept))
+    assert sorted(found("t_load.repaired") + found("t_load.repaired_removed")) == sorted(map(str, rows))
+    assert repair_keys(spark, "t_load.repaired", ["id"], ["updated_at", "tier"], "t_load.repaired_removed") == 0
