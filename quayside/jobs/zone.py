@@ -89,8 +89,8 @@ class Zone:
     def parsed_json(self, truncate: bool = False) -> DataFrame:
         return landing.parse_json_lines(self.json_lines(), self.schema(), truncate=truncate)
 
-    def csv_rows(self, prefix: str = CSV_PREFIX, truncate: bool = False) -> DataFrame:
-        objects = landing.objects_with_prefix(self.files, prefix)
+    def csv_rows(self, prefix: str = CSV_PREFIX, truncate: bool = False, bucket: str | None = None) -> DataFrame:
+        objects = landing.objects_with_prefix(self.files, prefix, bucket)
         lines = landing.lines_of(objects, self.lines, prefix)
         return landing.parse_delimited_lines(lines, self.schema(), sep="|", header_lines=1, truncate=truncate)
 
@@ -383,6 +383,30 @@ def upsert_outcome_counts(spark: SparkSession, zone_dir: str) -> DataFrame:
     )
 
 
+def find_missed_updates(spark: SparkSession, zone_dir: str) -> DataFrame:
+    """Accounts whose newest exported version never reached the warehouse table.
+
+    Every export is reduced to one version per id before it is compared, so no full
+    rows are shuffled.  ``formats`` names the exports that hold that version.
+    """
+    z = Zone(spark, zone_dir)
+    exports = {"json": z.parsed_json().where(F.col("outcome") == "good"),
+               "csv": z.csv_rows(bucket=ACCOUNTS_BUCKET).where(F.col("malformed").isNull()), "parquet": z.staged}
+    newest = None
+    for fmt, rows in exports.items():
+        part = (rows.where(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull()).groupBy(KEY)
+                .agg(F.max(VERSION).alias("version")).withColumn("format", F.lit(fmt)))
+        newest = part if newest is None else newest.unionByName(part)
+    exported = (newest.groupBy(KEY).agg(F.max("version").alias("export_version"), F.collect_list(F.struct("format", "version")).alias("found"))
+                .withColumn("found", F.filter("found", lambda f: f["version"] == F.col("export_version"))))
+    table = (z.warehouse.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max(VERSION).alias("table_version"))
+             .withColumn("known", F.lit(True)))
+    behind = F.col("table_version").isNull() | (F.col("table_version") < F.col("export_version"))
+    return exported.join(table, KEY, "left").where(behind).select(
+        KEY, "export_version", "table_version", F.col("known").isNull().alias("missing"),
+        F.array_join(F.sort_array("found.format"), ",").alias("formats"))
+
+
 # ---------------------------------------------------------------- configured loads
 
 

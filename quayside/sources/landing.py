@@ -142,13 +142,13 @@ def parse_delimited_lines(lines: DataFrame, schema: DeclaredSchema, *, sep: str
     """Split delimited lines into declared columns by position.
 
     The first ``header_lines`` lines of each object are skipped.  Output:
-    ``file_key, line_no``, the typed declared columns, and ``malformed``
-    (``field_count`` or the first column whose value does not convert).
+    ``file_key, line_no``, the typed declared columns, ``malformed``
+    (``field_count`` or the first column whose value does not convert) and ``line``.
     """
     body = lines.where(F.col("line_no") > header_lines)
     parts = F.split(F.col("line"), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
     n = len(schema.columns)
-    with_parts = body.select("file_key", "line_no", parts.alias("_fields"))
+    with_parts = body.select("file_key", "line_no", "line", parts.alias("_fields"))
     count_ok = F.size("_fields") == n
     raw_names = [f"_raw{i}" for i in range(n)]
     val_names = [f"_val{i}" for i in range(n)]
@@ -156,15 +156,25 @@ def parse_delimited_lines(lines: DataFrame, schema: DeclaredSchema, *, sep: str
     for i in range(n):
         field = F.element_at(F.col("_fields"), i + 1)
         raw_cols.append(F.when(count_ok, F.when(field != "", field)).alias(raw_names[i]))
-    split = with_parts.select("file_key", "line_no", count_ok.alias("_count_ok"), *raw_cols)
+    split = with_parts.select("file_key", "line_no", "line", count_ok.alias("_count_ok"), *raw_cols)
     converted = evaluated_once(split.select(
-        "file_key", "line_no", "_count_ok", *raw_names,
+        "file_key", "line_no", "line", "_count_ok", *raw_names,
         *[typed_value(F.col(r), c, timeformat_auto).alias(v)
           for c, r, v in zip(schema.columns, raw_names, val_names)]))
     raws = [(c.name, F.col(r), F.col(v)) for c, r, v in zip(schema.columns, raw_names, val_names)]
     malformed = F.when(~F.col("_count_ok"), F.lit("field_count")).otherwise(first_bad_column(raws))
     cols = [(cut_width(F.col(v), c) if truncate else F.col(v)).alias(c.name) for c, v in zip(schema.columns, val_names)]
-    return converted.select("file_key", "line_no", *cols, malformed.alias("malformed"))
+    return converted.select("file_key", "line_no", *cols, malformed.alias("malformed"), "line")
+
+
+def judged_delimited(rows: DataFrame, schema: DeclaredSchema) -> DataFrame:
+    """Parsed delimited lines in the form of parsed JSON lines: with outcome, reason and column."""
+    bad = F.col("malformed")
+    count = bad == "field_count"
+    return rows.select(
+        "file_key", "line_no", "line", F.when(bad.isNull(), "good").otherwise("bad").alias("outcome"),
+        F.when(count, "field_count").when(bad.isNotNull(), "bad_value").alias("reason"),
+        F.when(~count, bad).alias("column"), *[quote_name(c) for c in schema.names])
 
 
 def fail_on_malformed(rows: DataFrame, flag: str = "malformed") -> DataFrame:
