@@ -269,6 +269,24 @@ WITH c AS ({CSV_ROWS_SQL})
 SELECT file_key, line_no, {_NAMES} FROM c WHERE NOT EXISTS (SELECT 1 FROM c WHERE malformed IS NOT NULL)
 """
 
+# The delimited lines of one bucket's objects.
+BUCKET_CSV_ROWS_SQL = f"""
+SELECT * FROM ({CSV_ROWS_SQL}) WHERE file_key IN (SELECT file_key FROM landed_files WHERE bucket = 'lake-landing-01')
+"""
+
+MISSED_UPDATES_SQL = f"""
+WITH exported AS (
+  SELECT id, updated_at, 'json' AS fmt FROM ({GOOD_JSON_ROWS_SQL})
+  UNION ALL SELECT id, updated_at, 'csv' FROM ({BUCKET_CSV_ROWS_SQL}) WHERE malformed IS NULL
+  UNION ALL SELECT id, updated_at, 'parquet' FROM staged_rows),
+newest AS (SELECT id, max(updated_at) AS export_version FROM exported WHERE id IS NOT NULL GROUP BY id HAVING max(updated_at) IS NOT NULL),
+known AS (SELECT id, max(updated_at) AS table_version, true AS known FROM warehouse_rows WHERE id IS NOT NULL GROUP BY id)
+SELECT n.id, n.export_version, k.table_version, k.known IS NULL AS missing,
+       (SELECT string_agg(DISTINCT e.fmt, ',' ORDER BY e.fmt) FROM exported e WHERE e.id = n.id AND e.updated_at = n.export_version) AS formats
+FROM newest n LEFT JOIN known k ON k.id = n.id
+WHERE k.table_version IS NULL OR k.table_version < n.export_version
+"""
+
 
 DECLARED_TZ_BATCH_SQL = """
 SELECT id, CAST(updated_at AS TIMESTAMPTZ) AS updated_at, status, CAST(credit AS DOUBLE) AS credit, tier, label
