@@ -1,90 +1,176 @@
-"""Run every configured load of a landing zone.
+"""Run every configured load of a landing zone, and log each run.
 
-For each configured load (a ``load_specs`` row): check it; find its source
-objects under the bucket and key prefix (a ``{{ ds }}`` placeholder is
-filled with each run date that has objects, oldest first); read them in the
-spec's format (JSON lines, delimited lines or Parquet rows); and load them
-with the spec's schema, mode, keys and layout.  A failed load (a bad line in
-a strict load, a malformed row) leaves its table as it was and is reported;
-the remaining loads still run.
+For each configured load (a ``load_specs`` row): check it; read what lies under
+its bucket and key prefix, once for all run dates of a ``{{ ds }}`` placeholder;
+find the worst fault of every run's batch in the same pass; and load the batches
+without fault, oldest first, with the load's schema, mode, keys and layout.  A
+faulty run leaves its table as it was, and the others still run.  Tables are
+loaded side by side, the runs of one table in order.
 
-Output: one row per configured load and run date with the outcome.
+Runs are named loads (``quayside.operators.runs``): when a whole job is repeated
+under its old name, runs that were published stay as they are.
 """
 
 from __future__ import annotations
 
-import re
+import datetime as dt
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs.zone import JSON_SUFFIXES, Zone
-from quayside.operators.ingest import strict_rows
-from quayside.operators.load import load
+from quayside.jobs.zone import Zone
+from quayside.operators import tables
+from quayside.operators.conform import typed_value
+from quayside.operators.ingest import RUN_DATE
+from quayside.operators.load import load, stage_batch
+from quayside.operators.runs import Run
 from quayside.plans.catalog import spec_from_row, validate_specs
-from quayside.plans.spec import LoadSpec, SpecError
+from quayside.plans.spec import LoadSpec
+from quayside.session import run_token
 from quayside.sources import landing
+from quayside.sources.schema_files import quote_name
 
-TEMPLATE = re.compile(r"\{\{\s*ds\s*\}\}")
-RESULT_SCHEMA = ("spec_id bigint, table_name string, load_type string, run_date string, "
-                 "outcome string, error string, batch_rows bigint")
-
-
-def run_dates(z: Zone, bucket: str, key: str) -> list[str | None]:
-    """Run dates with objects for a templated key (metadata: at most one per day)."""
-    if not TEMPLATE.search(key):
-        return [None]
-    head = TEMPLATE.split(key)[0]
-    objs = landing.objects_with_prefix(z.files, head, bucket).where(F.col("ds").isNotNull())
-    return [str(r[0]) for r in objs.select("ds").distinct().orderBy("ds").collect()]
-
-
-def source_rows(z: Zone, spec: LoadSpec, bucket: str, prefix: str) -> DataFrame:
-    """The batch of one configured load: parsed lines or Parquet rows under the prefix."""
-    fmt = spec.options.fmt
-    if fmt == "parquet":
-        rows = z.staged.where(F.startswith(F.col("file_key"), F.lit(prefix)))
-        return rows
-    if fmt == "csv":
-        objects = landing.objects_with_prefix(z.files, prefix, bucket)
-        lines = landing.lines_of(objects, z.lines, prefix)
-        parsed = landing.parse_delimited_lines(lines, spec.schema, sep=spec.options.reader_options.get("sep", "|"),
-                                               header_lines=spec.options.header_lines, truncate=spec.options.truncate_columns)
-        return landing.fail_on_malformed(parsed).select(*spec.schema.names)
-    objects = landing.objects_with_prefix(z.files, prefix, bucket, JSON_SUFFIXES)
-    lines = landing.lines_of(objects, z.lines, prefix)
-    parsed = landing.parse_json_lines(lines, spec.schema, truncate=spec.options.truncate_columns)
-    return strict_rows(parsed, spec.schema.names)
-
-
-def run_load_specs(spark: SparkSession, zone_dir: str, warehouse_dir: str) -> DataFrame:
-    """Run every configured load; return one outcome row per load and run date."""
+#: The faults of a batch, worst first: no JSON object or a wrong field count, a value that does not convert, an over-wide string.
+FAULTS = ("bad_line", "bad_value", "too_wide")
+OUTCOMES = "spec_id bigint, run_date date, outcome string, reason string, rows_read bigint"
+LOG = ("spec_id bigint, run_date date, attempt int, mode string, rows_read bigint, rows_rejected bigint, "
+       "rows_written bigint, table_rows bigint, table_version bigint, table_name string")
+#: So many tables are loaded at the same time.
+SIDE_BY_SIDE = 8
+
+
+@dataclass
+class Batch:
+    """One run's batch: its date, its rows and the worst fault among them."""
+
+    run_date: dt.date | None
+    rows: int
+    fault: str | None
+
+
+def too_wide(spec: LoadSpec) -> Column:
+    """Whether a typed row holds a string over its declared width, where the load does not cut it."""
+    wide = [F.octet_length(quote_name(c.name)) > c.byte_limit for c in spec.schema.columns if c.byte_limit]
+    found = reduce(lambda a, b: a | b, [F.coalesce(w, F.lit(False)) for w in wide], F.lit(False))
+    return F.lit(False) if spec.options.truncate_columns else found
+
+
+def judged_rows(z: Zone, spec: LoadSpec, bucket: str, key: str) -> DataFrame:
+    """Every row under a configured key with its run_date and fault (0 worst, NULL for none), typed by the schema."""
+    head, *tail = RUN_DATE.split(key)
+    names = [quote_name(n) for n in spec.schema.names]
+    if spec.options.fmt == "parquet":
+        objects = landing.objects_with_prefix(z.files, head, bucket).select("file_key").distinct()
+        raw = z.staged.where(F.startswith("file_key", F.lit(head))).join(objects, "file_key", "left_semi")
+        known = {c.lower(): c for c in raw.columns}
+        value = lambda c: F.col(known[c.name.lower()]) if c.name.lower() in known else F.lit(None)
+        typed = [typed_value(value(c), c).alias(c.name) for c in spec.schema.columns]
+        lost = [value(c).isNotNull() & typed_value(value(c), c).isNull() for c in spec.schema.columns]
+        rows = raw.select("file_key", F.when(reduce(lambda a, b: a | b, lost), 1).alias("fault"), *typed)
+    else:
+        lines = z.text_lines(bucket, head)
+        if spec.options.fmt == "json":
+            parsed = landing.parse_json_lines(lines, spec.schema, truncate=spec.options.truncate_columns)
+        else:
+            parsed = landing.judged_delimited(landing.parse_delimited_lines(
+                lines, spec.schema, sep=spec.options.reader_options.get("sep", ","),
+                header_lines=0, truncate=spec.options.truncate_columns), spec.schema)
+            header = F.col("line_no") <= spec.options.header_lines
+            parsed = parsed.withColumn("outcome", F.when(header, "blank").otherwise(F.col("outcome")))
+        fault = F.when(F.col("outcome") == "blank", -1).when(F.col("reason") == "bad_value", 1).when(F.col("outcome") == "bad", 0)
+        rows = parsed.select("file_key", fault.alias("fault"), *names)
+    date = F.substring("file_key", len(head) + 1, 10).try_cast("date") if tail else F.lit(None).cast("date")
+    judged = rows.select(date.alias("_run_date"), F.when(F.col("fault").isNotNull(), F.col("fault")).when(too_wide(spec), 2).alias("_fault"),
+                         "file_key", *names)
+    if tail:
+        judged = judged.where(F.startswith("file_key", F.concat(F.lit(head), F.col("_run_date").cast("string"), F.lit(tail[0]))))
+    return judged.drop("file_key")
+
+
+def batches(judged: DataFrame, first: dt.date, last: dt.date) -> list[Batch]:
+    """The runs that have anything to read, in date order: at most one for each day."""
+    found = judged.groupBy("_run_date").agg(F.count_if(F.coalesce(F.col("_fault"), F.lit(0)) >= 0).alias("rows"),
+                                            F.min(F.when(F.col("_fault") >= 0, F.col("_fault"))).alias("fault"))
+    inside = F.col("_run_date").isNull() | F.col("_run_date").between(F.lit(first), F.lit(last))
+    return [Batch(r["_run_date"], r["rows"], None if r["fault"] is None else FAULTS[r["fault"]])
+            for r in found.where(inside).orderBy("_run_date").collect()]
+
+
+class LoadLog:
+    """A table with one row for every run of a load, failed ones too; each run is written once."""
+
+    def __init__(self, spark: SparkSession, name: str, warehouse_dir: str):
+        self.spark, self.name = spark, name
+        if not tables.table_exists(spark, name):
+            namespace, table = name.split(".")
+            tables.adopt_rows(spark, name, spark.createDataFrame([], LOG), f"{warehouse_dir}/{namespace}.db/{table}/v-1", namespace,
+                              warehouse_dir=warehouse_dir)
+        published = spark.table(name).where("rows_read IS NOT NULL").groupBy("table_name").agg(F.max("table_version").alias("n"))
+        self.versions = defaultdict(int, {r["table_name"]: r["n"] for r in published.collect()})
+
+    def add(self, run: str, spec_id: int, spec: LoadSpec, batch: Batch, attempt: int, rejected: int | None) -> None:
+        """Log a run: ``rejected`` is None if it failed."""
+        entry = Run(self.spark, self.name, run)
+        if entry.done():
+            return
+        name, loaded = spec.qualified, rejected is not None
+        self.versions[name] += loaded
+        exists = tables.table_exists(self.spark, name)
+        row = (spec_id, batch.run_date, attempt, spec.load_type, batch.rows if loaded else None, rejected,
+               batch.rows - rejected if loaded else 0, self.spark.table(name).count() if exists else 0, self.versions[name], name)
+        entry.append(self.spark.createDataFrame([row], LOG).coalesce(1), None)
+
+
+def run_load_specs(spark: SparkSession, zone_dir: str, warehouse_dir: str, *, log_table: str | None = None,
+                   repeat_first: bool = False, job: str | None = None,
+                   first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    """Run every configured load for every run date from ``first`` to ``last`` that has data.
+
+    Returns spec_id, run_date, outcome (``invalid``, ``no_data``, ``failed`` or ``loaded``),
+    reason (the failed check, or the worst fault of the batch) and rows_read.  Runs are
+    logged in ``log_table`` where one is named; with ``repeat_first`` each load with a
+    run date then repeats its earliest run.  ``job`` names the job, for a repeat of all of it.
+    """
     z = Zone(spark, zone_dir)
+    job = job or run_token().replace("_", "-")
     checks = {r["spec_id"]: r["error"] for r in validate_specs(z.specs, z.schemas).collect()}
-    results = []
+    log = LoadLog(spark, log_table, warehouse_dir) if log_table else None
+    by_table: dict[tuple[str, str], list[Row]] = defaultdict(list)
     for row in z.specs.orderBy("spec_id").collect():
-        sid, error = row["spec_id"], checks.get(row["spec_id"])
-        if error is not None:
-            results.append((sid, row["table_name"], row["load_type"], None, "invalid", error, None))
-            continue
-        try:
-            spec = spec_from_row(spark, row, z.schemas, warehouse_dir)
-        except SpecError as exc:
-            results.append((sid, row["table_name"], row["load_type"], None, "invalid", str(exc), None))
-            continue
-        dates = run_dates(z, row["s3_bucket"], row["s3_key"])
-        if not dates:
-            results.append((sid, spec.table, spec.load_type, None, "no_data", None, 0))
-        for ds in dates:
-            prefix = TEMPLATE.sub(ds, row["s3_key"]) if ds else row["s3_key"]
-            batch = source_rows(z, spec, row["s3_bucket"], prefix)
-            try:
-                n = batch.count()
-                if n == 0:
-                    results.append((sid, spec.table, spec.load_type, ds, "no_data", None, 0))
-                    continue
-                load(spark, spec, batch, typed=spec.options.fmt != "parquet")
-                results.append((sid, spec.table, spec.load_type, ds, "loaded", None, n))
-            except Exception as exc:
-                results.append((sid, spec.table, spec.load_type, ds, "failed", str(exc), None))
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+        by_table[row["namespace"].lower(), row["table_name"].lower()].append(row)
+
+    def run_one(row: Row) -> list[tuple]:
+        sid = row["spec_id"]
+        if checks[sid] is not None:
+            return [(sid, None, "invalid", checks[sid], None)]
+        spec = spec_from_row(spark, row, z.schemas, warehouse_dir)
+        out = []
+        with stage_batch(spark, judged_rows(z, spec, row["s3_bucket"], row["s3_key"]), spec.namespace) as judged:
+            found = batches(judged, first, last)
+            again = found[:1] if repeat_first and RUN_DATE.search(row["s3_key"]) else []
+            for attempt, batch in [(1, b) for b in found] + [(2, b) for b in again]:
+                run = f"{job}-{sid}-{batch.run_date or 'all'}-{attempt}"
+                rejected = None
+                if batch.fault is None:
+                    rows = judged.where(F.col("_run_date").eqNullSafe(F.lit(batch.run_date)) & F.col("_fault").isNull()).drop("_run_date", "_fault")
+                    try:
+                        rejected = load(spark, spec, rows, typed=True, run=run).rejected
+                    except Exception as exc:
+                        batch = replace(batch, fault=str(exc)[:200])
+                if log:
+                    log.add(run, sid, spec, batch, attempt, rejected)
+                if attempt == 1:
+                    out.append((sid, batch.run_date, "failed", batch.fault, None) if batch.fault else
+                               (sid, batch.run_date, "loaded", None, batch.rows))
+        return out or [(sid, None, "no_data", None, None)]
+
+    # Made before the loads, which would otherwise race to make them.
+    for namespace in {n for n, _ in by_table}:
+        tables.ensure_namespace(spark, namespace, warehouse_dir)
+    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+        results = pool.map(lambda rows: [r for row in rows for r in run_one(row)], by_table.values())
+        return spark.createDataFrame([r for part in results for r in part], OUTCOMES)

@@ -20,6 +20,7 @@ from quayside.operators import audit
 from quayside.operators.conform import batch_to_declared, fill_target as shape_to_target
 from quayside.operators.layout import column_bounds, zorder_column
 from quayside.operators.load import upsert_frames
+from quayside.session import path_exists
 from quayside.sources import landing
 from quayside.sources.schema_files import (
     map_declared_types as map_types,
@@ -83,6 +84,13 @@ class Zone:
         objects = landing.objects_with_prefix(self.files, prefix, bucket, JSON_SUFFIXES)
         return landing.lines_of(objects, self.lines, prefix)
 
+    def text_lines(self, bucket: str, prefix: str) -> DataFrame:
+        """All lines of one bucket's text objects under a key prefix, from every table that holds lines."""
+        lines = landing.lines_of(landing.objects_with_prefix(self.files, prefix, bucket), self.lines, prefix)
+        if path_exists(self.spark, f"{self.folder}/ops_lines.parquet"):
+            lines = lines.unionByName(landing.objects_with_prefix(self.table("ops_lines"), prefix, bucket), allowMissingColumns=True)
+        return lines.select("file_key", "line_no", "line")
+
     def json_objects(self, bucket: str = ACCOUNTS_BUCKET, prefix: str = JSON_PREFIX) -> DataFrame:
         return landing.objects_with_prefix(self.files, prefix, bucket, JSON_SUFFIXES)
 

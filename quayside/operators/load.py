@@ -54,6 +54,7 @@ class LoadResult:
     added_columns: list[str]
     mode: str
     repeated: bool = False
+    rejected: int = 0
 
 
 @contextmanager
@@ -155,8 +156,8 @@ def rebuild_table(spark: SparkSession, spec: LoadSpec, batch: DataFrame, run: Ru
 
 
 def upsert_rows(spark: SparkSession, name: str, batch: DataFrame, keys: list[str], version: str,
-                *, broadcast_keys: bool | None = None, run: Run | None = None) -> None:
-    """Merge the batch into the table by key and version, publishing in one step."""
+                *, broadcast_keys: bool | None = None, run: Run | None = None) -> int:
+    """Merge the batch into the table by key and version, publishing in one step; return the rows left out as stale."""
     info = tables.describe(spark, name)
     bucketing = info.bucketing
     namespace = name.split(".")[0].strip("`")
@@ -170,12 +171,14 @@ def upsert_rows(spark: SparkSession, name: str, batch: DataFrame, keys: list[str
             broadcast_keys = fits_broadcast(spark, observation.get, staged.schema, keys, version)
         target = spark.table(name)
         frames = upsert_frames(spark, target, staged, keys, version, broadcast_keys=broadcast_keys)
-        entering = fill_target(frames.entering, target.schema, info.defaults)
+        entered = Observation(f"entering_{run_token()}")
+        entering = fill_target(frames.entering, target.schema, info.defaults).observe(entered, F.count(F.lit(1)).alias("n"))
         result = UpsertFrames(frames.survivors, frames.superseded, entering, frames.rejected).result(target.columns)
         if bucketing is None:
             result = sort_within(result, info.sortkey, info.sort_type, spread_of=target)
         path = write_table_version(spark, name, result, full_layout=False, info=info, run=run)
         tables.publish_location(spark, name, path)
+        return (observation.get.get("_n") or 0) - (entered.get.get("n") or 0)
 
 
 def upsert_frames(spark: SparkSession, target: DataFrame, batch: DataFrame, keys: list[str], version: str,
@@ -213,6 +216,7 @@ def load(spark: SparkSession, spec: LoadSpec, batch: DataFrame, *, typed: bool =
     named = Run(spark, name, run) if run else None
     if named and named.done():
         return LoadResult(name, created, added, spec.load_type, repeated=True)
+    rejected = 0
     if spec.load_type == "append":
         append_rows(spark, name, rows, named)
     elif spec.load_type == "truncate":
@@ -220,12 +224,12 @@ def load(spark: SparkSession, spec: LoadSpec, batch: DataFrame, *, typed: bool =
     elif spec.load_type == "rebuild":
         rebuild_table(spark, spec, rows, named)
     else:
-        upsert_rows(spark, name, rows, spec.primary_key, spec.incremental_key, run=named)
+        rejected = upsert_rows(spark, name, rows, spec.primary_key, spec.incremental_key, run=named)
     if named:
         named.mark_done()
     if spec.options.stat_update:
         analyze(spark, name)
-    return LoadResult(name, created, added, spec.load_type)
+    return LoadResult(name, created, added, spec.load_type, rejected=rejected)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

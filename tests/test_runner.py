@@ -49,6 +49,7 @@ def write_zone(spark, folder):
         dict(base, spec_id=4, table_name="bad", s3_key="in/", load_type="merge", copy_params=[]),
         dict(base, spec_id=5, table_name="none", s3_key="in/none/ds={{ ds }}/", load_type="append",
              copy_params=["JSON 'auto'"]),
+        dict(base, spec_id=6, table_name="strict", s3_key="in/csv/", load_type="append", copy_params=["JSON 'auto'"]),
     ]
     names = [c.split()[0] for c in SPEC_COLUMNS.split(", ")]
     spark.createDataFrame([tuple(s[n] for n in names) for s in specs], SPEC_COLUMNS).write.parquet(
@@ -57,10 +58,18 @@ def write_zone(spark, folder):
 
 def test_runner_loads_every_configured_load(spark, fresh_dir):
     write_zone(spark, f"{fresh_dir}/zone")
-    out = {(r["spec_id"], r["run_date"]): (r["outcome"], r["batch_rows"])
-           for r in run_load_specs(spark, f"{fresh_dir}/zone", f"{fresh_dir}/wh").collect()}
-    assert out == {(1, "2024-01-01"): ("loaded", 1), (1, "2024-01-02"): ("loaded", 1), (2, None): ("loaded", 2),
-                   (3, None): ("loaded", 1), (4, None): ("invalid", None), (5, None): ("no_data", 0)}
-    got = sorted((r["id"], r["name"]) for r in read_table(spark, "z.j").collect())
-    assert got == [(1, "new"), (2, "b"), (3, "c")]
-    assert [(r["id"], r["name"]) for r in read_table(spark, "z.p").collect()] == [(7, "pq")]
+    day = lambda n: dt.date(2024, 1, n)
+    for _ in range(2):
+        # The second time the whole job is repeated under its name, which changes nothing.
+        out = run_load_specs(spark, f"{fresh_dir}/zone", f"{fresh_dir}/wh", log_table="z.load_log", repeat_first=True, job="nightly")
+        assert {(r["spec_id"], r["run_date"]): (r["outcome"], r["reason"], r["rows_read"]) for r in out.collect()} == {
+            (1, day(1)): ("loaded", None, 1), (1, day(2)): ("loaded", None, 1), (2, None): ("loaded", None, 2),
+            (3, None): ("loaded", None, 1), (4, None): ("invalid", "load_type", None), (5, None): ("no_data", None, None),
+            (6, None): ("failed", "bad_line", None)}
+        got = sorted((r["id"], r["name"]) for r in read_table(spark, "z.j").collect())
+        assert got == [(1, "new"), (2, "b"), (3, "c")]
+        assert [(r["id"], r["name"]) for r in read_table(spark, "z.p").collect()] == [(7, "pq")]
+        log = read_table(spark, "z.load_log").drop("table_name").collect()
+        assert sorted(map(tuple, log), key=str) == sorted([
+            (1, day(1), 1, "append", 1, 0, 1, 1, 1), (1, day(2), 1, "append", 1, 0, 1, 2, 2), (1, day(1), 2, "append", 1, 0, 1, 3, 3),
+            (2, None, 1, "upsert", 2, 0, 2, 3, 4), (3, None, 1, "rebuild", 1, 0, 1, 1, 1), (6, None, 1, "append", None, None, 0, 0, 0)], key=str)
