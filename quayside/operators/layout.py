@@ -11,7 +11,7 @@ Layout changes where rows are stored, never their values.
   so every file is sorted and file ranges do not overlap.  Within buckets
   the writer sorts each bucket file.
 * Interleaved sort key: the same on the Z-order value of the key columns
-  (``quayside.functions.zorder``), with each column binned at its quantiles.
+  (``quayside.functions.zorder``); rows of one value are ordered by their quantiles.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.zorder import BITS, as_number, bin_value, interleave, quantile_bin
 from quayside.sources.schema_files import quote_name
 
-Z = "_zorder_value"
+Z = ["_zorder_value", "_zorder_of_quantiles"]
+#: Shares of the rows that are told apart within one Z-order value, for each column.
+QUANTILES = 32
 
 
 def bucket_id(keys: list[str], buckets: int) -> Column:
@@ -65,13 +68,35 @@ def zorder_column(df: DataFrame, columns: list[str], bounds: dict[str, tuple] |
     return interleave(bins)
 
 
-def clustering_column(df: DataFrame, columns: list[str]) -> Column:
-    """Z-order value over quantile bins of columns of any ordered type (one aggregation finds the quantiles)."""
+def clustering_columns(df: DataFrame, columns: list[str]) -> list[Column]:
+    """What rows are ordered by under an interleaved key, for columns of any ordered type.
+
+    First the Z-order value over equal-width bins, as ``zorder_column`` gives it; then
+    that over quantile bins, which divides the rows where an outlier leaves most of
+    them in one equal-width bin.  One aggregation finds all bounds.
+    """
     kinds = {f.name.lower(): f.dataType for f in df.schema.fields}
+    plain = [quote_name(c) if isinstance(kinds[c.lower()], T.NumericType) else None for c in columns]
     numbers = [as_number(F.col(quote_name(c)), kinds[c.lower()]) for c in columns]
-    shares = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    found = df.agg(*[F.percentile_approx(n, shares, 4096).alias(f"q{i}") for i, n in enumerate(numbers)]).first()
-    return interleave([quantile_bin(n, sorted(set(q or []))) for n, q in zip(numbers, found)])
+    shares = [i / QUANTILES for i in range(1, QUANTILES)]
+    aggregates = []
+    for i, (name, number) in enumerate(zip(plain, numbers)):
+        value = F.col(name) if name else number
+        aggregates += [F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}"), F.percentile_approx(number, shares, 4096).alias(f"q{i}")]
+    found = df.agg(*aggregates).first()
+
+    def equal_width(i: int) -> Column:
+        low, high = found[f"lo{i}"], found[f"hi{i}"]
+        if plain[i]:
+            return bin_value(plain[i], low, high)
+        if low is None or low == high:
+            return F.lit(0)
+        share = F.floor((numbers[i] - low) * (1 << BITS) / (high - low)).cast("int")
+        return F.coalesce(F.least(share, F.lit((1 << BITS) - 1)), F.lit(0))
+
+    several = range(len(columns))
+    return [interleave([equal_width(i) for i in several]),
+            interleave([quantile_bin(numbers[i], sorted(set(found[f"q{i}"] or []))) for i in several])]
 
 
 def order_for_storage(df: DataFrame, sortkey: list[str], sort_type: str,
@@ -80,11 +105,11 @@ def order_for_storage(df: DataFrame, sortkey: list[str], sort_type: str,
     if not sortkey:
         return df
     if sort_type == "interleaved" and len(sortkey) > 1:
-        z = df.withColumn(Z, clustering_column(df, sortkey))
+        z = df.withColumns(dict(zip(Z, clustering_columns(df, sortkey))))
         # The hash of the row lets many rows of one value be dealt to several tasks.
-        by = [F.col(Z), F.xxhash64(*[F.col(quote_name(c)) for c in df.columns])]
+        by = [*Z, F.xxhash64(*[F.col(quote_name(c)) for c in df.columns])]
         ranged = z.repartitionByRange(partitions, *by) if partitions else z.repartitionByRange(*by)
-        return ranged.sortWithinPartitions(Z).drop(Z)
+        return ranged.sortWithinPartitions(*Z).drop(*Z)
     cols = [F.col(quote_name(k)) for k in sortkey]
     # Rows without a key value have no range to keep apart, so their hash deals them to several tasks.
     keyless = reduce(or_, [c.isNull() for c in cols])
@@ -102,8 +127,8 @@ def sort_within(df: DataFrame, sortkey: list[str], sort_type: str, spread_of: Da
     if not sortkey:
         return df
     if sort_type == "interleaved" and len(sortkey) > 1:
-        z = clustering_column(df if spread_of is None else spread_of, sortkey)
-        return df.withColumn(Z, z).sortWithinPartitions(Z).drop(Z)
+        z = clustering_columns(df if spread_of is None else spread_of, sortkey)
+        return df.withColumns(dict(zip(Z, z))).sortWithinPartitions(*Z).drop(*Z)
     return df.sortWithinPartitions(*[F.col(quote_name(k)) for k in sortkey])
 
 

@@ -82,3 +82,16 @@ def test_rows_without_a_sort_value_are_written_by_several_tasks(spark, fresh_dir
     assert max(r["rows"] for r in files) < 1000
     known = sorted((r["min_k"], r["max_k"]) for r in files if r["min_k"] is not None)
     assert all(a[1] < b[0] for a, b in zip(known, known[1:]))
+
+
+def test_interleaved_files_follow_the_z_value(spark, fresh_dir):
+    """No row of a stored file has a smaller Z-order value than the one before it."""
+    from quayside.operators.layout import order_for_storage, zorder_column
+
+    rows = spark.range(3000).selectExpr("cast(hash(id) % 500 as int) AS a", "cast(IF(id = 7, 9999999, hash(-id) % 1000) / 7 as decimal(12,2)) AS b")
+    path = f"{fresh_dir}/z_order"
+    order_for_storage(rows, ["a", "b"], "interleaved", partitions=4).write.parquet(path)
+    stored = spark.read.parquet(path)
+    placed = stored.select(F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("at"), zorder_column(rows, ["a", "b"]).alias("z"))
+    steps = placed.withColumn("before", F.lag("z").over(Window.partitionBy("file").orderBy("at")))
+    assert steps.where("z < before").count() == 0 and stored.count() == 3000
