@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.operators import audit
@@ -63,12 +64,13 @@ def test_interleaved_layout_with_times_texts_and_an_outlier(spark, fresh_dir):
 
     rows = spark.range(4000).select(
         F.when(F.col("id") == 0, 10**12).otherwise(F.col("id")).alias("n"),
-        F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, cast(hash(id) % 1000 as int))").alias("at"),
+        F.expr("if(id = 0, timestamp_ntz'9999-01-01', timestamp_ntz'2024-01-01' + make_dt_interval(0, cast(hash(id) % 1000 as int)))").alias("at"),
         F.sha1(F.col("id").cast("string")).alias("name"))
     for number, keys in enumerate((["n", "at"], ["at", "name"])):
         path = f"{fresh_dir}/interleaved{number}"
         order_for_storage(rows, keys, "interleaved", 16).write.parquet(path)
         assert spark.read.parquet(path).count() == 4000 and file_ranges(spark, path, keys[:1]).count() >= 8
+    # One row is far off in both columns, so all others share a Z-order value and their quantiles decide.
     narrow = [r["max_n"] - r["min_n"] for r in file_ranges(spark, f"{fresh_dir}/interleaved0", ["n"]).collect()]
     assert sorted(narrow)[len(narrow) // 2] < 2500
 
