@@ -11,7 +11,7 @@ Every job here reads those tables and returns a DataFrame; none writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import cut_to_bytes
@@ -415,6 +415,22 @@ def find_missed_updates(spark: SparkSession, zone_dir: str) -> DataFrame:
         F.array_join(F.sort_array("found.format"), ",").alias("formats"))
 
 
+def build_account_history(spark: SparkSession, zone_dir: str) -> DataFrame:
+    """Every version of every account, from the warehouse and all exports, with the time in which it held.
+
+    Equal versions count once.  ``valid_to`` is the account's next later version, NULL
+    for the newest.  The intervals are found on ids and version times alone, so an
+    account with very many versions brings only two small columns into one task.
+    """
+    z = Zone(spark, zone_dir)
+    columns = [c for c in z.warehouse.columns if c in z.staged.columns]
+    versions = (z.warehouse.select(*columns).unionByName(z.staged.select(*columns))
+                .where(F.col(KEY).isNotNull() & F.col(VERSION).isNotNull()).distinct())
+    times = versions.select(KEY, VERSION).distinct().withColumn("valid_to", F.lead(VERSION).over(Window.partitionBy(KEY).orderBy(VERSION)))
+    rest = [c for c in columns if c not in (KEY, VERSION)]
+    return versions.join(times, [KEY, VERSION]).select(KEY, F.col(VERSION).alias("valid_from"), "valid_to", *rest)
+
+
 # ---------------------------------------------------------------- configured loads
 
 

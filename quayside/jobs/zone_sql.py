@@ -287,6 +287,13 @@ FROM newest n LEFT JOIN known k ON k.id = n.id
 WHERE k.table_version IS NULL OR k.table_version < n.export_version
 """
 
+ACCOUNT_HISTORY_SQL = """
+WITH v AS (SELECT * EXCLUDE (legacy_code, loaded_at) FROM warehouse_rows
+           UNION SELECT * EXCLUDE (tier, ds, file_key) FROM staged_rows)
+SELECT id, updated_at AS valid_from, (SELECT min(n.updated_at) FROM v n WHERE n.id = v.id AND n.updated_at > v.updated_at) AS valid_to,
+       status, plan, country, parent_id, site_id, credit, label
+FROM v WHERE id IS NOT NULL AND updated_at IS NOT NULL
+"""
 
 DECLARED_TZ_BATCH_SQL = """
 SELECT id, CAST(updated_at AS TIMESTAMPTZ) AS updated_at, status, CAST(credit AS DOUBLE) AS credit, tier, label

@@ -17,6 +17,8 @@ PAIRS = [
     (zone.parse_time_auto, zone_sql.UPDATED_AT_READINGS_SQL),
     (zone.scan_run_partition, zone_sql.RUN_DATE_ROWS_SQL),
     (zone.detect_new_files, zone_sql.NEW_PARQUET_OBJECTS_SQL),
+    (zone.find_missed_updates, zone_sql.MISSED_UPDATES_SQL),
+    (zone.build_account_history, zone_sql.ACCOUNT_HISTORY_SQL),
     (zone.late_arrivals, zone_sql.LATE_OBJECTS_SQL),
     (zone.truncate_document_text, zone_sql.DOCUMENT_TEXT_CUT_SQL),
     (zone.truncate_columns, zone_sql.LABEL_CUT_SQL),
