@@ -99,6 +99,7 @@ def train(labelled: DataFrame, regularisation: float = 0.002, steps: int = 300)
     """Fit the regression on a small table (url, label 0 or 1) by gradient descent.
 
     At most ``LABELLED_URLS`` rows are read; rows without a label teach nothing.
+    Without labelled rows every URL scores one half.
     """
     host, path = url_parts(F.col("url"))
     grams = F.array_distinct(_features(host, path)).alias("grams")
@@ -112,7 +113,7 @@ def train(labelled: DataFrame, regularisation: float = 0.002, steps: int = 300)
             lean += miss
             for f in features:
                 slope[f] += miss
-        weights = [w + rate * (g / len(rows) - regularisation * w) for w, g in zip(weights, slope)]
+        weights = [w + rate * (g / max(1, len(rows)) - regularisation * w) for w, g in zip(weights, slope)]
         intercept += rate * lean / max(1, len(rows))
     return UrlModel(weights, intercept)
 
