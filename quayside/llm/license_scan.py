@@ -1,9 +1,11 @@
 """Licence scanning with a positional index of rare words.
 
-The notices to look for are indexed by word and position.  A text probes that
-index for each notice with the rarest words that it shares with the notice, by
-their frequency over all documents.  Probes that agree on where a notice would have to begin propose it
-there, and its mandatory phrases must then stand in that place.
+The notices to look for are indexed by word and position.  Each notice has
+mandatory phrases.  The rarest of their words, by frequency over all documents,
+is looked up first, and each place of it in a text proposes where the notice
+would begin.  The places of the notice's other words are intersected with that
+proposal: they may lie a few words off, as in a notice with added or missing
+words.  All mandatory phrases must then stand whole, near their places.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from quayside.llm.textscan import ALPHANUMERIC, Words, distinct, slices, split_w
 #: Phrases that name a licence by themselves.
 PHRASES = [("gnu general public license", "gpl"), ("apache license", "apache"), ("cc by", "cc-by"), ("mit license", "mit")]
 
-#: Words with which a text is probed for one notice.
-PROBES = 8
+#: Words by which a part of a notice may be shifted against its rarest word.
+SLACK = 12
+#: Different words of a notice that must stand near their places.
 AGREEING = 3
 
 
@@ -49,18 +52,34 @@ NOTICES = [
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", ("with or without fee is hereby granted",)),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", ("redistribution and use in source and binary forms",)),
     Notice("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license v 2 0",)),
+    Notice("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation", ("gnu affero general public license",)),
+    Notice("cc-by-sa-4.0", "this work is licensed under a creative commons attribution sharealike 4 0 international license", ("creative commons attribution sharealike 4 0 international",)),
+    Notice("cc-by-nc-4.0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", ("creative commons attribution noncommercial 4 0 international",)),
+    Notice("cc0-1.0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work", ("waived all copyright and related or neighboring rights",)),
+    Notice("cc0-1.0", "released under cc0 1 0 universal", ("cc0 1 0",)),
+    Notice("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", ("any person or organization obtaining a copy of the software and accompanying documentation",)),
+    Notice("boost", "distributed under the boost software license version 1 0", ("boost software license",)),
+    Notice("epl-2.0", "made available under the terms of the eclipse public license 2 0", ("eclipse public license 2 0",)),
+    Notice("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", ("will the authors be held liable for any damages arising from the use of this software",)),
+    Notice("ofl-1.1", "this font software is licensed under the sil open font license version 1 1", ("sil open font license version 1 1",)),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
 ]
 
 
+class Pattern(NamedTuple):
+    """A notice as word keys: each different word with its first place, and the phrases with theirs."""
+
+    length: int
+    words: np.ndarray
+    position: np.ndarray
+    phrases: list[tuple[int, np.ndarray]]
+
+
 class Index(NamedTuple):
-    """Licence words as sorted keys, and for each where it stands in which notice."""
+    """All words of the notices as sorted keys, and the notices by those words' numbers."""
 
     vocabulary: np.ndarray
-    first: np.ndarray
-    notice: np.ndarray
-    position: np.ndarray
-    words: list[np.ndarray]
+    patterns: list[Pattern]
 
 
 def _keys(text: str) -> np.ndarray:
@@ -68,13 +87,14 @@ def _keys(text: str) -> np.ndarray:
 
 
 def build_index(notices: list[Notice]) -> Index:
-    words = [_keys(n.text) for n in notices]
-    flat = np.concatenate(words)
-    notice = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    position = np.concatenate([np.arange(len(w)) for w in words])
-    order = np.argsort(flat, kind="stable")
-    vocabulary, first = np.unique(flat[order], return_index=True)
-    return Index(vocabulary, np.append(first, len(flat)), notice[order], position[order], words)
+    vocabulary = np.unique(np.concatenate([_keys(n.text) for n in notices]))
+    patterns = []
+    for notice in notices:
+        keys = np.searchsorted(vocabulary, _keys(notice.text))
+        words, position = np.unique(keys, return_index=True)
+        phrases = [(len(notice.text[: notice.text.index(p)].split()), _keys(p)) for p in notice.required]
+        patterns.append(Pattern(len(keys), words, position, phrases))
+    return Index(vocabulary, patterns)
 
 
 def _terms(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,42 +134,40 @@ def find_phrase(words: Words, phrase: np.ndarray) -> np.ndarray:
     return at
 
 
-def _notices_in(words: Words, index: Index, rarity: np.ndarray, required: list[list[np.ndarray]]) -> Iterator[tuple[int, int, float]]:
-    """Row, notice and share of the notice's words in place, for each notice found."""
+def _near(places: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether one of the sorted places lies at most ``SLACK`` from each wanted one."""
+    return np.searchsorted(places, wanted - SLACK) < np.searchsorted(places, wanted + SLACK, side="right")
+
+
+def _notices_in(words: Words, index: Index, rarity: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Row, notice and share of the notice's different words near their places, for each notice found."""
     hits, term = _terms(words, index.vocabulary)
     if not len(hits):
         return
-    size = len(index.vocabulary)
-    order = np.argsort(np.argsort(rarity, kind="stable"))
-    ranked = words.row[hits] * size + order[term]
-    pairs = distinct(ranked)
-    found = []
-    for notice, text in enumerate(index.words):
-        ranks = lambda keys: np.isin(np.arange(size), order[np.searchsorted(index.vocabulary, keys)])
-        needed = ranks(np.concatenate(required[notice]))
-        # Only texts with every word of the required phrases can hold the notice.
-        complete = np.bincount(pairs[needed[pairs % size]] // size, minlength=words.row[-1] + 1) == needed.sum()
-        own = pairs[ranks(text)[pairs % size] & complete[pairs // size]]
-        rank = np.arange(len(own)) - np.searchsorted(own, own // size * size)
-        chosen = np.flatnonzero(np.isin(ranked, own[rank < PROBES])) if len(own) else own
-        at, which = hits[chosen], term[chosen]
-        many = index.first[which + 1] - index.first[which]
-        posting = np.repeat(index.first[which] - np.append(0, np.cumsum(many)[:-1]), many) + np.arange(many.sum())
-        here = index.notice[posting] == notice
-        begin = (np.repeat(at, many) - index.position[posting])[here]
-        place = np.unique(np.stack([begin, np.repeat(words.row[at], many)[here], np.repeat(which, many)[here]]), axis=1)
-        spots, agreeing = np.unique(place[:2], axis=1, return_counts=True)
-        found += [(begin, notice, row) for begin, row in spots[:, agreeing >= AGREEING].T]
-    for begin, notice, row in found:
-        text = index.words[notice]
-        at = np.arange(begin, begin + len(text))
-        inside = (at >= 0) & (at < len(words.key))
-        at = np.clip(at, 0, len(words.key) - 1)
-        share = float(np.mean(inside & (words.row[at] == row) & (words.key[at] == text)))
-        near = slice(max(0, begin - 5), begin + len(text) + 5)
-        local = Words(words.start[near], words.end[near], words.row[near], words.key[near])
-        if all(np.any(local.row[find_phrase(local, phrase)] == row) for phrase in required[notice]):
-            yield int(row), int(notice), share
+    # Places of different rows are set apart, so that no notice reaches from one text into the next.
+    longest = max(p.length for p in index.patterns) + 2 * SLACK
+    place = hits + words.row[hits] * longest
+    order = np.argsort(term, kind="stable")
+    first = np.searchsorted(term[order], np.arange(len(index.vocabulary) + 1))
+    postings = [order[first[i] : first[i + 1]] for i in range(len(index.vocabulary))]
+    for notice, pattern in enumerate(index.patterns):
+        start, phrase = min(((start, phrase) for start, phrase in pattern.phrases),
+                            key=lambda p: rarity[np.searchsorted(index.vocabulary, p[1])].min())
+        numbers = np.searchsorted(index.vocabulary, phrase)
+        rarest = int(rarity[numbers].argmin())
+        probes = postings[numbers[rarest]]
+        begin = place[probes] - start - rarest
+        agreeing = np.zeros(len(begin), np.int64)
+        for word, position in zip(pattern.words, pattern.position):
+            agreeing += _near(place[postings[word]], begin + position)
+        whole = agreeing >= AGREEING
+        for start, phrase in pattern.phrases:
+            if not whole.any():
+                break
+            at = find_phrase(words, phrase)
+            whole &= _near(at + words.row[at] * longest, begin + start)
+        for row, share in zip(words.row[hits[probes[whole]]], agreeing[whole] / len(pattern.words)):
+            yield int(row), notice, float(share)
 
 
 def scan(documents: DataFrame, notices: list[Notice] = NOTICES, phrases: list[tuple[str, str]] = PHRASES) -> DataFrame:
@@ -157,15 +175,16 @@ def scan(documents: DataFrame, notices: list[Notice] = NOTICES, phrases: list[tu
 
     Returns doc_id, n_words, n_base (places of ``phrases``), first_word and last_word
     (the first and last of those places, null without any), base_labels, labels
-    (those of notices too) and score: the largest share of a notice's words that
-    stand in place, 1 for a phrase.  Words are runs of letters and digits, A-Z
+    (those of notices too) and score: the largest share of a notice's different words
+    that stand near their places, 1 for a phrase.  A notice is found wherever its
+    mandatory phrases stand whole, shifted by at most ``SLACK`` words against its rarest
+    word, with ``AGREEING`` or more of its different words near their places.  Words are runs of letters and digits, A-Z
     folded.  A null or empty text has no words and no labels; each row is scanned by
     itself.
     """
     index = build_index(notices)
     counts, total = licence_word_counts(documents, index)
     rarity = counts / max(1, total)
-    required = [[_keys(p) for p in n.required] for n in notices]
     named = [(_keys(p), label) for p, label in phrases]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +209,7 @@ def scan(documents: DataFrame, notices: list[Notice] = NOTICES, phrases: list[tu
                     for row in np.unique(rows[at]):
                         base[row].add(label)
                         score[row] = 1
-                for row, notice, share in _notices_in(words, index, rarity, required):
+                for row, notice, share in _notices_in(words, index, rarity):
                     more[piece.first + row].add(notices[notice].label)
                     score[piece.first + row] = max(score[piece.first + row], share)
             none = n_base == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -73,6 +74,34 @@ def test_every_notice_of_a_text_is_found(spark):
     assert [(a.label, b.label) for i, (a, b) in enumerate(pairs) if not {a.label, b.label} <= set(labels[i])] == []
 
 
+def test_notices_with_added_words_are_found(spark):
+    rows, want = [], []
+    for seed in range(400):
+        chosen = random.Random(seed)
+        notice = chosen.choice(license_scan.NOTICES)
+        text = notice.text
+        for i, phrase in enumerate(notice.required):
+            text = text.replace(phrase, f"<{i}>")
+        own = text.split()
+        for word in prose(seed, license_scan.SLACK).split():
+            own.insert(chosen.randrange(len(own) + 1), word)
+        text = " ".join(own)
+        for i, phrase in enumerate(notice.required):
+            text = text.replace(f"<{i}>", phrase)
+        # The notice's own words stand elsewhere in the text too.
+        rows.append((seed, " ".join(chosen.sample(notice.text.split() * 3, 12)) + prose(seed + 1, 40) + " " + text))
+        want.append(notice.label)
+    got = {r["doc_id"]: r["labels"].split(",") for r in license_scan.scan(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [(i, label) for i, label in enumerate(want) if label not in got[i]] == []
+
+
+def test_no_notice_reaches_into_the_next_text(spark):
+    notice = next(n for n in license_scan.NOTICES if n.label == "gpl")
+    first, second = notice.text.split(" under ")
+    rows = spark.createDataFrame([(1, first), (2, "under " + second.replace("general", "")), (3, None)], "doc_id int, text string").coalesce(1)
+    assert {r["labels"] for r in license_scan.scan(rows).collect()} == {""}
+
+
 def test_urls(spark):
     model = url_filter.train(url_filter.labelled_urls(spark))
     urls = ["http://www.Example.com/en/1?x=1", "http://a.example.com/en/1", "https://sub.net/es/", "https://net.org/es/", "ftp://x.com", "x.com/en/", None,
