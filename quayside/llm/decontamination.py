@@ -1,11 +1,11 @@
 """Benchmark decontamination by q-gram counting and banded alignment.
 
-Benchmark items are cut into overlapping windows.  By the q-gram lemma, a
-window of w characters that occurs with at most e edits shares at least
+A leak is any window of a benchmark item, at whatever offset.  By the q-gram
+lemma, a window of w characters that occurs with at most e edits shares at least
 w - q + 1 - q e q-grams with that place, all on nearby diagonals (position in
 the document less position in the item).  Each text is looked up once in an
 index of the items' q-grams; hits are counted in overlapping bands of
-diagonals, and only bands with enough hits are aligned.
+diagonals, and only the windows with enough hits in a band are aligned there.
 
 Texts are compared by their letters and digits alone, in lower case.
 """
@@ -33,6 +33,8 @@ EDIT_SHARE = 0.06
 SHORTEST_ITEM = 30
 #: Diagonals in half a band; a match strays by at most its edits to either side.
 HALF_BAND = 2 * int(WINDOW * EDIT_SHARE) + 4
+#: Windows of an item aligned together; bounds the memory for long items.
+WINDOWS_AT_ONCE = 1024
 #: Benchmarks beyond this size are indexed and searched part by part.
 INDEX_BYTES = 8 << 20
 
@@ -132,21 +134,27 @@ def build_index(items: list[tuple[object, str | None]]) -> Index:
                  np.concatenate([*position, np.empty(0, np.int64)])[order], texts, ids, np.array(needed, np.int64))
 
 
-def align(window: bytes, text: bytes) -> tuple[int, int]:
-    """Fewest edits that turn ``window`` into some part of ``text``, and where that part ends."""
-    at = text.find(window)
-    if at >= 0:
-        return 0, at + len(window)
-    against = np.frombuffer(text, np.uint8)
-    steps = np.arange(len(text) + 1)
-    edits = np.zeros(len(text) + 1, np.int64)
-    for i, char in enumerate(window, 1):
-        best = edits + 1
-        best[1:] = np.minimum(best[1:], edits[:-1] + (against != char))
-        best[0] = i
-        edits = np.minimum.accumulate(best - steps) + steps
-    end = int(edits.argmin())
-    return int(edits[end]), end
+def align(item: np.ndarray, begins: np.ndarray, width: int, text: np.ndarray, low: int, diagonals: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits that turn each window of an item into some part of a text, and where that part ends.
+
+    Windows of ``width`` characters begin at ``begins``; a window's part may use the
+    diagonals from ``low`` to ``low + diagonals - 1`` only.
+    """
+    first, last = int(begins[0]) + low, int(begins[-1]) + width + low + diagonals
+    # No character of an item equals the zeros around the text.
+    around = np.zeros(last - first, np.uint8)
+    a, b = max(first, 0), min(last, len(text))
+    if a < b:
+        around[a - first : b - first] = text[a:b]
+    beside = np.lib.stride_tricks.sliding_window_view(around, diagonals)
+    steps = np.arange(diagonals, dtype=np.int16)
+    edits = np.zeros((len(begins), diagonals), np.int16)
+    for i in range(width):
+        best = edits + (beside[begins - begins[0] + i] != item[begins + i, None])
+        np.minimum(best[:, :-1], edits[:, 1:] + 1, out=best[:, :-1])
+        edits = np.minimum.accumulate(best - steps, axis=1) + steps
+    diagonal = edits.argmin(axis=1)
+    return edits[np.arange(len(begins)), diagonal], np.clip(begins + width + low + diagonal, 0, len(text))
 
 
 def _leaks(piece: TextSlice, index: Index) -> Iterator[Leak]:
@@ -164,23 +172,32 @@ def _leaks(piece: TextSlice, index: Index) -> Iterator[Leak]:
     item = index.item[posting]
     band = (spot - index.position[posting] + len(plain)) // HALF_BAND
     found = np.stack([np.tile(row, 2), np.tile(item, 2), np.append(band, band - 1)])
-    groups, shared = np.unique(found, axis=1, return_counts=True)
+    groups, group, shared = np.unique(found, axis=1, return_inverse=True, return_counts=True)
+    members = np.argsort(group.ravel(), kind="stable") % len(posting)
+    last = np.cumsum(shared)
     best: dict[tuple[int, int], Leak] = {}
-    for row, item, band in groups[:, shared >= index.needed[groups[1]]].T.tolist():
-        text, low = index.texts[item], band * HALF_BAND - len(plain)
+    for chosen in np.flatnonzero(shared >= index.needed[groups[1]]):
+        row, item, band = groups[:, chosen].tolist()
+        text = np.frombuffer(index.texts[item], np.uint8)
         width = min(WINDOW, len(text))
+        hit = np.zeros(len(text) + 1, np.int64)
+        hit[index.position[posting[members[last[chosen] - shared[chosen] : last[chosen]]]] + 1] = 1
+        before = np.cumsum(hit)
+        begins = np.flatnonzero(before[width - Q + 1 : len(text) - Q + 2] - before[: len(text) - width + 1] >= index.needed[item])
         allowed = _edits_allowed(width)
-        for begin in {*range(0, len(text) - width + 1, WINDOW // 2), len(text) - width}:
-            a = max(int(bounds[row]), begin + low - allowed)
-            b = min(int(bounds[row + 1]), begin + width + low + 2 * HALF_BAND + allowed)
-            if b - a < width - allowed:
+        document = plain[bounds[row] : bounds[row + 1]]
+        low = band * HALF_BAND - len(plain) - int(bounds[row]) - allowed
+        for block in np.split(begins, range(WINDOWS_AT_ONCE, len(begins), WINDOWS_AT_ONCE)):
+            if not len(block):
                 continue
-            edits, end = align(text[begin : begin + width], plain[a:b].tobytes())
-            if edits <= allowed:
-                start, end = int(starts[max(a, a + end - width)]), int(ends[a + end - 1])
-                own = int(piece.offsets[row])
-                have = best.get((row, item), Leak(row, item, start - own, end - own, edits))
-                best[row, item] = Leak(row, item, min(have.start, start - own), max(have.end, end - own), min(have.edits, edits))
+            edits, end = align(text, block, width, document, low, 2 * (HALF_BAND + allowed))
+            near = edits <= allowed
+            if near.any():
+                own, offset = int(piece.offsets[row]), int(bounds[row])
+                start = int(starts[offset + max(0, int(end[near].min()) - width)]) - own
+                stop = int(ends[offset + int(end[near].max()) - 1]) - own
+                have = best.get((row, item), Leak(row, item, start, stop, width))
+                best[row, item] = Leak(row, item, min(have.start, start), max(have.end, stop), min(have.edits, int(edits.min())))
     yield from best.values()
 
 

@@ -243,17 +243,42 @@ def test_shorter_repeats_are_no_passages(spark):
     assert {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeats(table).collect()} == dict(rows)
 
 
+def fewest_edits(a, b):
+    """Edits between ``a`` and the part of ``b`` nearest to it."""
+    row = [0] * (len(b) + 1)
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j - 1] + (x != y), before[j] + 1, row[j - 1] + 1))
+    return min(row)
+
+
 def test_alignment_against_plain_edit_distance():
-    def plain(a, b):
-        row = [0] * (len(b) + 1)
-        for i, x in enumerate(a, 1):
-            row, before = [i], row
-            for j, y in enumerate(b, 1):
-                row.append(min(before[j - 1] + (x != y), before[j] + 1, row[j - 1] + 1))
-        return min(row)
     for seed in range(20):
-        a, b = prose(seed, 3).encode(), (prose(seed + 1, 2) + prose(seed, 3)[2:] + "x").encode()
-        assert decontamination.align(a, b)[0] == plain(a, b)
+        a, b = prose(seed, 6).encode(), (prose(seed + 1, 2) + prose(seed, 6)[2:] + "x").encode()
+        width = len(a) - 3
+        edits, _ = decontamination.align(np.frombuffer(a, np.uint8), np.arange(4), width, np.frombuffer(b, np.uint8), -len(a) - 4, len(a) + len(b) + 8)
+        assert edits.tolist() == [fewest_edits(a[i : i + width], b) for i in range(4)]
+
+
+def test_parts_of_an_item_at_every_offset(spark):
+    item = re.sub("[^a-z]", "", prose(60, 70))
+    windows = [item[i : i + decontamination.WINDOW] for i in range(len(item) - decontamination.WINDOW + 1)]
+    rows, want = [], set()
+    for i, window in enumerate(windows):
+        chosen = random.Random(i)
+        part = list(window)
+        for _ in range(chosen.choice([0, 0, 3, 6, 7, 9])):
+            at = chosen.randrange(len(part))
+            part[at : at + 1] = chosen.choice(["", "q", part[at] + "w"])
+        text = "".join(part)
+        rows.append((i, prose(i + 900, 30) + "\n" + text + "\n" + prose(i + 1900, 30)))
+        near = "".join(re.findall("[^\\W_]", rows[-1][1]))[max(0, len(re.sub("\\W", "", prose(i + 900, 30))) - 20) :][: len(text) + 40]
+        if min(fewest_edits(w, near) for w in windows[max(0, i - 4) : i + 5]) <= 6:
+            want.add(i)
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id int, text string"), spark.createDataFrame([(1, item)], "item_id int, text string"))
+    got = {r["doc_id"] for r in found.collect()}
+    assert want == got and 0 < len(want) < len(rows)
 
 
 def test_leaks(spark, documents, nothing):
