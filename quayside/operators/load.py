@@ -156,8 +156,11 @@ def rebuild_table(spark: SparkSession, spec: LoadSpec, batch: DataFrame, run: Ru
 
 
 def upsert_rows(spark: SparkSession, name: str, batch: DataFrame, keys: list[str], version: str,
-                *, broadcast_keys: bool | None = None, run: Run | None = None) -> int:
-    """Merge the batch into the table by key and version, publishing in one step; return the rows left out as stale."""
+                *, broadcast_keys: bool | None = None, run: Run | None = None, onto: DataFrame | None = None) -> int:
+    """Merge the batch into the table by key and version, publishing in one step; return the rows left out as stale.
+
+    The batch meets the table's present rows, or those of ``onto``, an earlier version.
+    """
     info = tables.describe(spark, name)
     bucketing = info.bucketing
     namespace = name.split(".")[0].strip("`")
@@ -169,7 +172,7 @@ def upsert_rows(spark: SparkSession, name: str, batch: DataFrame, keys: list[str
                      key_bound_metrics(batch.schema, keys, version)) as staged:
         if broadcast_keys is None:
             broadcast_keys = fits_broadcast(spark, observation.get, staged.schema, keys, version)
-        target = spark.table(name)
+        target = spark.table(name) if onto is None else onto
         frames = upsert_frames(spark, target, staged, keys, version, broadcast_keys=broadcast_keys)
         entered = Observation(f"entering_{run_token()}")
         entering = fill_target(frames.entering, target.schema, info.defaults).observe(entered, F.count(F.lit(1)).alias("n"))
@@ -242,7 +245,8 @@ def count_rows(df: DataFrame) -> int:
     return df.select(F.lit(1)).count()
 
 
-def upsert_sequence(spark: SparkSession, spec: LoadSpec, batches: DataFrame, order: str, run: str | None = None) -> None:
+def upsert_sequence(spark: SparkSession, spec: LoadSpec, batches: DataFrame, order: str, run: str | None = None,
+                    onto: DataFrame | None = None) -> None:
     """Apply many ordered batches to the table as one upsert run: one write, one publish.
 
     The result equals upserting each batch (told apart by ``order``) in
@@ -258,21 +262,22 @@ def upsert_sequence(spark: SparkSession, spec: LoadSpec, batches: DataFrame, ord
     if named and named.done():
         return
     with stage_batch(spark, rows, spec.namespace) as staged:
-        upsert_rows(spark, name, compose_batches(staged, keys, version, order), keys, version, run=named)
+        upsert_rows(spark, name, compose_batches(staged, keys, version, order), keys, version, run=named, onto=onto)
     if named:
         named.mark_done()
 
 
 def run_by_date(spark: SparkSession, spec: LoadSpec, rows: DataFrame, date_column: str,
                 start: str, end: str, drop: tuple[str, ...] = (), *, typed: bool = True,
-                publish_each_run: bool = True) -> list[str]:
+                publish_each_run: bool = True, run: str | None = None) -> list[str]:
     """Rerun a daily load for every date from ``start`` to ``end`` in date order.
 
     Each date's batch is the rows whose ``date_column`` equals it; a date
     without rows changes nothing and is skipped.  By default each run
     publishes one table state, so a failed run leaves the previous date's
     state.  With ``publish_each_run=False`` an upsert backfill is computed in
-    one pass (``upsert_sequence``) and published once.  Returns the dates
+    one pass (``upsert_sequence``) and published once.  With ``run`` each date's
+    load is named ``<run>-<date>``.  Returns the dates
     that were loaded.  (The list of dates is read to the driver; it has at
     most one entry per day of the range.)
     """
@@ -284,6 +289,6 @@ def run_by_date(spark: SparkSession, spec: LoadSpec, rows: DataFrame, date_colum
     done = []
     for d in dates:
         batch = in_range.where(F.col(date_column) == F.lit(d)).drop(*drop)
-        load(spark, spec, batch, typed=typed)
+        load(spark, spec, batch, typed=typed, run=f"{run}-{d}" if run else None)
         done.append(str(d))
     return done

@@ -35,6 +35,13 @@ def surplus_rows(rows: DataFrame, keys: list[str], newest: list[str]) -> DataFra
     return joined.select(*columns, "_copies", (F.col("_copies") - stay).alias(REMOVED))
 
 
+def ensure_side_table(spark: SparkSession, name: str, side_table: str, like: DataFrame) -> None:
+    """Make the table for rows taken out of ``name``, with the columns of ``like``, if it is absent."""
+    if not tables.table_exists(spark, side_table):
+        folder = f"{tables.table_location(spark, name).rsplit('/', 1)[0]}-removed/v-{run_token()}"
+        tables.adopt_rows(spark, side_table, like.limit(0), folder, name.split(".")[0])
+
+
 def repair_keys(spark: SparkSession, name: str, keys: list[str], newest: list[str], removed_table: str,
                 run: str | None = None) -> int:
     """Leave only the newest rows of each key in a table; return how many rows went.
@@ -46,9 +53,7 @@ def repair_keys(spark: SparkSession, name: str, keys: list[str], newest: list[st
     """
     run = run or f"repair-{run_token().replace('_', '-')}"
     rows = spark.table(name)
-    if not tables.table_exists(spark, removed_table):
-        folder = f"{tables.table_location(spark, name).rsplit('/', 1)[0]}-removed/v-{run_token()}"
-        tables.adopt_rows(spark, removed_table, rows.limit(0), folder, name.split(".")[0])
+    ensure_side_table(spark, name, removed_table, rows)
     repair, side = Run(spark, name, run), Run(spark, removed_table, run)
     if repair.done():
         return 0

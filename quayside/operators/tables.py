@@ -14,6 +14,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.plans.spec import LoadSpec
 from quayside.session import run_token
@@ -254,6 +255,20 @@ def write_version(df: DataFrame, path: str, bucketing: tuple[int, list[str], lis
         spark.sql(f"DROP TABLE IF EXISTS {tmp}")
 
 
+def register_version(spark: SparkSession, name: str, schema: StructType, path: str,
+                     bucketing: tuple[int, list[str], list[str]] | None, props: dict[str, str]) -> None:
+    """Create a table over a version that ``write_version`` has written."""
+    columns = ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    layout = ""
+    if bucketing:
+        n, cols, sort_cols = bucketing
+        names = lambda some: ", ".join(quote_name(c) for c in some)
+        layout = f" CLUSTERED BY ({names(cols)})" + (f" SORTED BY ({names(sort_cols)})" if sort_cols else "") + f" INTO {n} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{layout} LOCATION '{path}'")
+    if props:
+        set_properties(spark, name, props)
+
+
 def set_properties(spark: SparkSession, name: str, props: dict[str, str]) -> None:
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_props_sql(props)})")
 
