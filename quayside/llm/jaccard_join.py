@@ -31,6 +31,8 @@ from quayside.llm.textscan import TextSlice, distinct, mix, row_bounds, run_keys
 #: Sizes within a class differ by less than this factor.
 CLASS_RATIO = 1.3
 SKETCH_BITS = 1024
+#: Sketches of the sets in groups too large for a task: short ones can't tell large sets apart.
+LONG_SKETCH_BITS = 16384
 #: Sets of one list, and shingles of one group, that meet in one task.
 LIST_SLICE = 2048
 GROUP_SHINGLES = 2_000_000
@@ -98,7 +100,7 @@ class SizeClasses:
         return found
 
 
-def _describe(documents: DataFrame, words: int) -> DataFrame:
+def _describe(documents: DataFrame, words: int, bits: int = SKETCH_BITS) -> DataFrame:
     """Size, digest and sketch of each row's set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +110,7 @@ def _describe(documents: DataFrame, words: int) -> DataFrame:
                     mixed = mix(shingles)
                     sizes.append(len(shingles))
                     digests.append((mixed.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(mixed), initial=np.uint64(0))))
-                    parity = np.bincount((mixed & np.uint64(SKETCH_BITS - 1)).astype(np.intp), minlength=SKETCH_BITS) & 1
+                    parity = np.bincount((mixed & np.uint64(bits - 1)).astype(np.intp), minlength=bits) & 1
                     sketches.append(np.packbits(parity.astype(bool)).tobytes())
                 digest = np.array(digests, dtype=np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_pydict({
@@ -196,6 +198,11 @@ def _neighbours(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
              .select("_block", F.ceil(F.col("n") / LIST_SLICE).alias("parts")))
     members = listed.join(lists, F.col("block") == F.col("_block")).select("node", "block", "parts")
     cells = _sliced(members, "block", "parts", "node").select("node", "cell")
+    return _close_pairs(cells, sets, percent)
+
+
+def _close_pairs(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of one cell that may be similar by size and sketch."""
     described = cells.join(sets.select(F.col("doc_id"), "n_shingles", "sketch"), F.col("node") == F.col("doc_id")).drop("node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,6 +228,26 @@ def _neighbours(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     return described.repartition("cell").sortWithinPartitions("cell", "n_shingles", "doc_id").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _narrowed(documents: DataFrame, sets: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """Part the groups that are too large for a task by longer sketches.
+
+    Short sketches take any two large sets for similar, and one shared phrase then
+    chains them to groups that hold a share of all texts.  A document left without
+    a partner is in no group.
+    """
+    sized = groups.join(sets.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id"))
+    crowded = (sized.groupBy(F.col("component").alias("_group")).agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("n"))
+               .where(F.col("total") > GROUP_SHINGLES).select("_group", F.ceil(F.col("n") / LIST_SLICE).alias("parts")))
+    crowd = stored(groups.join(crowded, F.col("component") == F.col("_group")).select("node", "component", "parts"), "crowded-groups")
+    if crowd.isEmpty():
+        return groups
+    texts = documents.join(crowd.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    long = _describe(texts, words, LONG_SKETCH_BITS).join(sets.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi")
+    cells = _sliced(crowd, "component", "parts", "node").select("node", "cell")
+    parted = connected_components(_close_pairs(cells, stored(long.dropDuplicates(["doc_id"]), "long-sketches"), percent))
+    return groups.join(crowd.select("node"), "node", "left_anti").unionByName(parted)
+
+
 def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between the sets of a group that hold together all that are similar.
 
@@ -296,6 +323,7 @@ def similarity_components(documents: DataFrame, words: int = 5, percent: int = 8
     first = known.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     unequal = stored(first.dropDuplicates(["doc_id"]), "unequal-sets")
     groups = connected_components(_neighbours(unequal, _blocks(documents, words, percent), percent))
+    groups = _narrowed(documents, unequal, groups, words, percent)
     linked = connected_components(_links(documents, unequal, groups, words, percent))
     member = (classes.join(linked, F.col("first_id") == F.col("node"), "left")
               .select(F.col("digest").alias("_digest"), F.col("check").alias("_check"), F.coalesce("component", "first_id").alias("component")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from quayside.session import work_dir
+from quayside.session import freed_shuffles, work_dir
 
 NUMBER_BUCKETS = 4096
 
@@ -18,7 +18,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = work_dir(spark, label)
-    df.write.parquet(path)
+    with freed_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

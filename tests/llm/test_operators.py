@@ -168,6 +168,17 @@ def test_components_of_a_chain(spark):
     assert {r["component"] for r in connected_components(chain).collect()} == {0}
 
 
+def test_large_sets_of_one_phrase_are_parted(spark, monkeypatch):
+    """Long texts that one shared phrase chained to a group leave it, so that only near copies are compared in full."""
+    monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 10_000)
+    texts = [prose(100 + n, 6000) for n in range(5)]
+    rows = [*enumerate(texts), (5, texts[2] + " more"), (6, prose(3, 50)), (7, prose(3, 50) + " more")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    groups = spark.createDataFrame([(n, 0) for n in range(6)] + [(6, 6), (7, 6)], "node bigint, component bigint")
+    parted = jaccard_join._narrowed(documents, jaccard_join._describe(documents, 5), groups, 5, 80)
+    assert sorted(map(tuple, parted.collect())) == [(2, 2), (5, 2), (6, 6), (7, 6)]
+
+
 def test_packing_round_trip(spark, documents, nothing, odd_rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
