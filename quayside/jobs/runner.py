@@ -30,7 +30,7 @@ from quayside.operators.load import load, stage_batch
 from quayside.operators.runs import Run
 from quayside.plans.catalog import spec_from_row, validate_specs
 from quayside.plans.spec import LoadSpec
-from quayside.session import run_token
+from quayside.session import freed_shuffles, run_token
 from quayside.sources import landing
 from quayside.sources.schema_files import quote_name
 
@@ -171,6 +171,7 @@ def run_load_specs(spark: SparkSession, zone_dir: str, warehouse_dir: str, *, lo
     # Made before the loads, which would otherwise race to make them.
     for namespace in {n for n, _ in by_table}:
         tables.ensure_namespace(spark, namespace, warehouse_dir)
-    with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+    # Held around all loads: it is an option of the session that they share.
+    with freed_shuffles(spark), ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
         results = pool.map(lambda rows: [r for row in rows for r in run_one(row)], by_table.values())
         return spark.createDataFrame([r for part in results for r in part], OUTCOMES)

@@ -8,6 +8,7 @@ import pytest
 
 from quayside.operators import load as loader
 from quayside.operators import tables
+from quayside.operators.runs import list_paths
 from quayside.plans.spec import LoadOptions, LoadSpec, SpecError
 from quayside.sources.schema_files import schema_from_pairs
 
@@ -231,3 +232,13 @@ def test_repairing_repeated_keys_keeps_the_newest_rows(spark, fresh_dir):
     assert found("t_load.repaired") == sorted(map(str, kept))
     assert sorted(found("t_load.repaired") + found("t_load.repaired_removed")) == sorted(map(str, rows))
     assert repair_keys(spark, "t_load.repaired", ["id"], ["updated_at", "tier"], "t_load.repaired_removed") == 0
+
+
+def test_a_backfill_leaves_few_table_versions(spark, fresh_dir):
+    """However many dates it loads, a backfill leaves the version from before it and its last two."""
+    spec = LoadSpec("t_load", "few_versions", schema_from_pairs(spark, [("id", "int4"), ("updated_at", "timestamp")]), "upsert",
+                    primary_key=["id"], incremental_key="updated_at", options=LoadOptions(stat_update=False), warehouse_dir=fresh_dir)
+    rows = spark.sql("SELECT DATE'2024-01-01' + CAST(id AS INT) AS ds, CAST(id % 3 AS INT) AS id, TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(CAST(id AS INT)) AS updated_at FROM range(5)")
+    loader.run_by_date(spark, spec, rows, "ds", "2024-01-01", "2024-01-31", drop=("ds",), keep_versions=False)
+    assert len(list_paths(spark, f"{fresh_dir}/t_load.db/few_versions/v-*")) == 3
+    assert sorted((r["id"], r["updated_at"].day) for r in loader.read_table(spark, spec.qualified).collect()) == [(0, 4), (1, 5), (2, 3)]
