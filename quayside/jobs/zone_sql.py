@@ -251,14 +251,14 @@ def _csv_rows_sql() -> str:
     typed = ", ".join(f"{_typed_sql(c, t)} AS {c}" for c, t in _ACCOUNT_COLUMNS)
     first_bad = " ".join(f"WHEN r_{c} IS NOT NULL AND {c} IS NULL THEN '{c}'" for c, _ in _ACCOUNT_COLUMNS)
     return f"""
-WITH l AS (SELECT file_key, line_no, string_split(line, '|') AS f FROM landed_lines
+WITH l AS (SELECT file_key, line_no, line, string_split(line, '|') AS f FROM landed_lines
            WHERE starts_with(file_key, 'exports/accounts_csv/') AND line_no > 1
              AND file_key IN (SELECT file_key FROM landed_files WHERE starts_with(file_key, 'exports/accounts_csv/'))),
 s AS (SELECT *, len(f) AS nf FROM l),
 r AS (SELECT *, {raws} FROM s),
 t AS (SELECT *, {typed} FROM r)
 SELECT file_key, line_no, {_NAMES},
-       CASE WHEN nf <> {n} THEN 'field_count' ELSE CASE {first_bad} END END AS malformed
+       CASE WHEN nf <> {n} THEN 'field_count' ELSE CASE {first_bad} END END AS malformed, line
 FROM t
 """
 
