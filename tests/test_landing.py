@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
+from quayside.sources.files import read_lines
 from quayside.sources.landing import fail_on_malformed, parse_delimited_lines, parse_json_lines
 from quayside.sources.schema_files import schema_from_pairs
 
@@ -57,3 +62,18 @@ def test_delimited_rows(spark):
     with pytest.raises(Exception):
         fail_on_malformed(parsed).collect()
     assert fail_on_malformed(parsed.where("line_no < 4")).count() == 2
+
+
+def test_lines_of_one_large_object_are_dealt_to_all_tasks(spark, fresh_dir):
+    os.makedirs(f"{fresh_dir}/exports")
+    with gzip.open(f"{fresh_dir}/exports/large.json.gz", "wt") as f:  # made-up lines
+        f.writelines(f"line {i}\n" for i in range(1, 4001))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = read_lines(spark, f"{fresh_dir}/exports/*", fresh_dir).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r["file_key"], r["line_no"], r["line"]) for r in rows) == sorted(
+        ("exports/large.json.gz", i, f"line {i}") for i in range(1, 4001))
+    tasks = [r["task"] for r in rows]
+    assert max(tasks.count(t) for t in set(tasks)) < 1000
