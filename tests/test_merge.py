@@ -124,3 +124,17 @@ def test_sequence_in_one_pass_matches_sequential_upserts(spark, target, batches)
         one = compose_batches(b, ["pk"], "ik", "run")
         got = plan_upsert(t, one, ["pk"], "ik", broadcast_keys=broadcast).result()
         assert bag(got) == Counter(state)
+
+
+def test_full_rows_are_joined_by_a_shuffle_without_a_sort(spark):
+    """A sort would hold all rows of a frequent key in one task's memory."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        t, b = spark.createDataFrame(TARGET, SCHEMA), spark.createDataFrame(BATCH, SCHEMA)
+        f = plan_upsert(t, b, ["pk"], "ik", broadcast_keys=False)
+        plans = [df._jdf.queryExecution().executedPlan().toString()
+                 for df in (f.survivors, f.superseded, f.entering, f.rejected)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert all("ShuffledHashJoin" in p and "SortMergeJoin" not in p for p in plans)
