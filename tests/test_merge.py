@@ -7,7 +7,7 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quayside.operators.merge import plan_upsert
+from quayside.operators.merge import compose_batches, plan_upsert
 
 SCHEMA = "pk int, ik int, v string"
 
@@ -133,8 +133,9 @@ def test_full_rows_are_joined_by_a_shuffle_without_a_sort(spark):
     try:
         t, b = spark.createDataFrame(TARGET, SCHEMA), spark.createDataFrame(BATCH, SCHEMA)
         f = plan_upsert(t, b, ["pk"], "ik", broadcast_keys=False)
+        composed = compose_batches(b, ["pk"], "ik", "v")
         plans = [df._jdf.queryExecution().executedPlan().toString()
-                 for df in (f.survivors, f.superseded, f.entering, f.rejected)]
+                 for df in (f.survivors, f.superseded, f.entering, f.rejected, composed)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert all("ShuffledHashJoin" in p and "SortMergeJoin" not in p for p in plans)
