@@ -3,7 +3,8 @@
 For each configured load (a ``load_specs`` row): check it; read what lies under
 its bucket and key prefix, once for all run dates of a ``{{ ds }}`` placeholder;
 find the worst fault of every run's batch in the same pass; and load the batches
-without fault, oldest first, with the load's schema, mode, keys and layout.  A
+without fault, oldest first, with the load's schema, mode, keys and layout.  Loads
+that read the same objects under the same schema and options share one reading.  A
 faulty run leaves its table as it was, and the others still run.  Tables are
 loaded side by side, the runs of one table in order.
 
@@ -14,10 +15,13 @@ under its old name, runs that were published stay as they are.
 from __future__ import annotations
 
 import datetime as dt
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +104,42 @@ def batches(judged: DataFrame, first: dt.date, last: dt.date) -> list[Batch]:
             for r in found.where(inside).orderBy("_run_date").collect()]
 
 
+class Readings:
+    """The judged rows of every source, staged once for all loads that read it alike and removed after the last."""
+
+    def __init__(self, z: Zone, loads: list[Row]):
+        self.z = z
+        self.left = Counter(map(self.source, loads))
+        self.locks = {source: Lock() for source in self.left}
+        self.staged: dict[tuple, tuple[ExitStack, DataFrame]] = {}
+
+    @staticmethod
+    def source(row: Row) -> tuple:
+        """All that decides what a configured load reads and how."""
+        return (row["s3_bucket"], row["s3_key"], row["schema_location"], row["origin_schema"], tuple(row["copy_params"] or []))
+
+    @contextmanager
+    def of(self, row: Row, spec: LoadSpec) -> Iterator[DataFrame]:
+        source = self.source(row)
+        with self.locks[source]:
+            if source not in self.staged:
+                stage = ExitStack()
+                rows = judged_rows(self.z, spec, row["s3_bucket"], row["s3_key"])
+                self.staged[source] = stage, stage.enter_context(stage_batch(self.z.spark, rows, spec.namespace))
+        try:
+            yield self.staged[source][1]
+        finally:
+            with self.locks[source]:
+                self.left[source] -= 1
+                if not self.left[source]:
+                    self.staged.pop(source)[0].close()
+
+    def close(self) -> None:
+        """Remove what loads that never ran have left."""
+        while self.staged:
+            self.staged.popitem()[1][0].close()
+
+
 class LoadLog:
     """A table with one row for every run of a load, failed ones too; each run is written once."""
 
@@ -142,6 +182,7 @@ def run_load_specs(spark: SparkSession, zone_dir: str, warehouse_dir: str, *, lo
     by_table: dict[tuple[str, str], list[Row]] = defaultdict(list)
     for row in z.specs.orderBy("spec_id").collect():
         by_table[row["namespace"].lower(), row["table_name"].lower()].append(row)
+    readings = Readings(z, [row for rows in by_table.values() for row in rows if checks[row["spec_id"]] is None])
 
     def run_one(row: Row) -> list[tuple]:
         sid = row["spec_id"]
@@ -149,7 +190,7 @@ def run_load_specs(spark: SparkSession, zone_dir: str, warehouse_dir: str, *, lo
             return [(sid, None, "invalid", checks[sid], None)]
         spec = spec_from_row(spark, row, z.schemas, warehouse_dir)
         out = []
-        with stage_batch(spark, judged_rows(z, spec, row["s3_bucket"], row["s3_key"]), spec.namespace) as judged:
+        with readings.of(row, spec) as judged:
             found = batches(judged, first, last)
             again = found[:1] if repeat_first and RUN_DATE.search(row["s3_key"]) else []
             for attempt, batch in [(1, b) for b in found] + [(2, b) for b in again]:
@@ -172,6 +213,6 @@ def run_load_specs(spark: SparkSession, zone_dir: str, warehouse_dir: str, *, lo
     for namespace in {n for n, _ in by_table}:
         tables.ensure_namespace(spark, namespace, warehouse_dir)
     # Held around all loads: it is an option of the session that they share.
-    with freed_shuffles(spark), ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
+    with freed_shuffles(spark), closing(readings), ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
         results = pool.map(lambda rows: [r for row in rows for r in run_one(row)], by_table.values())
         return spark.createDataFrame([r for part in results for r in part], OUTCOMES)

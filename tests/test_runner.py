@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from quayside.jobs import runner
 from quayside.jobs.runner import run_load_specs
 from quayside.operators.load import read_table
 
@@ -73,3 +76,20 @@ def test_runner_loads_every_configured_load(spark, fresh_dir):
         assert sorted(map(tuple, log), key=str) == sorted([
             (1, day(1), 1, "append", 1, 0, 1, 1, 1), (1, day(2), 1, "append", 1, 0, 1, 2, 2), (1, day(1), 2, "append", 1, 0, 1, 3, 3),
             (2, None, 1, "upsert", 2, 0, 2, 3, 4), (3, None, 1, "rebuild", 1, 0, 1, 1, 1), (6, None, 1, "append", None, None, 0, 0, 0)], key=str)
+
+
+def test_loads_of_one_source_share_its_reading(spark, fresh_dir, monkeypatch):
+    write_zone(spark, f"{fresh_dir}/zone")
+    specs = f"{fresh_dir}/zone/load_specs.parquet"
+    twin = spark.createDataFrame(spark.read.parquet(specs).where("spec_id = 2").collect(), SPEC_COLUMNS)
+    twin.withColumn("spec_id", F.lit(7).cast("long")).withColumn("table_name", F.lit("twin")).write.mode("append").parquet(specs)
+    read, judged_rows = [], runner.judged_rows
+    monkeypatch.setattr(runner, "judged_rows", lambda z, spec, bucket, key: read.append(key) or judged_rows(z, spec, bucket, key))
+    for name in ("z.j", "z.p", "z.strict", "z.twin"):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    out = run_load_specs(spark, f"{fresh_dir}/zone", f"{fresh_dir}/wh")
+    assert {r["spec_id"]: (r["outcome"], r["rows_read"]) for r in out.where("spec_id IN (2, 7)").collect()} == {
+        2: ("loaded", 2), 7: ("loaded", 2)}
+    assert sorted((r["id"], r["name"]) for r in read_table(spark, "z.twin").collect()) == [(1, "new"), (3, "c")]
+    # Once for both loads with a delimiter, and once for the one that reads the same objects as JSON.
+    assert read.count("in/csv/") == 2
