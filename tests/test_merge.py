@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quayside.operators.merge import compose_batches, plan_upsert
 
@@ -139,3 +141,46 @@ def test_full_rows_are_joined_by_a_shuffle_without_a_sort(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert all("ShuffledHashJoin" in p and "SortMergeJoin" not in p for p in plans)
+
+
+@pytest.fixture()
+def fixed_plans(spark):
+    """Plans that are run as planned, by shuffles."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in options}
+    for k, v in options.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def measured(df, operator, metric):
+    """A metric of each such operator in the plan of a DataFrame that was collected."""
+    def walk(node):
+        if node.nodeName() == operator:
+            yield node.metrics().apply(metric).value()
+        for i in range(node.children().size()):
+            yield from walk(node.children().apply(i))
+    return list(walk(df._jdf.queryExecution().executedPlan()))
+
+
+def test_memory_of_an_upsert_follows_the_batch_not_the_target(spark, fixed_plans):
+    """Only keys of the batch are held in memory, however many keys the target has."""
+    hashed = []
+    for size in (1_000, 200_000):
+        t = spark.range(size).select(F.col("id").cast("int").alias("pk"), F.lit(5).alias("ik"), F.lit("t").alias("v"))
+        f = plan_upsert(t, spark.createDataFrame([(1, 4, "old"), (2, 6, "new"), (-1, 1, "first")], SCHEMA), ["pk"], "ik", broadcast_keys=False)
+        assert bag(f.entering) == Counter([(2, 6, "new"), (-1, 1, "first")])
+        hashed.append(sum(measured(f.entering, "ShuffledHashJoin", "buildDataSize")))
+    assert 0 < hashed[1] <= hashed[0]
+
+
+def test_wide_order_values_are_not_shuffled_with_each_row(spark, fixed_plans):
+    """A batch can be told by a file's path, which is much wider than a key and a version."""
+    width, n = 2_000, 5_000
+    rows = spark.range(n).select((F.col("id") % 1_000).cast("int").alias("pk"), F.col("id").cast("int").alias("ik"), F.lit("v").alias("v"),
+                                 F.concat(F.lit("p" * width), F.floor(F.col("id") / 1_000)).alias("path"))
+    one = compose_batches(rows, ["pk"], "ik", "path")
+    assert len(one.collect()) == 1_000
+    assert sum(measured(one, "Exchange", "dataSize")) < n * width / 10
